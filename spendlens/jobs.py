@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.plans import kpis, reports
+from spendlens.operators import quality, versions
+from spendlens.plans import enrich, kpis, reports
 from spendlens.sources.tables import load_tables
 
 
@@ -122,3 +123,61 @@ def first_five_per_benefit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_department_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_department_trend(reports.local_panel(_t(spark, tables_dir)))
+
+
+# --- Versions and data quality ------------------------------------------------
+
+def current_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.current_versions(_t(spark, tables_dir).txns)
+
+
+def monthly_department_spend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kpis.monthly_department_spend_current(t.txns, t.employees, t.departments)
+
+
+def monthly_spend_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kpis.monthly_spend_as_of(t.txns, t.employees, t.departments)
+
+
+def restated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.restated_versions(_t(spark, tables_dir).txns)
+
+
+def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.orphan_transactions(t.txns, t.employees, t.departments, t.benefits)
+
+
+def duplicate_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.duplicate_dimension_keys(t.employees, t.departments, t.benefits)
+
+
+def shared_dimension_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.shared_dimension_names(t.departments, t.benefits)
+
+
+def txn_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.txn_quality_summary(t.txns, t.employees, t.benefits)
+
+
+def late_arrivals_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrivals_by_month(_t(spark, tables_dir).txns)
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.table_profile(_t(spark, tables_dir).by_name())
+
+
+def enriched_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return enrich.enriched_txns(t.txns, t.employees, t.departments, t.benefits, "inner")
+
+
+def enriched_txns_left(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return enrich.enriched_txns(t.txns, t.employees, t.departments, t.benefits, "left")

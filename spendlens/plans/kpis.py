@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import month_start
 from spendlens.functions.money import round_money, to_double
 from spendlens.operators.joins import join_dimension
+from spendlens.operators.versions import as_of, current_versions
 from spendlens.operators.windows import (
     calendar_moving_average,
     keep_top,
@@ -71,6 +72,21 @@ def department_moving_average(txns: DataFrame, employees: DataFrame, departments
                       to_double("moving_avg_3m").alias("moving_avg_3m"))
 
 
+def monthly_department_spend_current(txns: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """The warehouse monthly KPI over the current version of each transaction only."""
+    return monthly_department_spend(current_versions(txns), employees, departments)
+
+
+DEFAULT_AS_OF = "2025-01-01 00:00:00"
+
+
+def monthly_spend_as_of(txns: DataFrame, employees: DataFrame, departments: DataFrame,
+                        as_of_time: str = DEFAULT_AS_OF) -> DataFrame:
+    """The warehouse monthly KPI as it stood at ``as_of_time`` (UTC): rows loaded by then,
+    each transaction at its version current then."""
+    return monthly_department_spend(as_of(txns, as_of_time), employees, departments)
+
+
 def monthly_moving_average_local(monthly_local: DataFrame, size: int = 3) -> DataFrame:
     """Add the unrounded ``size``-row moving average to a file-job monthly table.
 
@@ -351,3 +367,14 @@ SELECT department_name, benefit_name, CAST(total AS DOUBLE) AS total_spend,
        {_PERCENT.format(a="total", b="dept_total")} AS share_pct
 FROM s
 """
+
+_CURRENT = """(SELECT * FROM benefit_txns
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC) = 1)"""
+
+MONTHLY_DEPARTMENT_SPEND_CURRENT_SQL = MONTHLY_DEPARTMENT_SPEND_SQL.replace(
+    "FROM benefit_txns t", f"FROM {_CURRENT} t")
+
+MONTHLY_SPEND_AS_OF_SQL = MONTHLY_DEPARTMENT_SPEND_SQL.replace(
+    "FROM benefit_txns t", """FROM (SELECT * FROM benefit_txns
+  WHERE (loaded_at AT TIME ZONE 'UTC') <= TIMESTAMP '2025-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC) = 1) t""")

@@ -1,8 +1,12 @@
 import os
+import time
 
 import duckdb
 import pytest
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from spendlens.session import build_session
 from spendlens.sources.tables import SCHEMAS
 
