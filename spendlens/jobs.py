@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import quality, versions
-from spendlens.plans import enrich, kpis, reports
+from spendlens.plans import enrich, ingest, kpis, reports
+from spendlens.session import work_dir
 from spendlens.sources.tables import load_tables
 
 
@@ -181,3 +182,22 @@ def enriched_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_txns_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return enrich.enriched_txns(t.txns, t.employees, t.departments, t.benefits, "left")
+
+
+# --- Inbound files --------------------------------------------------------------
+
+def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_landing(_t(spark, tables_dir).landing)
+
+
+def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.landing_quarantine(_t(spark, tables_dir).landing)
+
+
+def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.landing_file_summary(_t(spark, tables_dir).landing)
+
+
+def upsert_landing_into_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return ingest.upsert_landing_into_txns(spark, t.txns, t.landing, work_dir(spark, "upsert"))
