@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import quality, versions
-from spendlens.plans import enrich, ingest, kpis, reports
-from spendlens.session import work_dir
+from spendlens.plans import enrich, export, features, forecast, ingest, kpis, reports
+from spendlens.session import materialize, work_dir
 from spendlens.sources.tables import load_tables
 
 
@@ -201,3 +201,97 @@ def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_landing_into_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return ingest.upsert_landing_into_txns(spark, t.txns, t.landing, work_dir(spark, "upsert"))
+
+
+# --- Forecasts --------------------------------------------------------------------
+
+def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.local_panel(_t(spark, tables_dir))
+
+
+def _data(spark: SparkSession, tables_dir: str) -> features.ForecastData:
+    return features.prepare(_panel(spark, tables_dir), materialize_with=materialize)
+
+
+def month_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.month_flags(_panel(spark, tables_dir))
+
+
+def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.forecast_features(_panel(spark, tables_dir))
+
+
+def forecast_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.forecast_split(_data(spark, tables_dir))
+
+
+def baseline_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.baseline_forecast(_data(spark, tables_dir))
+
+
+def baseline_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.baseline_holdout_metrics(_data(spark, tables_dir))
+
+
+def linear_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.linear_forecast(_data(spark, tables_dir))
+
+
+def forest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forest_forecast(_data(spark, tables_dir))
+
+
+def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.model_comparison(forecast.fit_models(_data(spark, tables_dir)))
+
+
+def next_month_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.next_month_predictions(forecast.fit_models(_data(spark, tables_dir)))
+
+
+def forecast_error_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_error_band(forecast.fit_models(_data(spark, tables_dir)))
+
+
+def test_month_actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fitted = forecast.fit_models(_data(spark, tables_dir), with_linear=False)
+    return forecast.test_month_actual_vs_predicted(fitted)
+
+
+def history_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.history_with_forecast(forecast.fit_models(_data(spark, tables_dir)))
+
+
+def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fitted = forecast.fit_models(_data(spark, tables_dir))
+    return forecast.forecast_run(spark, fitted, work_dir(spark, "forecast"))
+
+
+def rolling_origin_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.rolling_origin_backtest(_data(spark, tables_dir))
+
+
+def next_month_baseline_last_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.next_month_baseline_last_observed(_panel(spark, tables_dir))
+
+
+def multi_step_baseline_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.multi_step_baseline_forecast(_panel(spark, tables_dir))
+
+
+# --- Exports and SQL files ------------------------------------------------------------
+
+def kpi_export_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.kpi_export_warehouse(spark, _t(spark, tables_dir), work_dir(spark, "kpi-warehouse"))
+
+
+def kpi_export_local(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.kpi_export_local(spark, _t(spark, tables_dir), work_dir(spark, "kpi-local"))
+
+
+def kpi_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.kpi_csv_roundtrip(spark, _t(spark, tables_dir), work_dir(spark, "kpi-csv"))
+
+
+def sql_file_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.sql_file_monthly_spend(spark, _t(spark, tables_dir))

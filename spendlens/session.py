@@ -65,3 +65,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     base = shared_dir(spark)
     return os.path.join(base.rstrip("/"), "spendlens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables (the feature matrix) that several
+    actions and model fits read; a lost executor re-reads the checkpoint
+    instead of recomputing the fact-table aggregation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
