@@ -123,3 +123,57 @@ def forecast_split(data: ForecastData) -> DataFrame:
     """(department_name, month, is_test) for every feature row."""
     return data.features.select("department_name", "month",
                                 (F.col("month") == F.lit(data.test_month)).alias("is_test"))
+
+
+# --- Plain-SQL statements of the same results (DuckDB dialect) -------------
+
+_WINDOWED_PANEL = """
+  SELECT CAST(date_trunc('month', t.txn_date) AS DATE) AS month, d.department_name,
+         coalesce(sum(t.amount), 0) AS total
+  FROM benefit_txns t
+  JOIN employees e ON t.employee_id = e.employee_id
+  JOIN departments d ON e.department_id = d.department_id
+  WHERE t.txn_date IS NOT NULL AND d.department_name IS NOT NULL
+  GROUP BY 1, 2
+  HAVING CAST(date_trunc('month', t.txn_date) AS DATE) >= DATE '2000-01-01'
+     AND CAST(date_trunc('month', t.txn_date) AS DATE) < DATE '2025-09-01'
+"""
+
+_ALL_FEATURE_ROWS = f"""
+  SELECT department_name, month, CAST(total AS DOUBLE) AS total_spend,
+         CAST(sum(total) OVER w3 AS DOUBLE) / count(total) OVER w3 AS moving_avg_3m,
+         CAST(lag(total, 1) OVER w AS DOUBLE) AS lag_1, CAST(lag(total, 2) OVER w AS DOUBLE) AS lag_2,
+         CAST(lag(total, 3) OVER w AS DOUBLE) AS lag_3, CAST(month(month) AS INTEGER) AS month_num,
+         CAST(lead(total, 1) OVER w AS DOUBLE) AS label
+  FROM ({_WINDOWED_PANEL}) p
+  WINDOW w AS (PARTITION BY department_name ORDER BY month),
+         w3 AS (PARTITION BY department_name ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+FORECAST_FEATURES_SQL = f"""
+SELECT * FROM ({_ALL_FEATURE_ROWS}) f
+WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL AND lag_3 IS NOT NULL AND label IS NOT NULL
+"""
+
+FORECAST_SPLIT_SQL = f"""
+WITH f AS ({FORECAST_FEATURES_SQL})
+SELECT department_name, month, month = (SELECT max(month) FROM f) AS is_test FROM f
+"""
+
+BASELINE_FORECAST_SQL = f"""
+WITH f AS ({FORECAST_FEATURES_SQL})
+SELECT department_name, month, label, (lag_1 + lag_2 + lag_3) / 3 AS pred_baseline
+FROM f WHERE month = (SELECT max(month) FROM f)
+"""
+
+BASELINE_HOLDOUT_METRICS_SQL = f"""
+WITH b AS ({BASELINE_FORECAST_SQL}),
+s AS (SELECT count(*) AS n, avg((label - pred_baseline) ^ 2) AS mse,
+             100 * avg(abs(label - pred_baseline) / greatest(abs(label), 1e-8)) AS mape_pct,
+             sum((label - pred_baseline) ^ 2) AS sse, avg(label) AS ybar FROM b),
+t AS (SELECT sum((label - (SELECT ybar FROM s)) ^ 2) AS sst FROM b)
+SELECT 'baseline_mean_lags3' AS model, CAST(n AS BIGINT) AS test_rows, mse, sqrt(mse) AS rmse, mape_pct,
+       CASE WHEN n < 2 THEN NULL WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sse / sst END AS r2
+FROM s, t
+"""

@@ -248,3 +248,31 @@ def rolling_origin_backtest(data: FE.ForecastData, max_depth: int = M.FOREST_MAX
         parts.append(M.holdout_metrics(forest_scored, "pred_rf", M.FOREST, group=["month"]))
     out = union_all(parts).withColumnRenamed("month", "origin_month")
     return out.select("origin_month", "model", "test_rows", "mse", "rmse", "mape_pct", "r2")
+
+
+# --- Plain-SQL statements of the same results (DuckDB dialect) -------------
+
+NEXT_MONTH_BASELINE_LAST_OBSERVED_SQL = f"""
+WITH f AS ({FE._ALL_FEATURE_ROWS})
+SELECT department_name, month AS base_month, total_spend, lag_1, lag_2, lag_3,
+       CASE WHEN lag_1 IS NULL AND lag_2 IS NULL AND lag_3 IS NULL THEN NULL ELSE
+         (coalesce(lag_1, 0) + coalesce(lag_2, 0) + coalesce(lag_3, 0))
+         / ((lag_1 IS NOT NULL)::INT + (lag_2 IS NOT NULL)::INT + (lag_3 IS NOT NULL)::INT) END AS pred_baseline
+FROM f WHERE month = (SELECT max(month) FROM f)
+"""
+
+MULTI_STEP_BASELINE_FORECAST_SQL = f"""
+WITH p AS ({FE._WINDOWED_PANEL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY department_name ORDER BY month DESC) AS k FROM p),
+w AS (SELECT department_name, count(*) AS n, max(month) AS m,
+             max(CASE WHEN k = 3 THEN CAST(total AS DOUBLE) END) AS a,
+             max(CASE WHEN k = 2 THEN CAST(total AS DOUBLE) END) AS b,
+             max(CASE WHEN k = 1 THEN CAST(total AS DOUBLE) END) AS c
+      FROM r WHERE k <= 3 GROUP BY 1 HAVING count(*) >= 3),
+s1 AS (SELECT *, (a + b + c) / 3 AS p1 FROM w),
+s2 AS (SELECT *, (b + c + p1) / 3 AS p2 FROM s1),
+s3 AS (SELECT *, (c + p1 + p2) / 3 AS p3 FROM s2)
+SELECT department_name, 1 AS step, CAST(m + INTERVAL 1 MONTH AS DATE) AS month, p1 AS pred FROM s3
+UNION ALL SELECT department_name, 2, CAST(m + INTERVAL 2 MONTH AS DATE), p2 FROM s3
+UNION ALL SELECT department_name, 3, CAST(m + INTERVAL 3 MONTH AS DATE), p3 FROM s3
+"""
