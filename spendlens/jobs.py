@@ -9,12 +9,16 @@ folder below the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import quality, versions
-from spendlens.plans import enrich, export, features, forecast, ingest, kpis, reports
+from spendlens.plans import enrich, export, features, forecast, ingest, kpis, refresh, reports
 from spendlens.session import materialize, work_dir
-from spendlens.sources.tables import load_tables
+from spendlens.sources.tables import LANDING, TXNS, load_tables, table_path
+from spendlens.streaming import landing as stream_landing
+from spendlens.streaming import monthly as stream_monthly
 
 
 def _t(spark: SparkSession, tables_dir: str):
@@ -295,3 +299,28 @@ def kpi_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sql_file_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.sql_file_monthly_spend(spark, _t(spark, tables_dir))
+
+
+# --- Streaming and incremental jobs ---------------------------------------------------
+
+def streaming_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the inbound lines through the continuous ingest; return the accepted rows."""
+    run = work_dir(spark, "stream-landing")
+    stream_landing.run_landing_ingest(spark, table_path(tables_dir, LANDING), os.path.join(run, "out"),
+                                      os.path.join(run, "checkpoint"))
+    return stream_landing.accepted_table(spark, os.path.join(run, "out"))
+
+
+def streaming_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the transactions through the live monthly aggregate; return the published table."""
+    t = _t(spark, tables_dir)
+    run = work_dir(spark, "stream-monthly")
+    stream_monthly.run_monthly_spend(spark, table_path(tables_dir, TXNS), t.employees, t.departments,
+                                     os.path.join(run, "out"), os.path.join(run, "checkpoint"))
+    return stream_monthly.monthly_table(spark, os.path.join(run, "out"))
+
+
+def incremental_monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a new KPI store from the transaction table; return the stored table."""
+    t = _t(spark, tables_dir)
+    return refresh.refresh_monthly(spark, t.txns, t.employees, t.departments, work_dir(spark, "refresh"))

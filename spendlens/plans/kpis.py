@@ -378,3 +378,10 @@ MONTHLY_SPEND_AS_OF_SQL = MONTHLY_DEPARTMENT_SPEND_SQL.replace(
     "FROM benefit_txns t", """FROM (SELECT * FROM benefit_txns
   WHERE (loaded_at AT TIME ZONE 'UTC') <= TIMESTAMP '2025-01-01 00:00:00'
   QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC) = 1) t""")
+
+MONTHLY_DEPARTMENT_SPEND_NO_SHARE_SQL = f"""
+SELECT CAST(date_trunc('month', t.txn_date) AS DATE) AS month, d.department_name,
+       CAST(round(sum(t.amount), 2) AS DOUBLE) AS total_spend
+{_DEPT_JOIN}
+GROUP BY 1, 2
+"""
