@@ -39,16 +39,29 @@ def hot_keys(fact: DataFrame, key: str, min_rows: int, limit: int = DEFAULT_HOT_
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, strategy: str = "checked") -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on the shared column ``key``.
 
     ``how`` is ``inner`` or ``left``.  NULL keys never match.  A key matching
     k dimension rows yields k output rows, as in SQL.
+
+    ``strategy="checked"`` counts the dimension first (bounded scan) and
+    broadcasts it only under ``broadcast_max_rows``; otherwise hot fact keys
+    are split off as described above.  ``strategy="adaptive"`` is for a
+    dimension side that is itself computed from large data: the plan keeps a
+    shuffle join and adaptive execution measures the materialised side,
+    switching to a broadcast only when it is under the broadcast threshold
+    and splitting skewed partitions otherwise.  Streaming facts skip the
+    hot-key split (it needs a batch action on the facts).
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
+    if strategy == "adaptive":
+        return fact.join(dim, key, how)
     if is_small(dim, broadcast_max_rows):
         return fact.join(F.broadcast(dim), key, how)
+    if fact.isStreaming:
+        return fact.join(dim, key, how)
     hot = hot_keys(fact, key, hot_key_rows)
     if not hot:
         return fact.join(dim, key, how)

@@ -19,7 +19,8 @@ def share_within(df: DataFrame, partition: list[str], value: str, out: str, scal
     NULL values are ignored in the partition sum; a NULL or zero sum gives NULL.
     """
     w = Window.partitionBy(*partition)
-    return df.withColumn(out, exact_percent(F.col(value), F.sum(value).over(w), scale))
+    with_total = df.withColumn("_group_total", F.sum(value).over(w))
+    return with_total.withColumn(out, exact_percent(F.col(value), F.col("_group_total"), scale)).drop("_group_total")
 
 
 def rank_within(df: DataFrame, partition: list[str], value: str, out: str = "pos") -> DataFrame:

@@ -103,19 +103,26 @@ def prepare(panel: DataFrame, first_month: str = DEFAULT_FIRST_MONTH, before: st
     """Build features and flags, find the test month and check the training set is not empty.
 
     The month-flag levels are the month numbers present in the windowed
-    input, fixed before incomplete rows are dropped.
+    input, fixed before incomplete rows are dropped.  The windowed rows
+    with their series features are materialised once (``materialize_with``)
+    and one aggregation yields the flag levels, the test month and the
+    earliest labelled month.
     """
-    window = windowed_panel(panel, first_month, before)
-    numbers = observed_month_numbers(window)
-    feats = add_month_flags(forecast_features(panel, first_month, before), numbers)
+    rows = with_series_features(windowed_panel(panel, first_month, before))
     if materialize_with is not None:
-        feats = materialize_with(feats)
-    stats = feats.agg(F.max("month").alias("t")).collect()[0]
+        rows = materialize_with(rows)
+    complete = (F.col("lag_1").isNotNull() & F.col("lag_2").isNotNull() & F.col("lag_3").isNotNull()
+                & F.col("label").isNotNull())
+    stats = rows.agg(F.collect_set("month_num").alias("nums"),
+                     F.max(F.when(complete, F.col("month"))).alias("t"),
+                     F.min(F.when(complete, F.col("month"))).alias("first")).collect()[0]
     test_month = stats["t"]
     if test_month is None:
         raise EmptyTrainingSet("no complete feature rows: every department needs five monthly rows")
-    if feats.where(F.col("month") < F.lit(test_month)).limit(1).count() == 0:
+    if stats["first"] >= test_month:
         raise EmptyTrainingSet(f"no feature rows before the test month {test_month}; training set is empty")
+    numbers = sorted(int(n) for n in stats["nums"])
+    feats = add_month_flags(rows.where(complete).select(*FEATURE_COLUMNS), numbers)
     return ForecastData(feats, BASE_FEATURES + month_flag_names(numbers), test_month)
 
 

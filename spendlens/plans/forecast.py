@@ -9,11 +9,11 @@ a feature table that is materialised in the shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -189,43 +189,24 @@ def multi_step_baseline_forecast(panel: DataFrame, steps: int = 3, first_month:
 
 # --- Rolling-origin backtest ------------------------------------------------------
 
-def _merge_moments(parts):
-    """Combine (n, mean, co-moment) triples, Chan's parallel formula, in order."""
-    n, mean, m2 = 0, None, None
-    for nb, meanb, covb in parts:
-        m2b = covb * nb
-        if n == 0:
-            n, mean, m2 = nb, meanb.copy(), m2b.copy()
-            continue
-        delta = meanb - mean
-        tot = n + nb
-        m2 = m2 + m2b + np.outer(delta, delta) * (n * nb / tot)
-        mean = mean + delta * (nb / tot)
-        n = tot
-    return n, mean, (m2 / n if n else m2)
-
-
 def rolling_origin_backtest(data: FE.ForecastData, max_depth: int = M.FOREST_MAX_DEPTH,
                             parallelism: int = 4) -> DataFrame:
     """Holdout at every origin month: train on earlier feature rows, test at the origin.
 
-    Linear fits for all origins come from one grouped aggregation of
-    per-month moments merged cumulatively on the driver (months x p x p
-    numbers).  Forests are fitted per origin with MLlib, several at a time.
+    Linear fits for all origins come from one pass computing per-month
+    moments, merged cumulatively on the driver (months x p x p numbers).
+    Forests are fitted per origin with MLlib, several at a time.
     Columns: origin_month, model, test_rows, mse, rmse, mape_pct, r2.
     """
     feats, cols = data.features, data.feature_cols
     spark = feats.sparkSession
-    p = len(cols)
-    per_month = feats.groupBy("month").agg(*M.moment_aggregates(cols)).collect()
-    per_month = sorted(per_month, key=lambda r: r["month"])
-    months = [r["month"] for r in per_month]
-    origins = months[1:]
+    per_month = M.moments(feats, cols, group="month")
+    months = sorted(per_month)
+    origins = [dt.date.fromisoformat(m) for m in months[1:]]
     fits = []
     for i, origin in enumerate(origins):
-        parts = [M.moments_from_row(r, p) for r in per_month[:i + 1]]
-        n, mean, cov = _merge_moments(parts)
-        fit = M.solve_min_norm(n, mean, cov, cols)
+        n, mean, m2 = M.merge_moments([per_month[m] for m in months[:i + 1]])
+        fit = M.solve_min_norm(n, mean, m2 / n, cols)
         fits.append((origin, fit.intercept, fit.coefficients))
     schema = T.StructType([T.StructField("month", T.DateType()), T.StructField("_b0", T.DoubleType()),
                            T.StructField("_b", T.ArrayType(T.DoubleType()))])

@@ -66,11 +66,14 @@ def upsert_landing_into_txns(spark: SparkSession, txns: DataFrame, landing: Data
     Writes ``quarantine/`` and ``merged/`` (Parquet, overwritten) under
     ``out_dir`` and returns the merged table as read back from storage.
     """
-    classified = L.classify_lines(landing)
-    L.rejected_lines(classified).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    merged = upsert(txns, L.accepted_rows(classified))
-    merged_path = os.path.join(out_dir, "merged")
-    merged.write.mode("overwrite").parquet(merged_path)
+    classified = L.classify_lines(landing).persist()
+    try:
+        L.rejected_lines(classified).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        merged = upsert(txns, L.accepted_rows(classified))
+        merged_path = os.path.join(out_dir, "merged")
+        merged.write.mode("overwrite").parquet(merged_path)
+    finally:
+        classified.unpersist()
     return spark.read.parquet(merged_path)
 
 

@@ -1,12 +1,12 @@
 """Pooled next-month models and holdout metrics.
 
 * Baseline: the mean of the three lags.
-* Linear: ordinary least squares with an intercept.  Spark computes the
-  centred second moments of the features and label in one aggregation
-  (numerically stable co-moment merges); the driver receives only a p x p
-  matrix and solves it for the minimum-norm coefficients, which is the
-  answer of a pseudo-inverse least-squares solver when the design is
-  singular (for example constant month flags).
+* Linear: ordinary least squares with an intercept.  Every task reduces
+  its rows to a count, means and a centred co-moment matrix; the driver
+  merges those exactly (pairwise formula) and solves the p x p system for
+  the minimum-norm coefficients, which is the answer of a pseudo-inverse
+  least-squares solver when the design is singular (for example constant
+  month flags).
 * Forest: MLlib's random forest regressor (bootstrap samples, every feature
   tried at each split, bounded depth), trained across executors.
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -56,28 +57,59 @@ class LinearFit:
         return expr
 
 
-def moment_aggregates(feature_cols: list[str], label: str = "label") -> list[Column]:
-    """Count, means and population co-moments of the features and the label."""
+MOMENTS_SCHEMA = "g string, n long, mean array<double>, m2 array<double>"
+
+
+def _partial_moments(cols: list[str], group: str | None):
+    """mapInPandas function: per batch (and group), row count, column means and co-moment matrix."""
+    def fn(batches):
+        for pdf in batches:
+            parts = pdf.groupby(group, dropna=False) if group else [(None, pdf)]
+            for g, sub in parts:
+                x = sub[cols].to_numpy(dtype=float)
+                if len(x) == 0:
+                    continue
+                mean = x.mean(axis=0)
+                centred = x - mean
+                yield pd.DataFrame({"g": [None if g is None else str(g)], "n": [len(x)],
+                                    "mean": [mean.tolist()], "m2": [(centred.T @ centred).ravel().tolist()]})
+    return fn
+
+
+def merge_moments(parts):
+    """Combine (n, mean, co-moment) triples with Chan's pairwise formula."""
+    n, mean, m2 = 0, None, None
+    for nb, meanb, m2b in parts:
+        if nb == 0:
+            continue
+        if n == 0:
+            n, mean, m2 = nb, meanb.copy(), m2b.copy()
+            continue
+        delta = meanb - mean
+        total = n + nb
+        m2 = m2 + m2b + np.outer(delta, delta) * (n * nb / total)
+        mean = mean + delta * (nb / total)
+        n = total
+    return n, mean, m2
+
+
+def moments(df: DataFrame, feature_cols: list[str], label: str = "label",
+            group: str | None = None) -> dict:
+    """Count, means and co-moment matrix of features plus label, per ``group`` value (or overall).
+
+    Each task reduces its own rows with NumPy; the driver receives one small
+    record per task and group and merges them exactly.
+    """
     cols = feature_cols + [label]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.col(c).cast("double")).alias(f"mean_{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(cols[j]).cast("double")).alias(f"cov_{i}_{j}"))
-    return aggs
-
-
-def moments_from_row(row, p: int):
-    """(n, means, covariance) as numpy arrays from one aggregated row; ``p`` features plus label."""
-    k = p + 1
-    n = int(row["n"])
-    means = np.array([row[f"mean_{i}"] or 0.0 for i in range(k)], dtype=float)
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = row[f"cov_{i}_{j}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None else v
-    return n, means, cov
+    k = len(cols)
+    sel = df.select(*[F.col(c).cast("double").alias(c) for c in cols],
+                    *([F.col(group).cast("string").alias("_g")] if group else []))
+    rows = sel.mapInPandas(_partial_moments(cols, "_g" if group else None), MOMENTS_SCHEMA).collect()
+    merged: dict = {}
+    for r in rows:
+        merged.setdefault(r["g"], []).append(
+            (int(r["n"]), np.array(r["mean"], dtype=float), np.array(r["m2"], dtype=float).reshape(k, k)))
+    return {g: merge_moments(parts) for g, parts in merged.items()}
 
 
 def solve_min_norm(n: int, means: np.ndarray, cov: np.ndarray, feature_cols: list[str]) -> LinearFit:
@@ -112,10 +144,11 @@ def solve_min_norm(n: int, means: np.ndarray, cov: np.ndarray, feature_cols: lis
 
 
 def fit_linear(train: DataFrame, feature_cols: list[str], label: str = "label") -> LinearFit:
-    """Least squares with intercept on ``train``; one Spark aggregation, a p x p solve on the driver."""
-    row = train.agg(*moment_aggregates(feature_cols, label)).collect()[0]
-    n, means, cov = moments_from_row(row, len(feature_cols))
-    return solve_min_norm(n, means, cov, feature_cols)
+    """Least squares with intercept on ``train``: distributed moments, a p x p solve on the driver."""
+    n, means, m2 = moments(train, feature_cols, label).get(None, (0, None, None))
+    if n == 0:
+        raise ValueError("cannot fit a linear model on an empty training set")
+    return solve_min_norm(n, means, m2 / n, feature_cols)
 
 
 def _assembler(feature_cols: list[str]) -> VectorAssembler:

@@ -19,13 +19,15 @@ from spendlens.operators.joins import join_dimension
 
 
 def employee_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """(employee_id, department_id, department_name) for employees whose department exists.
+    """(department_id, employee_id, department_name) for employees whose department exists.
 
-    A duplicated employee row yields one output row per copy.
+    A duplicated employee row yields one output row per copy.  Both sides
+    are dimensions, so the planner (with adaptive execution) picks the join
+    strategy; the size check happens where this table meets the facts.
     """
     emp = employees.select("employee_id", "department_id").where(F.col("department_id").isNotNull())
     dept = departments.select("department_id", "department_name")
-    return join_dimension(emp, dept, "department_id")
+    return emp.join(dept, "department_id")
 
 
 def spend_by_employee_month(txns: DataFrame) -> DataFrame:

@@ -77,20 +77,24 @@ def _value_or_null(v: Column, typed: Column) -> Column:
     return F.when(v == "", F.lit(None)).otherwise(typed)
 
 
-def classify_lines(landing: DataFrame, broadcast_max_rows: int | None = None) -> DataFrame:
+def classify_lines(landing: DataFrame) -> DataFrame:
     """Every data line (line_no > 1) with its blank flag, rejection reason and typed values.
 
     Columns: line_id, file_name, received_at, line_no, line, blank, reason,
     txn_id, employee_id, benefit_id, txn_date, amount.  ``reason`` is NULL for
     accepted lines and blank lines.
+
+    The per-file header table is an aggregate of the lines themselves, so
+    its size is measured at run time: adaptive execution broadcasts it when
+    it is small (one row per file) and otherwise keeps the shuffle join,
+    splitting any file that holds a large share of all lines.
     """
     headers = file_headers(landing)
     data = landing.where(F.col("line_no") > 1).select(
         "line_id", "file_name", "received_at", "line_no", "line",
         clean_text(F.col("line"), F.lit(False)).alias("_text"))
     data = data.withColumn("blank", F.trim("_text") == "").withColumn("_f", split_fields(F.col("_text")))
-    kwargs = {} if broadcast_max_rows is None else {"broadcast_max_rows": broadcast_max_rows}
-    joined = join_dimension(data, headers, "file_name", "left", **kwargs)
+    joined = join_dimension(data, headers, "file_name", "left", strategy="adaptive")
 
     def field(name: str) -> Column:
         return F.try_element_at(F.col("_f"), F.col(f"pos_{name}"))
