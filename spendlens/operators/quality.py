@@ -21,17 +21,14 @@ def _unpivot_counts(one_row: DataFrame) -> DataFrame:
         "check", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
 
 
-def _unknown_key_count(txns: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows whose non-NULL ``key`` matches no dimension row, as a one-row table ``name``."""
-    per_key = txns.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    flagged = flag_match(per_key, dim, key, "_known")
-    return flagged.agg(F.sum(F.when(~F.col("_known"), F.col("n")).otherwise(0)).alias(name))
-
-
 def txn_quality_summary(txns: DataFrame, employees: DataFrame, benefits: DataFrame) -> DataFrame:
     """Count transaction rows failing each check, repeats included.
 
     Columns: check, rows.  Every check appears, with 0 when nothing fails.
+    Two passes over the transactions: one aggregation per (employee_id,
+    benefit_id) carries every row-level count (the result is dimension-sized
+    and is then flagged against the known ids), and one per (txn_id,
+    loaded_at) gives repeated rows and restated ids.
     """
     loaded_day = F.to_date("loaded_at")
     late = F.col("loaded_at") > F.col("txn_date").cast("timestamp") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
@@ -40,25 +37,32 @@ def txn_quality_summary(txns: DataFrame, employees: DataFrame, benefits: DataFra
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0))
 
-    basics = txns.agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_if(F.col("employee_id").isNull()).alias("null_employee_id"),
-        count_if(F.col("benefit_id").isNull()).alias("null_benefit_id"),
-        count_if(F.col("txn_date").isNull()).alias("null_txn_date"),
-        count_if(out_of_range).alias("txn_date_out_of_range"),
-        count_if(F.col("amount").isNull()).alias("null_amount"),
-        count_if(F.col("amount") < 0).alias("negative_amount"),
-        count_if(late).alias("late_rows"))
+    row_checks = {
+        "null_txn_date": F.col("txn_date").isNull(),
+        "txn_date_out_of_range": out_of_range,
+        "null_amount": F.col("amount").isNull(),
+        "negative_amount": F.col("amount") < 0,
+        "late_rows": late,
+    }
+    per_keys = txns.groupBy("employee_id", "benefit_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[count_if(c).alias(n) for n, c in row_checks.items()])
+    flagged = flag_match(flag_match(per_keys, employees, "employee_id", "_emp_ok"), benefits, "benefit_id", "_ben_ok")
+    n = F.col("rows")
+    basics = flagged.agg(
+        F.sum(n).alias("rows"),
+        F.sum(F.when(F.col("employee_id").isNull(), n).otherwise(0)).alias("null_employee_id"),
+        F.sum(F.when(F.col("employee_id").isNotNull() & ~F.col("_emp_ok"), n).otherwise(0))
+        .alias("unknown_employee_id"),
+        F.sum(F.when(F.col("benefit_id").isNull(), n).otherwise(0)).alias("null_benefit_id"),
+        F.sum(F.when(F.col("benefit_id").isNotNull() & ~F.col("_ben_ok"), n).otherwise(0))
+        .alias("unknown_benefit_id"),
+        *[F.sum(name).alias(name) for name in row_checks])
     # Rows equal in (txn_id, loaded_at) are copies, so distinct rows are distinct pairs.
     pairs = txns.groupBy("txn_id", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
-    repeats = pairs.agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
-    restated = (pairs.groupBy("txn_id").agg(F.count(F.lit(1)).alias("versions"))
-                .agg(F.sum(F.when(F.col("versions") > 1, 1).otherwise(0)).alias("restated_txn_ids")))
-    parts = [basics,
-             _unknown_key_count(txns, employees, "employee_id", "unknown_employee_id"),
-             _unknown_key_count(txns, benefits, "benefit_id", "unknown_benefit_id"),
-             repeats, restated]
-    return union_all([_unpivot_counts(p) for p in parts])
+    versions = pairs.groupBy("txn_id").agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("n"))
+    repeats = versions.agg(F.sum(F.col("n") - F.col("versions")).alias("repeated_rows"),
+                           F.sum(F.when(F.col("versions") > 1, 1).otherwise(0)).alias("restated_txn_ids"))
+    return union_all([_unpivot_counts(basics), _unpivot_counts(repeats)])
 
 
 def late_arrivals_by_month(txns: DataFrame) -> DataFrame:

@@ -9,21 +9,40 @@ copies never lands in one task as a whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TXN_COLUMNS = ["txn_id", "employee_id", "benefit_id", "txn_date", "amount", "loaded_at", "memo"]
 
 
+def _fixed_width(dtype: T.DataType) -> bool:
+    return not isinstance(dtype, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType))
+
+
 def current_versions(txns: DataFrame, key: str = "txn_id", version: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``; copies collapse.
 
-    The struct maximum compares ``version`` first; rows tied on it are
-    identical, so the choice among them does not matter.  Column order is kept.
+    Fixed-width columns are picked with ``max_by`` in one hash aggregation
+    (combined map-side, so a key with very many copies stays cheap).  Rows
+    tied on ``version`` are identical, so every column comes from the same
+    version.  Variable-width columns (the memo) are taken from the rows
+    where they are present, reduced to one row per (key, version) and joined
+    back on the chosen version.  Column order is kept.
     """
-    others = [c for c in txns.columns if c not in (key, version)]
-    latest = txns.groupBy(key).agg(F.max(F.struct(version, *others)).alias("_v"))
-    return latest.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in txns.columns])
+    others = [f for f in txns.schema.fields if f.name not in (key, version)]
+    fixed = [f.name for f in others if _fixed_width(f.dataType)]
+    varying = [f.name for f in others if not _fixed_width(f.dataType)]
+    latest = txns.groupBy(key).agg(F.max(version).alias(version),
+                                   *[F.max_by(c, version).alias(c) for c in fixed])
+    if varying:
+        present = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in varying])
+        texts = (txns.where(present).groupBy(key, version)
+                 .agg(*[F.max(c).alias(c) for c in varying]))
+        latest = latest.join(texts, [key, version], "left")
+    return latest.select(*txns.columns)
 
 
 def as_of(txns: DataFrame, loaded_at_or_before: str | Column) -> DataFrame:

@@ -74,7 +74,8 @@ def department_moving_average(txns: DataFrame, employees: DataFrame, departments
 
 def monthly_department_spend_current(txns: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
     """The warehouse monthly KPI over the current version of each transaction only."""
-    return monthly_department_spend(current_versions(txns), employees, departments)
+    needed = txns.select("txn_id", "loaded_at", "employee_id", "txn_date", "amount")
+    return monthly_department_spend(current_versions(needed), employees, departments)
 
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -84,7 +85,8 @@ def monthly_spend_as_of(txns: DataFrame, employees: DataFrame, departments: Data
                         as_of_time: str = DEFAULT_AS_OF) -> DataFrame:
     """The warehouse monthly KPI as it stood at ``as_of_time`` (UTC): rows loaded by then,
     each transaction at its version current then."""
-    return monthly_department_spend(as_of(txns, as_of_time), employees, departments)
+    needed = txns.select("txn_id", "loaded_at", "employee_id", "txn_date", "amount")
+    return monthly_department_spend(as_of(needed, as_of_time), employees, departments)
 
 
 def monthly_moving_average_local(monthly_local: DataFrame, size: int = 3) -> DataFrame:

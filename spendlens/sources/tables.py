@@ -9,8 +9,6 @@ pushdown reach the scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,31 +75,51 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table from a folder of Parquet files."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one input table from a folder of Parquet files with its declared schema.
+
+    Declaring the schema avoids a footer-reading job per table at load time;
+    columns are matched by name, so the files may hold them in any order.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-@dataclass(frozen=True)
 class SpendTables:
-    """The input tables of one source folder, as lazy DataFrames."""
+    """The input tables of one source folder, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self.folder = folder
+        self._cache: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = read_table(self._spark, self.folder, name)
+        return self._cache[name]
+
+    @property
+    def txns(self) -> DataFrame:
+        return self.table(TXNS)
+
+    @property
+    def employees(self) -> DataFrame:
+        return self.table(EMPLOYEES)
+
+    @property
+    def departments(self) -> DataFrame:
+        return self.table(DEPARTMENTS)
+
+    @property
+    def benefits(self) -> DataFrame:
+        return self.table(BENEFITS)
 
-    txns: DataFrame
-    employees: DataFrame
-    departments: DataFrame
-    benefits: DataFrame
-    landing: DataFrame
+    @property
+    def landing(self) -> DataFrame:
+        return self.table(LANDING)
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {TXNS: self.txns, EMPLOYEES: self.employees, DEPARTMENTS: self.departments,
-                BENEFITS: self.benefits, LANDING: self.landing}
+        return {name: self.table(name) for name in SCHEMAS}
 
 
 def load_tables(spark: SparkSession, folder: str) -> SpendTables:
-    """Load the five input tables from ``folder`` without reading any data yet."""
-    return SpendTables(
-        txns=read_table(spark, folder, TXNS),
-        employees=read_table(spark, folder, EMPLOYEES),
-        departments=read_table(spark, folder, DEPARTMENTS),
-        benefits=read_table(spark, folder, BENEFITS),
-        landing=read_table(spark, folder, LANDING),
-    )
+    """The five input tables of ``folder``; nothing is read until a job runs."""
+    return SpendTables(spark, folder)
