@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Read-side marker for a quoted empty field, so it stays distinct from an unquoted (NULL) one.
+_EMPTY_MARK = "\u0000empty\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -61,11 +64,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             continue
         reader = reader.option(k, v)
     try:
-        return reader.option("emptyValue", "").csv(path)
+        raw = reader.option("emptyValue", _EMPTY_MARK).csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"CSV input not found: {path}") from exc
         raise
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
 def read_delimited(spark: SparkSession, path: str, columns: dict[str, T.DataType], sep: str = ";") -> DataFrame:
