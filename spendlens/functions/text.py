@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _normalize(value: str | None) -> str | None:
-    if value is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", value).split()).lower()
-
-
-@F.pandas_udf(T.StringType())
-def _normalize_series(values: pd.Series) -> pd.Series:
-    return values.map(_normalize, na_action="ignore")
-
-
 def normalize_name(col: Column | str) -> Column:
     """Unicode NFC, whitespace runs collapsed to one space, trimmed, lower-cased.
 
     Spark has no Unicode normalisation function, so this is an Arrow-batched
     pandas UDF.  It is meant for dimension labels, not fact-sized columns.
+    The function is built here, self-contained, so Python workers need only
+    the standard library and pandas to run it.
     """
-    return _normalize_series(F.col(col) if isinstance(col, str) else col)
+    def normalize(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(value: str) -> str:
+            return " ".join(unicodedata.normalize("NFC", value).split()).lower()
+
+        return values.map(one, na_action="ignore")
+
+    udf = F.pandas_udf(normalize, T.StringType())
+    return udf(F.col(col) if isinstance(col, str) else col)
