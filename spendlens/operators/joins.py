@@ -19,6 +19,15 @@ DEFAULT_BROADCAST_MAX_ROWS = 200_000
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_HOT_KEY_LIMIT = 32
 
+# Session settings that override the defaults, e.g. per cluster size.
+BROADCAST_MAX_ROWS_CONF = "spark.spendlens.join.broadcastMaxRows"
+HOT_KEY_ROWS_CONF = "spark.spendlens.join.hotKeyRows"
+
+
+def _setting(df: DataFrame, key: str, default: int) -> int:
+    value = df.sparkSession.conf.get(key, None)
+    return int(value) if value not in (None, "") else default
+
 
 def is_small(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (checked with a bounded scan)."""
@@ -38,15 +47,16 @@ def hot_keys(fact: DataFrame, key: str, min_rows: int, limit: int = DEFAULT_HOT_
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, strategy: str = "checked") -> DataFrame:
+                   broadcast_max_rows: int | None = None, hot_key_rows: int | None = None,
+                   strategy: str = "checked") -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on the shared column ``key``.
 
     ``how`` is ``inner`` or ``left``.  NULL keys never match.  A key matching
     k dimension rows yields k output rows, as in SQL.
 
     ``strategy="checked"`` counts the dimension first (bounded scan) and
-    broadcasts it only under ``broadcast_max_rows``; otherwise hot fact keys
+    broadcasts it only under ``broadcast_max_rows`` (default from the session
+    setting ``spark.spendlens.join.broadcastMaxRows``, else 200,000 rows); otherwise hot fact keys
     are split off as described above.  ``strategy="adaptive"`` is for a
     dimension side that is itself computed from large data: the plan keeps a
     shuffle join and adaptive execution measures the materialised side,
@@ -58,6 +68,10 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
         raise ValueError(f"unsupported join type: {how}")
     if strategy == "adaptive":
         return fact.join(dim, key, how)
+    if broadcast_max_rows is None:
+        broadcast_max_rows = _setting(fact, BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS)
+    if hot_key_rows is None:
+        hot_key_rows = _setting(fact, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
     if is_small(dim, broadcast_max_rows):
         return fact.join(F.broadcast(dim), key, how)
     if fact.isStreaming:

@@ -190,7 +190,7 @@ def multi_step_baseline_forecast(panel: DataFrame, steps: int = 3, first_month:
 # --- Rolling-origin backtest ------------------------------------------------------
 
 def rolling_origin_backtest(data: FE.ForecastData, max_depth: int = M.FOREST_MAX_DEPTH,
-                            parallelism: int = 4) -> DataFrame:
+                            parallelism: int = 8) -> DataFrame:
     """Holdout at every origin month: train on earlier feature rows, test at the origin.
 
     Linear fits for all origins come from one pass computing per-month

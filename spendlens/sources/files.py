@@ -82,14 +82,22 @@ def read_delimited(spark: SparkSession, path: str, columns: dict[str, T.DataType
     becomes NULL instead of failing the job.
     """
     try:
-        raw = spark.read.option("header", "true").option("sep", sep).option("encoding", "UTF-8").csv(path)
+        raw = (spark.read.option("header", "true").option("sep", sep).option("encoding", "UTF-8")
+               .option("quote", '"').option("escape", '"').option("multiLine", "true").csv(path))
     except AnalysisException as exc:
         raise FileNotFoundError(f"input not found: {path}") from exc
-    missing = [c for c in columns if c not in raw.columns]
+    header = {c.lstrip("\ufeff").strip(): c for c in raw.columns}
+    missing = [c for c in columns if c not in header]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
-    return raw.select(*[F.trim(F.regexp_replace(F.col(c), r"\r\z", "")).try_cast(t).alias(c)
-                        for c, t in columns.items()])
+
+    def typed(name: str, dtype: T.DataType):
+        text = F.regexp_replace(F.col(f"`{header[name]}`"), r"\r\z", "")
+        if isinstance(dtype, T.StringType):
+            return text.alias(name)
+        return F.trim(text).try_cast(dtype).alias(name)
+
+    return raw.select(*[typed(c, t) for c, t in columns.items()])
 
 
 def run_sql_file(spark: SparkSession, path: str, **params) -> DataFrame:

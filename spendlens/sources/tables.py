@@ -123,3 +123,47 @@ class SpendTables:
 def load_tables(spark: SparkSession, folder: str) -> SpendTables:
     """The five input tables of ``folder``; nothing is read until a job runs."""
     return SpendTables(spark, folder)
+
+
+class CatalogTables(SpendTables):
+    """The input tables as catalog tables (``spark.table``), e.g. ``{"benefit_txns": "hr.txns"}``."""
+
+    def __init__(self, spark: SparkSession, names: dict[str, str]):
+        super().__init__(spark, "")
+        self._names = {name: names.get(name, name) for name in SCHEMAS}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = self._spark.table(self._names[name])
+        return self._cache[name]
+
+
+class DelimitedTables(SpendTables):
+    """The input tables as raw delimited text files ``<folder>/<name>.csv`` with a header.
+
+    Columns are picked by header name (the file's column order does not
+    matter) and typed with ``try_cast``: a value that does not parse, such
+    as a bad date, becomes NULL.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, sep: str = ";"):
+        super().__init__(spark, folder)
+        self.sep = sep
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            from spendlens.sources.files import read_delimited
+            columns = {f.name: f.dataType for f in SCHEMAS[name].fields}
+            self._cache[name] = read_delimited(self._spark, os.path.join(self.folder, f"{name}.csv"), columns,
+                                               self.sep)
+        return self._cache[name]
+
+
+def load_catalog_tables(spark: SparkSession, names: dict[str, str] | None = None) -> SpendTables:
+    """The five input tables from the session catalog, optionally under other table names."""
+    return CatalogTables(spark, names or {})
+
+
+def load_delimited_tables(spark: SparkSession, folder: str, sep: str = ";") -> SpendTables:
+    """The five input tables from semicolon-separated text files in ``folder``."""
+    return DelimitedTables(spark, folder, sep)

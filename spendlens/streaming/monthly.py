@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_start
 from spendlens.functions.money import round_money, to_double
-from spendlens.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, is_small
+from spendlens.operators.joins import BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS, is_small
 from spendlens.plans import panel as P
 from spendlens.sources.tables import TXN_SCHEMA
 from spendlens.streaming.sources import stream_table
 
 
 def live_monthly_totals(stream: DataFrame, employees: DataFrame, departments: DataFrame,
-                        broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                        broadcast_max_rows: int | None = None) -> DataFrame:
     """Streaming aggregate (month, department_name, total) with inner-join semantics."""
+    if broadcast_max_rows is None:
+        value = employees.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
+        broadcast_max_rows = int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
     ed = P.employee_departments(employees, departments).select("employee_id", "department_name")
     if is_small(ed, broadcast_max_rows):
         ed = F.broadcast(ed)
