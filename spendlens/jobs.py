@@ -106,7 +106,8 @@ def department_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_spend_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_spend_pivot(reports.local_panel(_t(spark, tables_dir)))
+    t = _t(spark, tables_dir)
+    return reports.monthly_spend_pivot(reports.local_panel(t), reports.department_names(t))
 
 
 def panel_extent(spark: SparkSession, tables_dir: str) -> DataFrame:

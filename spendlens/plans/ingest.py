@@ -48,16 +48,22 @@ def merge_candidates(base: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def upsert(base: DataFrame, accepted: DataFrame) -> DataFrame:
     """Keep, per txn_id, the newest candidate: latest updated_at, then an inbound row, then the
-    larger line id.  Grouped aggregation, so a hot txn_id is combined map-side.
+    larger line id.  Merging the same inbound rows into the result again changes nothing.
 
-    Merging the same inbound rows into the result again changes nothing.
+    Two hash aggregations with 64-bit ordering keys: first the largest line id
+    within each (txn_id, updated_at, source), then the latest (updated_at,
+    source) per txn_id.  Both combine map-side, so a txn_id with very many
+    candidates is never gathered in one task.
     """
-    cands = merge_candidates(base, accepted).withColumn(
-        "_landing", (F.col("source") == "landing").cast("int"))
-    best = cands.groupBy("txn_id").agg(F.max(F.struct(
-        "updated_at", "_landing", F.coalesce("line_id", F.lit(-1)).alias("_line"),
-        "employee_id", "benefit_id", "txn_date", "amount", "source")).alias("_b"))
-    return best.select("txn_id", *[F.col(f"_b.{c}").alias(c) for c in MERGED_COLUMNS[1:]])
+    cands = merge_candidates(base, accepted).withColumns({
+        "_landing": (F.col("source") == "landing").cast("long"),
+        "_line": F.coalesce("line_id", F.lit(-1).cast("long"))})
+    cands = cands.withColumn("_when", F.unix_micros("updated_at") * 2 + F.col("_landing"))
+    values = ["employee_id", "benefit_id", "txn_date", "amount", "updated_at", "_landing"]
+    per_version = cands.groupBy("txn_id", "_when").agg(*[F.max_by(c, "_line").alias(c) for c in values])
+    best = per_version.groupBy("txn_id").agg(*[F.max_by(c, "_when").alias(c) for c in values])
+    return best.withColumn("source", F.when(F.col("_landing") == 1, "landing").otherwise("fact")).select(
+        *MERGED_COLUMNS)
 
 
 def upsert_landing_into_txns(spark: SparkSession, txns: DataFrame, landing: DataFrame, out_dir: str) -> DataFrame:

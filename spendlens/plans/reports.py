@@ -42,13 +42,16 @@ def department_totals(panel: DataFrame) -> DataFrame:
             .select("department_name", to_double("total").alias("total_spend")))
 
 
-def monthly_spend_pivot(panel: DataFrame) -> DataFrame:
+def monthly_spend_pivot(panel: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Month-by-department matrix: one column per department name, empty cells NULL.
 
-    The pivot values are the distinct department names (a dimension-sized
-    list), passed explicitly so Spark plans a single aggregation.
+    ``names`` are the pivot columns; by default the distinct department
+    names of the panel.  Passing them (for example from the dimensions, a
+    dimension-sized list) saves a pass over the data.
     """
-    names = [r[0] for r in panel.select("department_name").distinct().orderBy("department_name").collect()]
+    if names is None:
+        names = [r[0] for r in panel.select("department_name").distinct().collect()]
+    names = sorted(n for n in set(names) if n is not None)
     wide = panel.groupBy("month").pivot("department_name", names).agg(F.sum("total"))
     return wide.select("month", *[to_double(F.col(f"`{n}`")).alias(n) for n in names])
 
@@ -98,6 +101,12 @@ def top_department_trend(panel: DataFrame) -> DataFrame:
     return avg.select("month", to_double("total").alias("total_spend"), "moving_avg_3m")
 
 
+def department_names(tables) -> list[str]:
+    """Distinct names of departments that have employees (dimension data only)."""
+    ed = P.employee_departments(tables.employees, tables.departments)
+    return [r[0] for r in ed.select("department_name").distinct().collect()]
+
+
 def local_panel(tables) -> DataFrame:
     """The file-job panel of a table set (month, department_name, exact decimal total)."""
     return P.local_panel(tables.txns, tables.employees, tables.departments)

@@ -90,7 +90,12 @@ def classify_lines(landing: DataFrame) -> DataFrame:
     splitting any file that holds a large share of all lines.
     """
     headers = file_headers(landing)
-    data = landing.where(F.col("line_no") > 1).select(
+    lines = landing.where(F.col("line_no") > 1)
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        # Parsing is CPU-bound; spread a scan that arrived in fewer splits than there are cores.
+        lines = lines.repartition(cores)
+    data = lines.select(
         "line_id", "file_name", "received_at", "line_no", "line",
         clean_text(F.col("line"), F.lit(False)).alias("_text"))
     data = data.withColumn("blank", F.trim("_text") == "").withColumn("_f", split_fields(F.col("_text")))

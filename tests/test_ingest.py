@@ -20,3 +20,17 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(getattr(jobs, name)(spark, path), duck_for(path), sql)
+
+
+def test_upsert_keeps_every_txn_and_is_idempotent(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from spendlens.sources.tables import load_tables
+    t = load_tables(spark, odd_dir)
+    accepted = ingest.ingest_landing(t.landing)
+    merged = ingest.upsert(t.txns, accepted)
+    ids = t.txns.select("txn_id").union(accepted.select("txn_id")).distinct()
+    assert merged.count() == ids.count() == merged.select("txn_id").distinct().count()
+    again = ingest.upsert(merged, accepted)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
+    assert merged.where(F.col("source") == "landing").count() > 0
