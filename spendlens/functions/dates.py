@@ -21,6 +21,22 @@ def month_label(col: Column | str) -> Column:
     return F.date_format(col, "yyyy-MM")
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant of midnight UTC starting ``day``, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(F.col(day) if isinstance(day, str) else day).cast("long") * 86400)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_instant(text: str) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` wall-clock time read as UTC."""
+    return F.lit(text.strip() + "+00:00").cast("timestamp")
+
+
 def next_month_start(month: Column | str) -> Column:
-    """Midnight (session time zone, UTC) of the first day of the following month."""
-    return F.add_months(month, 1).cast("timestamp")
+    """Midnight UTC of the first day of the following month."""
+    return utc_midnight(F.add_months(month, 1))

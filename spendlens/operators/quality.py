@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import month_start, next_month_start
+from spendlens.functions.dates import month_start, next_month_start, utc_date, utc_midnight
 from spendlens.functions.money import round_money, to_double
 from spendlens.functions.text import normalize_name
 from spendlens.operators.joins import flag_match, join_dimension, union_all
@@ -30,8 +30,8 @@ def txn_quality_summary(txns: DataFrame, employees: DataFrame, benefits: DataFra
     and is then flagged against the known ids), and one per (txn_id,
     loaded_at) gives repeated rows and restated ids.
     """
-    loaded_day = F.to_date("loaded_at")
-    late = F.col("loaded_at") > F.col("txn_date").cast("timestamp") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    loaded_day = utc_date("loaded_at")
+    late = F.col("loaded_at") > utc_midnight(F.date_add("txn_date", LATE_AFTER_DAYS))
     out_of_range = (F.col("txn_date") < F.lit(EARLIEST_VALID_DATE).cast("date")) | (F.col("txn_date") > loaded_day)
 
     def count_if(cond):

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.functions.dates import utc_instant
+
 TXN_COLUMNS = ["txn_id", "employee_id", "benefit_id", "txn_date", "amount", "loaded_at", "memo"]
 
 
@@ -46,9 +48,8 @@ def current_versions(txns: DataFrame, key: str = "txn_id", version: str = "loade
 
 
 def as_of(txns: DataFrame, loaded_at_or_before: str | Column) -> DataFrame:
-    """Current versions among rows loaded at or before the given instant."""
-    cutoff = F.lit(loaded_at_or_before).cast("timestamp") if isinstance(loaded_at_or_before, str) \
-        else loaded_at_or_before
+    """Current versions among rows loaded at or before the given instant (text is read as UTC)."""
+    cutoff = utc_instant(loaded_at_or_before) if isinstance(loaded_at_or_before, str) else loaded_at_or_before
     return current_versions(txns.where(F.col("loaded_at") <= cutoff))
 
 

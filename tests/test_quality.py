@@ -29,3 +29,17 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(getattr(jobs, name)(spark, path), duck_for(path), sql)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("txn_quality_summary", quality.TXN_QUALITY_SUMMARY_SQL),
+    ("late_arrivals_by_month", quality.LATE_ARRIVALS_BY_MONTH_SQL),
+    ("monthly_spend_as_of", kpis.MONTHLY_SPEND_AS_OF_SQL),
+])
+def test_time_rules_ignore_session_zone(spark, odd_dir, name, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck_for(odd_dir), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
