@@ -117,3 +117,20 @@ def sql_file_monthly_spend(spark: SparkSession, tables, from_date: dt.date = dt.
 SQL_FILE_MONTHLY_SPEND_SQL = kpis.MONTHLY_DEPARTMENT_SPEND_SQL.replace(
     "FROM benefit_txns t",
     "FROM (SELECT * FROM benefit_txns WHERE txn_date >= DATE '2024-01-01' AND txn_date < DATE '2025-01-01') t")
+
+KPI_EXPORT_WAREHOUSE_SQL = f"""
+SELECT 'monthly_department_spend' AS kpi, CAST(count(*) AS BIGINT) AS rows FROM ({kpis.MONTHLY_DEPARTMENT_SPEND_SQL})
+UNION ALL
+SELECT 'top_spenders_by_benefit', count(*) FROM ({kpis.TOP_SPENDERS_BY_BENEFIT_SQL})
+UNION ALL
+SELECT 'department_moving_average', count(*) FROM ({kpis.DEPARTMENT_MOVING_AVERAGE_SQL})
+"""
+
+KPI_EXPORT_LOCAL_SQL = f"""
+SELECT 'monthly_department_spend_local' AS kpi, CAST(count(*) AS BIGINT) AS rows, CAST(NULL AS VARCHAR) AS error
+FROM ({kpis.MONTHLY_DEPARTMENT_SPEND_LOCAL_SQL})
+UNION ALL
+SELECT 'monthly_moving_average_local', count(*), NULL FROM ({kpis.MONTHLY_MOVING_AVERAGE_LOCAL_SQL})
+UNION ALL
+SELECT 'top_spenders_by_benefit_local', count(*), NULL FROM ({kpis.TOP_SPENDERS_BY_BENEFIT_LOCAL_SQL})
+"""

@@ -257,3 +257,10 @@ SELECT department_name, 1 AS step, CAST(m + INTERVAL 1 MONTH AS DATE) AS month,
 UNION ALL SELECT department_name, 2, CAST(m + INTERVAL 2 MONTH AS DATE), p2 FROM s3
 UNION ALL SELECT department_name, 3, CAST(m + INTERVAL 3 MONTH AS DATE), p3 FROM s3
 """
+
+FORECAST_RUN_SQL = f"""
+WITH f AS ({FE.FORECAST_FEATURES_SQL})
+SELECT 'predictions' AS output, CAST(count(*) AS BIGINT) AS rows FROM f WHERE month = (SELECT max(month) FROM f)
+UNION ALL
+SELECT 'metrics', 3
+"""

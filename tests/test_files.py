@@ -44,3 +44,44 @@ def test_sql_file_binds_parameters(spark, small_dir):
     out = export.sql_file_monthly_spend(spark, t, dt.date(2024, 3, 1), dt.date(2024, 4, 1))
     months = {r["month"] for r in out.collect()}
     assert months <= {dt.date(2024, 3, 1)}
+
+
+class _Tables:
+    def __init__(self, **frames):
+        self.__dict__.update(frames)
+
+
+def test_local_export_reports_failures_and_continues(spark, small_dir):
+    from spendlens.sources.tables import load_tables
+    t = load_tables(spark, small_dir)
+    broken = _Tables(txns=t.txns, employees=t.employees.drop("department_id"), departments=t.departments,
+                     benefits=t.benefits)
+    out = tempfile.mkdtemp(prefix="spendlens-export-")
+    status = {r["kpi"]: r for r in export.kpi_export_local(spark, broken, out).collect()}
+    assert status["monthly_department_spend_local"]["error"] is not None
+    assert status["monthly_department_spend_local"]["rows"] is None
+    assert "missing" in status["monthly_moving_average_local"]["error"]
+    assert status["top_spenders_by_benefit_local"]["error"] is None
+    assert status["top_spenders_by_benefit_local"]["rows"] > 0
+
+
+def test_warehouse_export_stops_at_first_failure(spark, small_dir):
+    from spendlens.sources.tables import load_tables
+    t = load_tables(spark, small_dir)
+    broken = _Tables(txns=t.txns, employees=t.employees.drop("department_id"), departments=t.departments,
+                     benefits=t.benefits)
+    out = tempfile.mkdtemp(prefix="spendlens-export-")
+    with pytest.raises(Exception):
+        export.kpi_export_warehouse(spark, broken, out)
+    assert not os.path.exists(os.path.join(out, "top_spenders_by_benefit"))
+
+
+def test_warehouse_export_overwrites(spark, small_dir):
+    from spendlens.sources.tables import load_tables
+    t = load_tables(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="spendlens-export-")
+    first = {r["kpi"]: r["rows"] for r in export.kpi_export_warehouse(spark, t, out).collect()}
+    second = {r["kpi"]: r["rows"] for r in export.kpi_export_warehouse(spark, t, out).collect()}
+    assert first == second
+    back = read_csv(spark, os.path.join(out, "monthly_department_spend"), export.MONTHLY_SCHEMA)
+    assert back.count() == first["monthly_department_spend"]

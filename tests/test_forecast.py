@@ -18,6 +18,9 @@ CASES = [
     ("next_month_baseline_last_observed", forecast.NEXT_MONTH_BASELINE_LAST_OBSERVED_SQL),
     ("multi_step_baseline_forecast", forecast.MULTI_STEP_BASELINE_FORECAST_SQL),
     ("sql_file_monthly_spend", export.SQL_FILE_MONTHLY_SPEND_SQL),
+    ("kpi_export_warehouse", export.KPI_EXPORT_WAREHOUSE_SQL),
+    ("kpi_export_local", export.KPI_EXPORT_LOCAL_SQL),
+    ("forecast_run", forecast.FORECAST_RUN_SQL),
 ]
 
 
