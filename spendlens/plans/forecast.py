@@ -75,12 +75,17 @@ def forest_forecast(data: FE.ForecastData, model=None, max_depth: int = M.FOREST
 
 
 def model_comparison(fitted: FittedModels) -> DataFrame:
-    """One holdout-metrics row per model over the same test rows, lowest error first."""
-    scored = fitted.scored_test()
-    parts = [M.holdout_metrics(scored, "pred_baseline", M.BASELINE),
-             M.holdout_metrics(scored, "pred_linear", M.LINEAR),
-             M.holdout_metrics(scored, "pred_rf", M.FOREST)]
-    return union_all(parts)
+    """One holdout-metrics row per model over the same test rows.
+
+    The three predictions are unpivoted to (model, pred) rows and scored in
+    one grouped aggregation, so the test rows are scored once.
+    """
+    scored = fitted.scored_test().select(
+        "label", F.col("pred_baseline").alias(M.BASELINE), F.col("pred_linear").alias(M.LINEAR),
+        F.col("pred_rf").alias(M.FOREST))
+    long = scored.unpivot(["label"], [M.BASELINE, M.LINEAR, M.FOREST], "model", "pred")
+    metrics = M.holdout_metrics(long, "pred", None, group=["model"])
+    return metrics.select("model", "test_rows", "mse", "rmse", "mape_pct", "r2")
 
 
 def next_month_predictions(fitted: FittedModels) -> DataFrame:

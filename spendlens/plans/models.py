@@ -176,11 +176,12 @@ def predict_forest(model, rows: DataFrame, feature_cols: list[str]) -> DataFrame
     return model.transform(_assembler(feature_cols).transform(rows)).drop("features")
 
 
-def holdout_metrics(scored: DataFrame, pred: str, model: str, label: str = "label",
+def holdout_metrics(scored: DataFrame, pred: str, model: str | None, label: str = "label",
                     group: list[str] | None = None) -> DataFrame:
     """One row of holdout metrics per group (or overall).
 
-    Columns: [group...], model, test_rows, mse, rmse, mape_pct, r2.  R² is
+    Columns: [group...], model, test_rows, mse, rmse, mape_pct, r2 (``model``
+    omitted when None, e.g. when it is one of the group columns).  R² is
     ``1 - SSE/SST``; with SST = 0 it is 1 for a perfect fit, else 0; it is
     NULL with fewer than two test rows.
     """
@@ -195,5 +196,6 @@ def holdout_metrics(scored: DataFrame, pred: str, model: str, label: str = "labe
     r2 = (F.when(F.col("test_rows") < 2, F.lit(None).cast("double"))
           .when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, 1.0).otherwise(0.0))
           .otherwise(1.0 - F.col("_sse") / F.col("_sst")))
-    return agg.select(*(group or []), F.lit(model).alias("model"), "test_rows", "mse",
-                      F.sqrt("mse").alias("rmse"), "mape_pct", r2.alias("r2"))
+    labels = [] if model is None else [F.lit(model).alias("model")]
+    return agg.select(*(group or []), *labels, "test_rows", "mse", F.sqrt("mse").alias("rmse"), "mape_pct",
+                      r2.alias("r2"))
