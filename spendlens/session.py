@@ -22,6 +22,19 @@ SESSION_DEFAULTS = {
 }
 
 
+# Suggested additions for runs over very large inputs (hundreds of terabytes on
+# hundreds of executors): large input splits, a high initial shuffle width that
+# adaptive execution coalesces, and partition sizes that fit executor memory.
+LARGE_SCALE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "spendlens",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
