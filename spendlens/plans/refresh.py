@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from spendlens.functions.dates import month_start
 from spendlens.plans import kpis
+from spendlens.sources.paths import is_dir
 
 STORE_SCHEMA = T.StructType([
     T.StructField("department_name", T.StringType()), T.StructField("total_spend", T.DoubleType()),
@@ -34,7 +35,7 @@ def _paths(store: str) -> tuple[str, str]:
 def read_high_water(spark: SparkSession, store: str):
     """The stored load high-water mark, or None before the first run."""
     _, mark_path = _paths(store)
-    if not os.path.isdir(mark_path):
+    if not is_dir(spark, mark_path):
         return None
     rows = spark.read.schema(MARK_SCHEMA).parquet(mark_path).collect()
     return rows[0]["high_water"] if rows else None
@@ -43,7 +44,7 @@ def read_high_water(spark: SparkSession, store: str):
 def stored_table(spark: SparkSession, store: str) -> DataFrame:
     """The stored KPI (month, department_name, total_spend, share_pct)."""
     table_path, _ = _paths(store)
-    if not os.path.isdir(table_path):
+    if not is_dir(spark, table_path):
         return spark.createDataFrame([], STORE_SCHEMA).select("month", "department_name", "total_spend", "share_pct")
     return spark.read.schema(STORE_SCHEMA).parquet(table_path).select(
         "month", "department_name", "total_spend", "share_pct")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.sources import landing as L
+from spendlens.sources.paths import is_dir
 from spendlens.sources.tables import LANDING_SCHEMA
 from spendlens.streaming.sources import stream_table
 
@@ -27,7 +28,7 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 def _stored(spark: SparkSession, root: str, schema) -> DataFrame:
     """Everything written below ``root`` so far; empty when nothing was written yet."""
-    if not os.path.isdir(root):
+    if not is_dir(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).drop("batch_id")
 

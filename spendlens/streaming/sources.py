@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spendlens.sources.paths import is_file
+
 
 def stream_table(spark: SparkSession, location: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def stream_table(spark: SparkSession, location: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(location):
-        folder, name = os.path.split(location)
+    if is_file(spark, location):
+        folder, name = location.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
