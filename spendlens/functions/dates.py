@@ -6,6 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+ISO_DATE = "yyyy-MM-dd"
+
+
+def parse_date(col: Column | str, strict: bool = False, fmt: str = ISO_DATE) -> Column:
+    """Type a text column as DATE.
+
+    Lenient (default): a value that is not a real date in ``fmt`` becomes
+    NULL.  Strict: such a value fails the job (ANSI ``to_date``).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.to_date(c, fmt) if strict else F.try_to_date(c, fmt)
+
+
 def month_start(col: Column | str) -> Column:
     """First day of the date's month, as a DATE; NULL stays NULL."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "month")

@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.dates import parse_date
 from spendlens.operators.joins import join_dimension
 
 # The field names a header must contain, each exactly once.
@@ -112,7 +113,7 @@ def classify_lines(landing: DataFrame) -> DataFrame:
               .when(~_optional_integer(emp), "bad_employee_id")
               .when(~_optional_integer(ben), "bad_benefit_id")
               .when(~((day == "") | (day.rlike(DATE_PATTERN)
-                                     & F.try_to_date(day, "yyyy-MM-dd").isNotNull())), "bad_date")
+                                     & parse_date(day).isNotNull())), "bad_date")
               .when(~((amt == "") | amt.rlike(AMOUNT_PATTERN)), "bad_amount"))
     valid = F.col("reason").isNull() & ~F.col("blank")
     typed = joined.withColumn("reason", F.when(~F.col("blank"), reason))
@@ -121,7 +122,7 @@ def classify_lines(landing: DataFrame) -> DataFrame:
         F.when(valid, txn.try_cast("bigint")).alias("txn_id"),
         F.when(valid, _value_or_null(emp, emp.try_cast("bigint"))).alias("employee_id"),
         F.when(valid, _value_or_null(ben, ben.try_cast("bigint"))).alias("benefit_id"),
-        F.when(valid, _value_or_null(day, F.try_to_date(day, "yyyy-MM-dd"))).alias("txn_date"),
+        F.when(valid, _value_or_null(day, parse_date(day))).alias("txn_date"),
         F.when(valid, _value_or_null(amt, amt.try_cast("decimal(18,2)"))).alias("amount"))
 
 

@@ -99,3 +99,11 @@ def test_empty_training_set_fails_clearly(spark):
     short = txns.where(F.col("txn_date") < F.lit("2024-06-01").cast("date"))
     with pytest.raises(features.EmptyTrainingSet):
         features.prepare(P.local_panel(short, emp, dept))
+
+
+def test_parse_date_lenient_and_strict(spark):
+    from spendlens.functions import parse_date
+    df = spark.createDataFrame([("2024-02-29",), ("2024-02-30",), ("31/12/2024",), ("n/a",)], "s string")
+    assert [r[0] for r in df.select(parse_date("s")).collect()] == [dt.date(2024, 2, 29), None, None, None]
+    with pytest.raises(Exception):
+        df.select(parse_date("s", strict=True)).collect()
