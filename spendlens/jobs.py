@@ -192,7 +192,8 @@ def enriched_txns_left(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Inbound files --------------------------------------------------------------
 
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_landing(_t(spark, tables_dir).landing)
+    """Parse the inbound lines, write the typed and quarantine tables; return the typed rows."""
+    return ingest.ingest_landing_files(spark, _t(spark, tables_dir).landing, work_dir(spark, "ingest"))
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

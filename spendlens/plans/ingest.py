@@ -17,6 +17,19 @@ def ingest_landing(landing: DataFrame) -> DataFrame:
     return L.accepted_rows(L.classify_lines(landing))
 
 
+def ingest_landing_files(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataFrame:
+    """Parse inbound lines once, write ``accepted/`` (typed transactions) and ``quarantine/``
+    (rejected lines with reasons) as Parquet under ``out_dir``, and return the accepted table."""
+    classified = L.classify_lines(landing).persist()
+    accepted_path = os.path.join(out_dir, "accepted")
+    try:
+        L.accepted_rows(classified).write.mode("overwrite").parquet(accepted_path)
+        L.rejected_lines(classified).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(accepted_path)
+
+
 def landing_quarantine(landing: DataFrame) -> DataFrame:
     """Rejected inbound lines with the first failing reason."""
     return L.rejected_lines(L.classify_lines(landing))

@@ -34,3 +34,18 @@ def test_upsert_keeps_every_txn_and_is_idempotent(spark, odd_dir):
     again = ingest.upsert(merged, accepted)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
     assert merged.where(F.col("source") == "landing").count() > 0
+
+
+def test_ingest_job_writes_typed_and_quarantine_tables(spark, odd_dir):
+    import os
+    import tempfile
+
+    from spendlens.sources.tables import load_tables
+    landing = load_tables(spark, odd_dir).landing
+    out = tempfile.mkdtemp(prefix="spendlens-ingest-")
+    accepted = ingest.ingest_landing_files(spark, landing, out)
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    data_lines = landing.where("line_no > 1").count()
+    blank = landing.where("line_no > 1 AND trim(regexp_replace(line, '\\r$', '')) = ''").count()
+    assert accepted.count() + quarantine.count() + blank == data_lines
+    assert accepted.schema["amount"].dataType.simpleString() == "decimal(18,2)"
