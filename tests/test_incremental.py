@@ -78,3 +78,31 @@ def test_refresh_matches_full_recompute(spark, small_dir, runs):
     before = _rows(refresh.stored_table(spark, store))
     again = refresh.refresh_monthly(spark, t.txns, t.employees, t.departments, store)
     assert _rows(again) == before
+
+
+def _partition_files(store):
+    root = os.path.join(store, "monthly")
+    out = {}
+    for part in os.listdir(root):
+        path = os.path.join(root, part)
+        if os.path.isdir(path):
+            out[part] = sorted((f, os.path.getmtime(os.path.join(path, f))) for f in os.listdir(path))
+    return out
+
+
+def test_refresh_rewrites_only_touched_months(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    store = _scratch("refresh-touch")
+    cuts = [r[0] for r in t.txns.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    cut = cuts[int(len(cuts) * 0.9)]
+    refresh.refresh_monthly(spark, t.txns.where(F.col("loaded_at") <= F.lit(cut)), t.employees, t.departments,
+                            store)
+    before = _partition_files(store)
+    new = t.txns.where(F.col("loaded_at") > F.lit(cut))
+    touched = {f"month={r[0]}" if r[0] is not None else "month=__HIVE_DEFAULT_PARTITION__"
+               for r in new.select(F.trunc("txn_date", "month")).distinct().collect()}
+    refresh.refresh_monthly(spark, t.txns, t.employees, t.departments, store)
+    after = _partition_files(store)
+    untouched = set(before) - touched
+    assert untouched, "the second run should leave some months alone"
+    assert all(before[p] == after[p] for p in untouched)
