@@ -79,5 +79,10 @@ def refresh_monthly(spark: SparkSession, txns: DataFrame, employees: DataFrame,
     (recomputed.select("department_name", "total_spend", "share_pct", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(table_path))
-    spark.createDataFrame([(summary["hw"],)], MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(mark_path)
+    _write_mark(spark, mark_path, summary["hw"])
     return stored_table(spark, store)
+
+
+def _write_mark(spark: SparkSession, mark_path: str, high_water) -> None:
+    """Advance the high-water mark; written last, so an interrupted run is simply repeated."""
+    spark.createDataFrame([(high_water,)], MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(mark_path)

@@ -106,3 +106,23 @@ def test_refresh_rewrites_only_touched_months(spark, small_dir):
     untouched = set(before) - touched
     assert untouched, "the second run should leave some months alone"
     assert all(before[p] == after[p] for p in untouched)
+
+
+def test_refresh_interrupted_before_the_mark_can_be_rerun(spark, small_dir, monkeypatch):
+    t = load_tables(spark, small_dir)
+    store = _scratch("refresh-fail")
+    cuts = [r[0] for r in t.txns.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    first = t.txns.where(F.col("loaded_at") <= F.lit(cuts[len(cuts) // 2]))
+    refresh.refresh_monthly(spark, first, t.employees, t.departments, store)
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("interrupted for the test")
+
+    real = refresh._write_mark
+    monkeypatch.setattr(refresh, "_write_mark", crash)
+    with pytest.raises(RuntimeError):
+        refresh.refresh_monthly(spark, t.txns, t.employees, t.departments, store)
+    monkeypatch.setattr(refresh, "_write_mark", real)
+    stored = refresh.refresh_monthly(spark, t.txns, t.employees, t.departments, store)
+    want = kpis.monthly_department_spend(t.txns, t.employees, t.departments)
+    assert _rows(stored.select(*want.columns)) == _rows(want)
