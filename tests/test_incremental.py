@@ -126,3 +126,29 @@ def test_refresh_interrupted_before_the_mark_can_be_rerun(spark, small_dir, monk
     stored = refresh.refresh_monthly(spark, t.txns, t.employees, t.departments, store)
     want = kpis.monthly_department_spend(t.txns, t.employees, t.departments)
     assert _rows(stored.select(*want.columns)) == _rows(want)
+
+
+def test_landing_stream_replays_a_failed_batch_once(spark, small_dir, monkeypatch):
+    from spendlens.sources import landing as L
+    table = pq.read_table(os.path.join(small_dir, "txn_landing.parquet"))
+    files = sorted(set(table.column("file_name").to_pylist()))
+    run = _scratch("landing-fail")
+    source, out, ckpt = (os.path.join(run, p) for p in ("source", "out", "checkpoint"))
+    os.makedirs(source)
+    pq.write_table(pc.filter(table, pc.equal(table["file_name"], files[0])), os.path.join(source, "a.parquet"))
+    stream_landing.run_landing_ingest(spark, source, out, ckpt)
+    for i, f in enumerate(files[1:]):
+        pq.write_table(pc.filter(table, pc.equal(table["file_name"], f)), os.path.join(source, f"b{i}.parquet"))
+    real = L.rejected_lines
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("interrupted for the test")
+
+    monkeypatch.setattr(L, "rejected_lines", crash)
+    with pytest.raises(Exception):
+        stream_landing.run_landing_ingest(spark, source, out, ckpt)
+    monkeypatch.setattr(L, "rejected_lines", real)
+    stream_landing.run_landing_ingest(spark, source, out, ckpt)
+    landing = load_tables(spark, small_dir).landing
+    assert _rows(stream_landing.accepted_table(spark, out)) == _rows(ingest.ingest_landing(landing))
+    assert _rows(stream_landing.quarantine_table(spark, out)) == _rows(ingest.landing_quarantine(landing))
