@@ -256,7 +256,7 @@ def next_month_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_error_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.forecast_error_band(forecast.fit_models(_data(spark, tables_dir)))
+    return forecast.forecast_error_band(forecast.fit_models(_data(spark, tables_dir), with_linear=False))
 
 
 def test_month_actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,7 +265,7 @@ def test_month_actual_vs_predicted(spark: SparkSession, tables_dir: str) -> Data
 
 
 def history_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.history_with_forecast(forecast.fit_models(_data(spark, tables_dir)))
+    return forecast.history_with_forecast(forecast.fit_models(_data(spark, tables_dir), with_linear=False))
 
 
 def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:

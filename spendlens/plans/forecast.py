@@ -35,10 +35,12 @@ class FittedModels:
     forest: object
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add pred_baseline, pred_linear and pred_rf to feature rows."""
-        with_lin = rows.withColumns({"pred_baseline": M.baseline_prediction(),
-                                     "pred_linear": self.linear.predict()})
-        return M.predict_forest(self.forest, with_lin, self.data.feature_cols)
+        """Add pred_baseline and, for the fitted models, pred_linear and pred_rf to feature rows."""
+        cols = {"pred_baseline": M.baseline_prediction()}
+        if self.linear is not None:
+            cols["pred_linear"] = self.linear.predict()
+        scored = rows.withColumns(cols)
+        return scored if self.forest is None else M.predict_forest(self.forest, scored, self.data.feature_cols)
 
     def scored_test(self) -> DataFrame:
         return self.score(self.data.test)
@@ -104,9 +106,12 @@ def residual_sigma(forest_rows: DataFrame) -> float:
 
 
 def forecast_error_band(fitted: FittedModels, z: float = Z_95) -> DataFrame:
-    """``pred_rf +- z * sigma`` per department; sigma from the forest's test residuals, bounds not clipped."""
-    preds = next_month_predictions(fitted)
-    err = z * residual_sigma(forest_forecast(fitted.data, fitted.forest))
+    """``pred_rf +- z * sigma`` per department; sigma from the forest's test residuals, bounds not clipped.
+
+    Needs only the forest.
+    """
+    preds = forest_forecast(fitted.data, fitted.forest)
+    err = z * residual_sigma(preds)
     return preds.select("department_name", F.col("pred_rf").alias("pred"),
                         F.lit(err).alias("err"),
                         (F.col("pred_rf") - F.lit(err)).alias("lo"),
@@ -125,8 +130,11 @@ def test_month_actual_vs_predicted(fitted: FittedModels) -> DataFrame:
 
 
 def history_with_forecast(fitted: FittedModels, n: int = 3) -> DataFrame:
-    """Each forecast department's last ``n`` labelled months, then its forest forecast, stacked."""
-    preds = next_month_predictions(fitted).select("department_name", "pred_rf")
+    """Each forecast department's last ``n`` labelled months, then its forest forecast, stacked.
+
+    Needs only the forest.
+    """
+    preds = forest_forecast(fitted.data, fitted.forest).select("department_name", "pred_rf")
     w = Window.partitionBy("department_name").orderBy(F.col("month").desc())
     last = (fitted.data.features.join(preds.select("department_name"), "department_name", "left_semi")
             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n))
