@@ -127,6 +127,10 @@ def first_five_per_benefit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.first_five_per_benefit(kpis.top_spenders_by_benefit(t.txns, t.employees, t.benefits))
 
 
+def department_monthly_spend_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.department_monthly_spend_filled(reports.local_panel(_t(spark, tables_dir)))
+
+
 def top_department_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_department_trend(reports.local_panel(_t(spark, tables_dir)))
 

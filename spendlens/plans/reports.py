@@ -101,6 +101,23 @@ def top_department_trend(panel: DataFrame) -> DataFrame:
     return avg.select("month", to_double("total").alias("total_spend"), "moving_avg_3m")
 
 
+def department_monthly_spend_filled(panel: DataFrame) -> DataFrame:
+    """Every calendar month between each department's first and last panel month, with 0
+    spend for months without a row (``observed`` false).  Columns: month,
+    department_name, total_spend, observed.
+
+    The month grid is generated per department from its own range, so its
+    size is departments x months, never fact-sized.
+    """
+    ranges = panel.groupBy("department_name").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
+    grid = ranges.select("department_name", F.explode(
+        F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    joined = grid.join(panel, ["department_name", "month"], "left")
+    return joined.select("month", "department_name",
+                         F.coalesce(to_double("total"), F.lit(0.0)).alias("total_spend"),
+                         F.col("total").isNotNull().alias("observed"))
+
+
 def department_names(tables) -> list[str]:
     """Distinct names of departments that have employees (dimension data only)."""
     ed = P.employee_departments(tables.employees, tables.departments)
@@ -176,6 +193,15 @@ SELECT benefit_name, employee_id, full_name, total_spend, pos FROM (
 ) WHERE n <= 5
 """
 
+DEPARTMENT_MONTHLY_SPEND_FILLED_SQL = f"""
+WITH p AS ({_LOCAL_PANEL}),
+r AS (SELECT department_name, min(month) AS lo, max(month) AS hi FROM p GROUP BY 1),
+g AS (SELECT department_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM r)
+SELECT g.month, g.department_name, coalesce(CAST(p.total AS DOUBLE), 0.0) AS total_spend,
+       p.total IS NOT NULL AS observed
+FROM g LEFT JOIN p ON g.department_name = p.department_name AND g.month = p.month
+"""
+
 TOP_DEPARTMENT_TREND_SQL = f"""
 WITH p AS ({_LOCAL_PANEL}),
 best AS (SELECT department_name FROM p GROUP BY 1 ORDER BY sum(total) DESC, department_name ASC LIMIT 1)

@@ -27,6 +27,7 @@ CASES = [
     ("top_department", reports.TOP_DEPARTMENT_SQL),
     ("first_five_per_benefit", reports.FIRST_FIVE_PER_BENEFIT_SQL),
     ("top_department_trend", reports.TOP_DEPARTMENT_TREND_SQL),
+    ("department_monthly_spend_filled", reports.DEPARTMENT_MONTHLY_SPEND_FILLED_SQL),
 ]
 
 
