@@ -76,6 +76,11 @@ def benefit_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.benefit_monthly_spend(t.txns, t.benefits)
 
 
+def benefit_kind_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kpis.benefit_kind_monthly_spend(t.txns, t.benefits)
+
+
 def department_benefit_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return kpis.department_benefit_mix(t.txns, t.employees, t.departments, t.benefits)

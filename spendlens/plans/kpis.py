@@ -186,6 +186,22 @@ def benefit_monthly_spend(txns: DataFrame, benefits: DataFrame) -> DataFrame:
     return shared.select("month", "benefit_name", to_double("total_spend").alias("total_spend"), "share_pct")
 
 
+def benefit_kind_monthly_spend(txns: DataFrame, benefits: DataFrame) -> DataFrame:
+    """Monthly spend per benefit kind (``flexible``, ``fixed``; a NULL kind is its own group)
+    with each kind's share of the month, warehouse profile.
+
+    Columns: month, kind, total_spend, share_pct.
+    """
+    pre = (txns.where(F.col("benefit_id").isNotNull())
+           .groupBy("benefit_id", month_start("txn_date").alias("month"))
+           .agg(F.sum("amount").alias("spend")))
+    joined = join_dimension(pre, benefits.select("benefit_id", "kind"), "benefit_id")
+    totals = (joined.groupBy("month", "kind").agg(F.sum("spend").alias("total"))
+              .withColumn("total_spend", round_money("total")))
+    shared = share_within(totals, ["month"], "total_spend", "share_pct")
+    return shared.select("month", "kind", to_double("total_spend").alias("total_spend"), "share_pct")
+
+
 def department_benefit_mix(txns: DataFrame, employees: DataFrame, departments: DataFrame,
                            benefits: DataFrame) -> DataFrame:
     """All-time spend per (department_name, benefit_name) and each benefit's share of its department.
@@ -356,6 +372,9 @@ SELECT month, benefit_name, CAST(total AS DOUBLE) AS total_spend,
 FROM s
 """
 
+BENEFIT_KIND_MONTHLY_SPEND_SQL = BENEFIT_MONTHLY_SPEND_SQL.replace("b.benefit_name", "b.kind").replace(
+    "SELECT month, benefit_name,", "SELECT month, kind,")
+
 DEPARTMENT_BENEFIT_MIX_SQL = f"""
 WITH g AS (
   SELECT d.department_name, b.benefit_name, round(sum(t.amount), 2) AS total

@@ -19,6 +19,7 @@ CASES = [
     ("employee_monthly_spend", kpis.EMPLOYEE_MONTHLY_SPEND_SQL),
     ("benefit_monthly_spend", kpis.BENEFIT_MONTHLY_SPEND_SQL),
     ("department_benefit_mix", kpis.DEPARTMENT_BENEFIT_MIX_SQL),
+    ("benefit_kind_monthly_spend", kpis.BENEFIT_KIND_MONTHLY_SPEND_SQL),
     ("department_monthly_slice", reports.DEPARTMENT_MONTHLY_SLICE_SQL),
     ("latest_month_spend", reports.LATEST_MONTH_SPEND_SQL),
     ("department_totals", reports.DEPARTMENT_TOTALS_SQL),
