@@ -42,7 +42,7 @@ def kpi_export_warehouse(spark: SparkSession, tables, out_dir: str) -> DataFrame
     (kpi, rows) row per KPI written.
     """
     totals = materialize(P.department_month_totals(tables.txns, tables.employees, tables.departments))
-    monthly = kpis._finish_monthly(totals)
+    monthly = kpis.monthly_from_totals(totals)
     rounded = totals.withColumn("total_spend", round_money("total"))
     moving = moving_average_rounded(rounded, ["department_name"], "month", "total_spend", "moving_avg_3m").select(
         "department_name", "month", to_double("total_spend").alias("total_spend"),

@@ -34,8 +34,9 @@ from spendlens.plans import panel as P
 TOP_N = 10
 
 
-def _finish_monthly(totals: DataFrame) -> DataFrame:
-    """Round the exact totals and add each row's share of its month."""
+def monthly_from_totals(totals: DataFrame) -> DataFrame:
+    """The warehouse monthly KPI from exact (month, department_name, total) rows:
+    totals rounded half up and each row's share of its month added."""
     rounded = totals.withColumn("total_spend", round_money("total"))
     shared = share_within(rounded, ["month"], "total_spend", "share_pct")
     return shared.select("month", "department_name", to_double("total_spend").alias("total_spend"),
@@ -47,7 +48,7 @@ def monthly_department_spend(txns: DataFrame, employees: DataFrame, departments:
 
     Columns: month, department_name, total_spend, share_pct.
     """
-    return _finish_monthly(P.department_month_totals(txns, employees, departments))
+    return monthly_from_totals(P.department_month_totals(txns, employees, departments))
 
 
 def monthly_department_spend_local(txns: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
