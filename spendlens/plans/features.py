@@ -134,7 +134,7 @@ def forecast_split(data: ForecastData) -> DataFrame:
 
 # --- Plain-SQL statements of the same results (DuckDB dialect) -------------
 
-_WINDOWED_PANEL = """
+WINDOWED_PANEL_SQL = """
   SELECT CAST(date_trunc('month', t.txn_date) AS DATE) AS month, d.department_name,
          coalesce(sum(t.amount), 0) AS total
   FROM benefit_txns t
@@ -146,19 +146,19 @@ _WINDOWED_PANEL = """
      AND CAST(date_trunc('month', t.txn_date) AS DATE) < DATE '2025-09-01'
 """
 
-_ALL_FEATURE_ROWS = f"""
+ALL_FEATURE_ROWS_SQL = f"""
   SELECT department_name, month, CAST(total AS DOUBLE) AS total_spend,
          CAST(sum(total) OVER w3 AS DOUBLE) / count(total) OVER w3 AS moving_avg_3m,
          CAST(lag(total, 1) OVER w AS DOUBLE) AS lag_1, CAST(lag(total, 2) OVER w AS DOUBLE) AS lag_2,
          CAST(lag(total, 3) OVER w AS DOUBLE) AS lag_3, CAST(month(month) AS INTEGER) AS month_num,
          CAST(lead(total, 1) OVER w AS DOUBLE) AS label
-  FROM ({_WINDOWED_PANEL}) p
+  FROM ({WINDOWED_PANEL_SQL}) p
   WINDOW w AS (PARTITION BY department_name ORDER BY month),
          w3 AS (PARTITION BY department_name ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
 
 FORECAST_FEATURES_SQL = f"""
-SELECT * FROM ({_ALL_FEATURE_ROWS}) f
+SELECT * FROM ({ALL_FEATURE_ROWS_SQL}) f
 WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL AND lag_3 IS NOT NULL AND label IS NOT NULL
 """
 

@@ -247,7 +247,7 @@ def rolling_origin_backtest(data: FE.ForecastData, max_depth: int = M.FOREST_MAX
 # --- Plain-SQL statements of the same results (DuckDB dialect) -------------
 
 NEXT_MONTH_BASELINE_LAST_OBSERVED_SQL = f"""
-WITH f AS ({FE._ALL_FEATURE_ROWS})
+WITH f AS ({FE.ALL_FEATURE_ROWS_SQL})
 SELECT department_name, month AS base_month, total_spend, lag_1, lag_2, lag_3,
        CASE WHEN lag_1 IS NULL AND lag_2 IS NULL AND lag_3 IS NULL THEN NULL ELSE
          (coalesce(lag_1, 0) + coalesce(lag_2, 0) + coalesce(lag_3, 0))
@@ -256,7 +256,7 @@ FROM f WHERE month = (SELECT max(month) FROM f)
 """
 
 MULTI_STEP_BASELINE_FORECAST_SQL = f"""
-WITH p AS ({FE._WINDOWED_PANEL}),
+WITH p AS ({FE.WINDOWED_PANEL_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY department_name ORDER BY month DESC) AS k FROM p),
 w AS (SELECT department_name, count(*) AS n, max(month) AS m,
              max(CASE WHEN k = 3 THEN CAST(total AS DOUBLE) END) AS a,
