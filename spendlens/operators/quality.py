@@ -188,7 +188,7 @@ FROM t GROUP BY month
 ORPHAN_TRANSACTIONS_SQL = """
 WITH es AS (SELECT e.employee_id, bool_or(d.department_id IS NOT NULL) AS dept_ok
             FROM employees e LEFT JOIN departments d ON e.department_id = d.department_id GROUP BY 1),
-r AS (SELECT t.txn_id, t.loaded_at, t.employee_id, t.benefit_id,
+r AS (SELECT t.txn_id, t.loaded_at AT TIME ZONE 'UTC' AS loaded_at, t.employee_id, t.benefit_id,
              es.employee_id IS NULL AS missing_employee,
              t.benefit_id IS NULL OR t.benefit_id NOT IN (SELECT benefit_id FROM benefits) AS missing_benefit,
              es.employee_id IS NOT NULL AND NOT es.dept_ok AS missing_department

@@ -71,7 +71,7 @@ def restated_versions(txns: DataFrame) -> DataFrame:
 # --- Plain-SQL statements of the same results (DuckDB dialect) -------------
 
 CURRENT_TXNS_SQL = """
-SELECT txn_id, employee_id, benefit_id, txn_date, amount, loaded_at, memo
+SELECT txn_id, employee_id, benefit_id, txn_date, amount, loaded_at AT TIME ZONE 'UTC' AS loaded_at, memo
 FROM benefit_txns
 QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC) = 1
 """
@@ -80,8 +80,8 @@ RESTATED_TRANSACTIONS_SQL = """
 WITH d AS (SELECT txn_id, loaded_at, max(amount) AS amount FROM benefit_txns GROUP BY 1, 2),
 w AS (SELECT *, min(loaded_at) OVER (PARTITION BY txn_id) AS mn, max(loaded_at) OVER (PARTITION BY txn_id) AS mx
       FROM d)
-SELECT txn_id, CAST(count(*) AS BIGINT) AS versions, min(loaded_at) AS first_loaded_at,
-       max(loaded_at) AS last_loaded_at,
+SELECT txn_id, CAST(count(*) AS BIGINT) AS versions, min(loaded_at) AT TIME ZONE 'UTC' AS first_loaded_at,
+       max(loaded_at) AT TIME ZONE 'UTC' AS last_loaded_at,
        max(CASE WHEN loaded_at = mn THEN amount END) AS first_amount,
        max(CASE WHEN loaded_at = mx THEN amount END) AS last_amount
 FROM w GROUP BY txn_id HAVING count(*) > 1

@@ -36,7 +36,7 @@ def enriched_txns(txns: DataFrame, employees: DataFrame, departments: DataFrame,
 # --- Plain-SQL statements of the same results (DuckDB dialect) -------------
 
 _ENRICHED_SELECT = """
-SELECT t.txn_id, t.loaded_at, t.employee_id, e.full_name, e.department_id, d.department_name,
+SELECT t.txn_id, t.loaded_at AT TIME ZONE 'UTC' AS loaded_at, t.employee_id, e.full_name, e.department_id, d.department_name,
        t.benefit_id, b.benefit_name, t.txn_date, CAST(date_trunc('month', t.txn_date) AS DATE) AS month, t.amount
 """
 

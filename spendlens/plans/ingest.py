@@ -142,7 +142,7 @@ WITH src AS (
 )"""
 
 INGEST_LANDING_FILES_SQL = _CLASSIFIED + """
-SELECT line_id, file_name, received_at, CAST(v_txn AS BIGINT) AS txn_id,
+SELECT line_id, file_name, received_at AT TIME ZONE 'UTC' AS received_at, CAST(v_txn AS BIGINT) AS txn_id,
        CAST(nullif(v_emp, '') AS BIGINT) AS employee_id, CAST(nullif(v_ben, '') AS BIGINT) AS benefit_id,
        CAST(nullif(v_day, '') AS DATE) AS txn_date, CAST(nullif(v_amt, '') AS DECIMAL(18,2)) AS amount
 FROM c WHERE NOT blank AND reason IS NULL
@@ -159,7 +159,8 @@ LANDING_FILE_SUMMARY_SQL = _CLASSIFIED + """
          count(*) FILTER (WHERE NOT blank AND reason IS NOT NULL) AS rejected
   FROM c GROUP BY file_name
 ), arr AS (SELECT file_name, min(received_at) AS received_at FROM txn_landing GROUP BY file_name)
-SELECT arr.file_name, arr.received_at, CAST(coalesce(data_lines, 0) AS BIGINT) AS data_lines,
+SELECT arr.file_name, arr.received_at AT TIME ZONE 'UTC' AS received_at,
+       CAST(coalesce(data_lines, 0) AS BIGINT) AS data_lines,
        CAST(coalesce(blank_lines, 0) AS BIGINT) AS blank_lines, CAST(coalesce(accepted, 0) AS BIGINT) AS accepted,
        CAST(coalesce(rejected, 0) AS BIGINT) AS rejected, array_to_string(hdr.h, ',') AS header_fields
 FROM arr LEFT JOIN agg ON arr.file_name = agg.file_name LEFT JOIN hdr ON arr.file_name = hdr.file_name
@@ -174,6 +175,7 @@ UPSERT_LANDING_INTO_TXNS_SQL = _CLASSIFIED + """
          CAST(nullif(v_day, '') AS DATE), CAST(nullif(v_amt, '') AS DECIMAL(18,2)), received_at, 'landing', 1, line_id
   FROM c WHERE NOT blank AND reason IS NULL
 )
-SELECT txn_id, employee_id, benefit_id, txn_date, amount, updated_at, source FROM cand
+SELECT txn_id, employee_id, benefit_id, txn_date, amount, updated_at AT TIME ZONE 'UTC' AS updated_at, source
+FROM cand
 QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY updated_at DESC, is_landing DESC, line_id DESC) = 1
 """
