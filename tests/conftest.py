@@ -33,7 +33,9 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return sf_dir("odd")
+    """The small copy with extra nulls and repeats; sf0.01 (also dirty) when it is absent."""
+    path = sf_dir("odd")
+    return path if os.path.isdir(path) else sf_dir("sf0.01")
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
