@@ -326,8 +326,10 @@ def streaming_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the transactions through the live monthly aggregate; return the published table."""
     t = _t(spark, tables_dir)
     run = work_dir(spark, "stream-monthly")
+    hot = stream_monthly.hot_employees(t.txns, t.employees, t.departments)
     stream_monthly.run_monthly_spend(spark, table_path(tables_dir, TXNS), t.employees, t.departments,
-                                     os.path.join(run, "out"), os.path.join(run, "checkpoint"))
+                                     os.path.join(run, "out"), os.path.join(run, "checkpoint"),
+                                     hot_employee_ids=hot)
     return stream_monthly.monthly_table(spark, os.path.join(run, "out"))
 
 

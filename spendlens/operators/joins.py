@@ -24,7 +24,7 @@ BROADCAST_MAX_ROWS_CONF = "spark.spendlens.join.broadcastMaxRows"
 HOT_KEY_ROWS_CONF = "spark.spendlens.join.hotKeyRows"
 
 
-def _setting(df: DataFrame, key: str, default: int) -> int:
+def setting(df: DataFrame, key: str, default: int) -> int:
     value = df.sparkSession.conf.get(key, None)
     return int(value) if value not in (None, "") else default
 
@@ -69,9 +69,9 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     if strategy == "adaptive":
         return fact.join(dim, key, how)
     if broadcast_max_rows is None:
-        broadcast_max_rows = _setting(fact, BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS)
+        broadcast_max_rows = setting(fact, BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS)
     if hot_key_rows is None:
-        hot_key_rows = _setting(fact, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
+        hot_key_rows = setting(fact, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
     if is_small(dim, broadcast_max_rows):
         return fact.join(F.broadcast(dim), key, how)
     if fact.isStreaming:

@@ -18,29 +18,67 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_start
 from spendlens.functions.money import round_money, to_double
-from spendlens.operators.joins import BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS, is_small
+from spendlens.operators.joins import (
+    BROADCAST_MAX_ROWS_CONF,
+    DEFAULT_BROADCAST_MAX_ROWS,
+    DEFAULT_HOT_KEY_ROWS,
+    HOT_KEY_ROWS_CONF,
+    hot_keys,
+    is_small,
+    setting,
+)
 from spendlens.plans import panel as P
 from spendlens.sources.tables import TXN_SCHEMA
 from spendlens.streaming.sources import stream_table
 
 
 def live_monthly_totals(stream: DataFrame, employees: DataFrame, departments: DataFrame,
-                        broadcast_max_rows: int | None = None) -> DataFrame:
-    """Streaming aggregate (month, department_name, total) with inner-join semantics."""
+                        broadcast_max_rows: int | None = None, hot_employee_ids: list | None = None) -> DataFrame:
+    """Streaming aggregate (month, department_name, total) with inner-join semantics.
+
+    The employee-department table is broadcast when a bounded count shows it
+    is small.  Otherwise the stream is joined by shuffle, except for
+    ``hot_employee_ids`` (for example a pooled card found in the stored
+    table), whose rows are joined against a broadcast of just their
+    dimension rows so that no micro-batch task receives a hot key whole.
+    """
     if broadcast_max_rows is None:
         value = employees.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
         broadcast_max_rows = int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
     ed = P.employee_departments(employees, departments).select("employee_id", "department_name")
-    if is_small(ed, broadcast_max_rows):
-        ed = F.broadcast(ed)
     rows = stream.where(F.col("employee_id").isNotNull()).select(
         "employee_id", month_start("txn_date").alias("month"), "amount")
-    joined = rows.join(ed, "employee_id")
+    if is_small(ed, broadcast_max_rows):
+        joined = rows.join(F.broadcast(ed), "employee_id")
+    elif hot_employee_ids:
+        is_hot = F.col("employee_id").isin(list(hot_employee_ids))
+        hot_ed = ed.where(is_hot)
+        if is_small(hot_ed, broadcast_max_rows):
+            joined = (rows.where(is_hot).join(F.broadcast(hot_ed), "employee_id")
+                      .unionByName(rows.where(~is_hot).join(ed, "employee_id")))
+        else:
+            joined = rows.join(ed, "employee_id")
+    else:
+        joined = rows.join(ed, "employee_id")
     return joined.groupBy("month", "department_name").agg(F.sum("amount").alias("total"))
 
 
+def hot_employees(stored_txns: DataFrame, employees: DataFrame, departments: DataFrame) -> list:
+    """Hot employee ids worth splitting off in the stream join, from the stored transactions.
+
+    Empty when the employee-department table will be broadcast anyway.
+    """
+    conf = stored_txns.sparkSession.conf
+    limit = int(conf.get(BROADCAST_MAX_ROWS_CONF, None) or DEFAULT_BROADCAST_MAX_ROWS)
+    ed = P.employee_departments(employees, departments)
+    if is_small(ed, limit):
+        return []
+    return hot_keys(stored_txns, "employee_id", setting(stored_txns, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS))
+
+
 def run_monthly_spend(spark: SparkSession, source: str, employees: DataFrame, departments: DataFrame,
-                      out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                      out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                      hot_employee_ids: list | None = None) -> None:
     """Consume every transaction file available at ``source`` now, then stop (call again to resume).
 
     The current table is written to ``monthly/`` below ``out_dir``.
@@ -52,7 +90,7 @@ def run_monthly_spend(spark: SparkSession, source: str, employees: DataFrame, de
         out.write.mode("overwrite").parquet(target)
 
     stream = stream_table(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    query = (live_monthly_totals(stream, employees, departments)
+    query = (live_monthly_totals(stream, employees, departments, hot_employee_ids=hot_employee_ids)
              .writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

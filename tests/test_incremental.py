@@ -152,3 +152,23 @@ def test_landing_stream_replays_a_failed_batch_once(spark, small_dir, monkeypatc
     landing = load_tables(spark, small_dir).landing
     assert _rows(stream_landing.accepted_table(spark, out)) == _rows(ingest.ingest_landing(landing))
     assert _rows(stream_landing.quarantine_table(spark, out)) == _rows(ingest.landing_quarantine(landing))
+
+
+def test_monthly_stream_with_hot_key_split(spark, small_dir):
+    from spendlens.operators import joins
+    t = load_tables(spark, small_dir)
+    hot = joins.hot_keys(t.txns, "employee_id", t.txns.count() // 20)
+    assert hot
+    run = _scratch("monthly-hot")
+    source, out, ckpt = (os.path.join(run, p) for p in ("source", "out", "checkpoint"))
+    os.makedirs(source)
+    spark.conf.set(joins.BROADCAST_MAX_ROWS_CONF, "0")
+    try:
+        for i, part in enumerate(_txn_stages(small_dir, 2)):
+            pq.write_table(part, os.path.join(source, f"txns{i:03d}.parquet"))
+            stream_monthly.run_monthly_spend(spark, source, t.employees, t.departments, out, ckpt,
+                                             hot_employee_ids=hot)
+    finally:
+        spark.conf.unset(joins.BROADCAST_MAX_ROWS_CONF)
+    want = kpis.monthly_department_spend(t.txns, t.employees, t.departments).drop("share_pct")
+    assert _rows(stream_monthly.monthly_table(spark, out).select(*want.columns)) == _rows(want)
