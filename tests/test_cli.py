@@ -8,7 +8,7 @@ from spendlens.__main__ import job_names, main
 
 def test_lists_every_job(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == job_names()
     assert "monthly_department_spend" in listed and "forecast_run" in listed
 
