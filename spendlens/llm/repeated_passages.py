@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from spendlens.llm.components import stored
+from spendlens.llm.row_blocks import pack_rows, unpack_rows
 from spendlens.llm.text_arrays import U64, Texts, as_texts, mix, text_slices
 
 LENGTH = 50
@@ -41,7 +41,7 @@ class Phrases:
         left = np.repeat(texts.offsets[1:], np.diff(texts.offsets)) - np.arange(size)
         starts = np.flatnonzero(left >= length)
         if not len(starts):
-            self.start = self.count = self.doc = np.empty(0, np.int64)
+            self.start = self.count = self.doc = self.at = np.empty(0, np.int64)
             self.trigger = np.empty(0, U64)
             return
         at = np.arange(size - gram + 1)
@@ -59,7 +59,8 @@ class Phrases:
         first = np.flatnonzero(new)
         self.start = starts[first]
         self.count = np.diff(np.append(first, len(starts)))
-        self.trigger = grams[owner[first]]
+        self.at = owner[first]
+        self.trigger = grams[self.at]
         self.doc = np.searchsorted(texts.offsets, self.start, side="right") - 1
 
 
@@ -132,59 +133,87 @@ def _repeated_triggers(buckets: int):
 
 
 def _send_phrases(length: int, buckets: int):
-    """Phrases of a block with repeated triggers; one with a null phrase repeats within the block.
+    """Phrases of a block with repeated triggers.
 
-    Rows (key, doc, at, count, phrase): ``count`` strings start at byte ``at`` of the document.
+    Rows (key, doc, place, phrase): see ``packed_place``; the phrase leaves out its trigger, which
+    the key stands for.  What a smaller document of the block holds, and documents that copy a
+    smaller one, are settled: these rows have no phrase, and key and place bound the bytes to remove.
     """
-    names = ["key", "doc", "at", "count", "phrase"]
+    names = ["key", "doc", "place", "phrase"]
+    gram = length // 2 - 1
 
     def run(docs: pa.Table, wanted: pa.Table) -> pa.Table:
-        keys = np.sort(wanted.column("key").to_numpy())
-        out = []
-        for batch in docs.combine_chunks().to_batches():
+        is_copy = wanted.column("is_copy").to_numpy()
+        keys, copies = (np.sort(wanted.column("key").to_numpy()[m]) for m in (~is_copy, is_copy))
+        out, settled = [], [np.empty((3, 0), np.int64)]
+        for batch in unpack_rows(docs):
             for rows, texts in text_slices(batch, "text"):
+                ids = rows.column(rows.schema.get_field_index("doc")).to_numpy()
+                copy = np.isin(ids, copies)
+                size = np.diff(texts.offsets)
+                whole = copy & (size >= length)
+                settled.append(np.stack([ids[whole], 0 * size[whole], size[whole]]))
                 phrases = Phrases(texts, length)
                 key = trigger_keys(phrases.trigger, buckets).astype(np.int64)
                 place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                use = np.flatnonzero(keys[place] == key) if len(keys) else place[:0]
-                start, count, doc = phrases.start[use], phrases.count[use], phrases.doc[use]
+                use = np.flatnonzero((keys[place] == key) & ~copy[phrases.doc]) if len(keys) else place[:0]
+                start, count, doc, at = (x[use] for x in (phrases.start, phrases.count, phrases.doc, phrases.at))
                 end = start + count + length - 1
                 raw = texts.data.tobytes()
-                out.append((key[use], rows.column(rows.schema.get_field_index("doc")).to_numpy()[doc],
-                            start - texts.offsets[doc], count, texts.hashes(start, end),
-                            np.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())] + [None], object)[:-1]))
-        if not out:
-            return pa.table([pa.array([], t) for t in (*[pa.int64()] * 4, pa.binary())], names)
-        key, doc, at, count, content, phrase = (np.concatenate([o[i] for o in out]) for i in range(6))
+                around = [raw[a:t] + raw[t + gram:b] for a, t, b in zip(start.tolist(), at.tolist(), end.tolist())]
+                out.append((key[use], ids[doc], start - texts.offsets[doc], count, at - start,
+                            texts.hashes(start, end), np.array([*around, None], object)[:-1]))
+        key, doc, at, count, left, content, phrase = (
+            np.concatenate([o[i] for o in out]) for i in range(7)) if out else [np.empty(0, np.int64)] * 7
         order = np.lexsort((doc, content))
         new = np.append(True, content[order][1:] != content[order][:-1])[:len(order)]
         first = np.empty(len(order), np.int64)
         first[order] = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else 0
-        phrase[doc > first] = None
-        return pa.table([pa.array(key), pa.array(doc), pa.array(at), pa.array(count), pa.array(phrase, pa.binary())],
-                        names)
+        within = doc > first
+        order = np.flatnonzero(within)[np.lexsort((at[within], doc[within]))]
+        owner, start = doc[order], at[order]
+        end = start + count[order] + length - 1
+        runs = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] > end[:-1]))[:len(order)])
+        last = np.append(runs[1:], len(order)) - 1 if len(runs) else runs
+        owner, start, end = np.concatenate([*settled, np.stack([owner[runs], start[runs], end[last]])], axis=1)
+        columns = ((key, start), (doc, owner), (packed_place(at, count, left), end))
+        return pa.table([*(pa.array(np.concatenate([a[~within], b])) for a, b in columns),
+                         pa.array([*phrase[~within], *[None] * len(owner)], pa.binary())], names)
     return run
 
 
+def packed_place(at: np.ndarray, count: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """One number for a phrase's first byte in its document, its strings and the bytes before its trigger."""
+    return at << 16 | count << 8 | left
+
+
 def _repeated_strings(length: int):
     """Rows (doc, start, end): byte ranges of strings that a smaller document holds.
 
     Rows come sorted by key and document, so only the strings of the key at hand are kept in mind.
     """
+    rest = length - (length // 2 - 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, seen, seen_doc = None, np.empty(0, U64), np.empty(0, np.int64)
         for batch in batches:
+            known = batch.filter(batch.column(3).is_null())
+            yield pa.RecordBatch.from_arrays([known.column(i) for i in (1, 0, 2)], ["doc", "start", "end"])
+            batch = batch.filter(batch.column(3).is_valid())
             if not batch.num_rows:
                 continue
-            key, doc, at, count = (batch.column(i).to_numpy() for i in range(4))
-            column = batch.column(4)
+            key, doc, place = (batch.column(i).to_numpy() for i in range(3))
+            at, count, left = place >> 16, place >> 8 & 255, place & 255
+            column = batch.column(3)
             offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
             offsets = offsets.astype(np.int64)
             texts = Texts(np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0])
             row = np.repeat(np.arange(len(count)), count)
             shift = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             start = texts.offsets[row] + shift
-            strings = texts.hashes(start, start + length)
+            # A string is its trigger, where this lies in it, and the bytes around.
+            trigger = mix(key[row].astype(U64) * U64(64) + (left[row] - shift).astype(U64))
+            strings = mix(texts.hashes(start, start + rest) ^ trigger)
             if key[0] != last:
                 seen, seen_doc = seen[:0], seen_doc[:0]
             values, docs = np.concatenate([seen, strings]), np.concatenate([seen_doc, doc[row]])
@@ -219,7 +248,7 @@ def _cut(names: list[str], whole_characters: bool):
         order = np.argsort(owner, kind="stable")
         owner, start, end = owner[order], start[order], end[order]
         out = []
-        for batch in docs.combine_chunks().to_batches():
+        for batch in unpack_rows(docs):
             for rows, texts in text_slices(batch, "text"):
                 ids = rows.column(rows.schema.get_field_index("doc")).fill_null(-(2**63)).to_numpy()
                 low, high = np.searchsorted(owner, ids, "left"), np.searchsorted(owner, ids, "right")
@@ -271,17 +300,22 @@ def remove_repeated_passages(df: DataFrame, length: int = LENGTH, key: str = "do
                                                        "bucket long, hashes binary, blocks binary")
     wanted = triggers.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
         _repeated_triggers(buckets), "block long, key long")
-    phrases = stored(docs.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
-        _send_phrases(length, buckets), "key long, doc long, at long, count long, phrase binary"), "phrases")
-    across = phrases.where("phrase IS NOT NULL").repartition("key").sortWithinPartitions("key", "doc").mapInArrow(
+    digests = docs.select("block", "doc", F.md5("text").alias("digest"))
+    held = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = digests.join(held, "digest").where("doc > first").select("block", F.col("doc").alias("key"),
+                                                                      F.lit(True).alias("is_copy"))
+    wanted = wanted.withColumn("is_copy", F.lit(False)).union(copies)
+    phrases = pack_rows(docs).groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
+        _send_phrases(length, buckets), "key long, doc long, place long, phrase binary")
+    ranges = phrases.repartition(F.when(F.col("phrase").isNull(), F.col("doc")).otherwise(F.col("key")))
+    ranges = ranges.sortWithinPartitions("key", "doc").mapInArrow(
         _repeated_strings(length), "doc long, start long, end long")
-    within = phrases.where("phrase IS NULL").selectExpr("doc", "at AS start", f"at + count + {length - 1} AS end")
-    ranges = across.union(within).withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(buckets)))
+    ranges = ranges.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(buckets)))
 
     added = {text, *(f.name for f in RESULT)}
     kept = [f for f in df.schema.fields if f.name not in added]
     schema = StructType([*kept, *RESULT])
     rows = df.select(block, doc.alias("doc"), *(df[f.name] for f in kept), F.col(text).alias("text"))
     rows = rows.toDF("block", "doc", *(f"c{i}" for i in range(len(kept))), "text")
-    return rows.groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
+    return pack_rows(rows).groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
         _cut([f.name for f in schema], whole_characters), schema)
