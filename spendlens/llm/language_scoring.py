@@ -7,8 +7,8 @@ these, so its probabilities still add up to one.
 
 Documents form blocks of bounded size.  A block's distinct words are counted once
 and sent to the task of their hash, which returns the corpus counts of words that
-other blocks hold, too.  The recurrent model is trained on a fixed share of the
-learning documents, in parallel parts whose parameters are averaged.
+other blocks hold, too.  The recurrent model is trained on all learning
+documents, in parallel parts whose parameters are averaged after each of three rounds.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from spendlens.llm.components import stored
 from spendlens.llm.gated_language_model import GatedModel
+from spendlens.llm.row_blocks import pack_rows, unpack_rows
 from spendlens.llm.text_arrays import U64, Texts, text_slices
 
 BLOCK_BYTES = 16_000_000
 KNOWN_WORDS = 1022
-# Share of the learning documents in each round of training, and text in one part of it.
-TRAINING_SHARES = (0.04, 0.06)
+# Share of the learning documents in each round of training (all are used), and text in one part of it.
+TRAINING_SHARES = (0.1, 0.3, 0.6)
 PART_BYTES = 3_000_000
 END = np.array([0x5851F42D4C957F2D], U64)
 SMOOTHING = 0.1
@@ -44,27 +45,27 @@ def words_with_end(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return words, offsets
 
 
-def _words_of_block(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    words, ends = [np.empty(0, U64)], [np.zeros(1, np.int64)]
-    for batch in docs.combine_chunks().to_batches():
-        for _, texts in text_slices(batch, "text"):
-            part, offsets = words_with_end(texts)
-            words.append(part)
-            ends.append(offsets[1:] + ends[-1][-1])
-    return np.concatenate(words), np.concatenate(ends)
+class Block:
+    """A block's documents: their words' places among its distinct ones, and counts in those learnt from."""
 
-
-def _counted(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct words, their counts in learning documents, each word's place and the offsets."""
-    words, offsets = _words_of_block(docs)
-    distinct, place = np.unique(words, return_inverse=True)
-    learn = np.repeat(docs.column("learn").to_numpy(), np.diff(offsets))
-    return distinct, np.bincount(place[learn], minlength=len(distinct)), place, offsets
+    def __init__(self, docs: pa.Table):
+        words, ends, rows = [np.empty(0, U64)], [np.zeros(1, np.int64)], []
+        for batch in unpack_rows(docs):
+            for part, texts in text_slices(batch, "text"):
+                found, offsets = words_with_end(texts)
+                words.append(found)
+                ends.append(offsets[1:] + ends[-1][-1])
+                rows.append(part.select(["doc", "learn"]))
+        self.rows, self.offsets = pa.Table.from_batches(rows), np.concatenate(ends)
+        self.words, self.place = np.unique(np.concatenate(words), return_inverse=True)
+        learn = np.repeat(self.rows.column("learn").to_numpy(), np.diff(self.offsets))
+        self.counts = np.bincount(self.place[learn], minlength=len(self.words))
 
 
 def _send_counts(buckets: int):
     def run(docs: pa.Table) -> pa.Table:
-        words, counts, _, _ = _counted(docs)
+        own = Block(docs)
+        words, counts = own.words, own.counts
         bucket = (words % U64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         bounds = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order))
@@ -166,7 +167,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary, n_bytes: int) -> GatedModel:
-    """Train on a fixed share of the learning documents, each round from the average of the last one's parts."""
+    """Train on the learning documents, each round on others and from the average of the last one's parts."""
     model = GatedModel.initial(vocabulary.frequency)
     place = F.pmod(F.xxhash64("doc", F.lit("training")), F.lit(1000))
     low = 0
@@ -185,7 +186,8 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, n_bytes: int) -> GatedM
 
 def _score(vocabulary: Vocabulary, model: GatedModel):
     def run(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        distinct, total, place, offsets = _counted(docs)
+        own = Block(docs)
+        distinct, total, place, offsets = own.words, own.counts, own.place, own.offsets
         for words, totals in zip(counts.column("words").to_pylist(), counts.column("totals").to_pylist()):
             total[np.searchsorted(distinct, np.frombuffer(words, U64))] = np.frombuffer(totals, np.int64)
         log = np.log10((total + SMOOTHING) / vocabulary.mass)
@@ -196,7 +198,7 @@ def _score(vocabulary: Vocabulary, model: GatedModel):
         doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         add = lambda values: np.bincount(doc, values[place], len(offsets) - 1)
         score = model.score(numbers[place], offsets, vocabulary.end) / np.log(10) + add(share)
-        return pa.table({"doc": docs.column("doc"), "learn": docs.column("learn"), "n_tokens": np.diff(offsets),
+        return pa.table({"doc": own.rows.column("doc"), "learn": own.rows.column("learn"), "n_tokens": np.diff(offsets),
                          "n_known": add((total > 0).astype(float)).astype(np.int64), "base_score": add(log),
                          "score": score})
     return run
@@ -215,7 +217,7 @@ def score_documents(df: DataFrame, learn: Column, key: str = "doc_id", text: str
                      F.col(text).alias("text"))
     size = docs.select(F.sum(F.octet_length("text")).alias("n")).first().n or 0
     blocks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1)
-    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks)))
+    placed = pack_rows(docs.select(F.pmod(F.xxhash64("doc"), F.lit(blocks)).alias("block"), "doc", "learn", "text"))
     sent = placed.groupBy("block").applyInArrow(_send_counts(blocks),
                                                 "bucket long, block long, words binary, counts binary")
     counts = stored(sent.repartition(blocks, "bucket").sortWithinPartitions("bucket").mapInArrow(
