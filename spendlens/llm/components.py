@@ -56,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node has one neighbour; the rounds' tables lie in the shared folder.
     """
     a, b = links.columns
-    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b")
+    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct()
     links = stored(links.mapInArrow(_contract, "a long, b long"), "links")
     while True:
         # Every node's smallest neighbour, itself included; its larger neighbours then link to that one.

@@ -28,11 +28,14 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from spendlens.llm.components import connected_components, stored
+from spendlens.llm.row_blocks import pack_rows, unpack_rows
 from spendlens.llm.text_arrays import U64, Texts, distinct_per_document, map_texts, mix, shingle_hashes, text_slices
 
 # Most shingles in one tree, beyond which a group is spread over several.
 TREE_SHINGLES = 1_500_000
 FANOUT = 8
+# Shingles of the documents that are read together when sets are gathered for the trees.
+BLOCK_SHINGLES = 2_500_000
 
 
 @dataclass(frozen=True)
@@ -238,23 +241,45 @@ def _links_of_groups(similarity: Similarity):
     return run
 
 
-def _verified(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _sets_of_members(words: int):
+    """Rows (tree, doc, group, shingles) for a block's documents that are members of a tree."""
+    def run(docs: pa.Table, members: pa.Table) -> pa.Table:
+        members = members.sort_by("node")
+        node = members.column("node").to_numpy()
+        out = [pa.table([pa.array([], t) for t in (*[pa.int64()] * 3, pa.binary())],
+                        ["tree", "doc", "group", "shingles"])]
+        for batch in unpack_rows(docs):
+            ids = batch.column(batch.schema.get_field_index("doc")).to_numpy()
+            for rows, texts in text_slices(batch.filter(pa.array(np.isin(ids, node))), "text"):
+                ids = rows.column(rows.schema.get_field_index("doc")).to_numpy()
+                values, offsets = shingle_sets(texts, words)
+                packed = pa.BinaryArray.from_buffers(pa.binary(), len(texts), [
+                    None, pa.py_buffer((8 * offsets).astype(np.int32)), pa.py_buffer(values)])
+                low, high = np.searchsorted(node, ids, "left"), np.searchsorted(node, ids, "right")
+                row = np.repeat(np.arange(len(ids)), high - low)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(high - low) - high, high - low)
+                own = members.take(pa.array(at))
+                part = pa.table([own.column("tree"), own.column("node"), own.column("group"),
+                                 packed.take(pa.array(row))], out[0].column_names)
+                out.append(part.filter(pa.array(np.diff(offsets)[row] > 0)))
+        return pa.concat_tables(out)
+    return run
+
+
+def _verified(docs: DataFrame, members: DataFrame, blocks: int, similarity: Similarity) -> DataFrame:
     """Links within each tree; ``members`` has node, tree and group (what is connected already)."""
-    def sets(texts: Texts) -> list:
-        values, offsets = shingle_sets(texts, similarity.words)
-        return [pa.BinaryArray.from_buffers(pa.binary(), len(texts), [
-            None, pa.py_buffer((8 * offsets).astype(np.int32)), pa.py_buffer(values)])]
-
-    rows = docs.join(members, docs["doc"] == members["node"])
-    rows = map_texts(rows.select("tree", "doc", "group", "text"), lambda: sets, "sets",
-                     StructType([StructField("shingles", BinaryType())]))
-    rows = rows.select("tree", "doc", "group", "sets.shingles").where("length(shingles) > 0")
+    placed = docs.select(F.pmod(F.xxhash64("doc"), F.lit(blocks)).alias("block"), "doc", "text")
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
+    rows = pack_rows(placed).groupBy("block").cogroup(members.groupBy("block")).applyInArrow(
+        _sets_of_members(similarity.words), "tree long, doc long, group long, shingles binary")
     rows = rows.repartition("tree").sortWithinPartitions("tree", "doc")
     return rows.mapInArrow(_links_of_groups(similarity), "a long, b long")
 
 
 def _all_links(docs: DataFrame, sizes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect what is connected, from groups of candidates (node, component)."""
+    shingles = sizes.select(F.sum("n_shingles").alias("n")).first().n or 0
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // BLOCK_SHINGLES + 1)
     members = candidates.join(sizes, candidates["node"] == sizes["doc"]).select("node", "component", "n_shingles")
     weight = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TREE_SHINGLES).alias("trees"))
     members = stored(members.join(weight, "component"), "members")
@@ -263,7 +288,7 @@ def _all_links(docs: DataFrame, sizes: DataFrame, candidates: DataFrame, similar
     first = members.select("node", F.col("node").alias("group"), "component",
                            F.explode(F.coalesce(spread, F.array(place))).alias("part"))
     links = stored(_verified(docs, first.select("node", F.xxhash64("component", "part").alias("tree"), "group"),
-                             similarity), "links")
+                             blocks, similarity), "links")
     large = members.where("trees > 1")
     if large.isEmpty():
         return links
@@ -277,13 +302,14 @@ def _all_links(docs: DataFrame, sizes: DataFrame, candidates: DataFrame, similar
     loose = large.where("apart").groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / TREE_SHINGLES).alias("loose_trees"))
     large = large.join(loose, "component")
-    blocks = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    whole = large.select("node", "component", "class", place.alias("i"), F.explode(blocks("loose_trees")).alias("j"))
-    loose = large.where("apart").select("node", "component", "class", F.explode(blocks("trees")).alias("i"),
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    whole = large.select("node", "component", "class", place.alias("i"), F.explode(every("loose_trees")).alias("j"))
+    loose = large.where("apart").select("node", "component", "class", F.explode(every("trees")).alias("i"),
                                         F.pmod(F.xxhash64("node"), "loose_trees").alias("j"))
     second = whole.union(loose).distinct()
     return links.union(_verified(docs, second.select(
-        "node", F.xxhash64("component", "i", "j").alias("tree"), F.col("class").alias("group")), similarity))
+        "node", F.xxhash64("component", "i", "j").alias("tree"), F.col("class").alias("group")), blocks,
+        similarity))
 
 
 def similar_documents(df: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id",
@@ -306,7 +332,7 @@ def similar_documents(df: DataFrame, similarity: Similarity = Similarity(), key:
     sizes = stored(sizes.select("doc", "size.n_shingles"), "sizes")
     docs = docs.where("doc IS NOT NULL")
     keys = docs.mapInArrow(_keys_of_batches(similarity), "key long, doc long, link long")
-    pairs = keys.selectExpr("doc", "coalesce(link, lag(doc) OVER (PARTITION BY key ORDER BY doc)) AS link")
+    pairs = keys.selectExpr("doc", "coalesce(link, first(doc) OVER (PARTITION BY key ORDER BY doc)) AS link")
     candidates = connected_components(pairs.where("link IS NOT NULL AND link <> doc"))
     links = _all_links(docs, sizes.groupBy("doc").agg(F.max("n_shingles").alias("n_shingles")),
                        stored(candidates, "candidates"), similarity)
