@@ -1,11 +1,9 @@
-"""Fact-to-dimension equi-joins that stay fast when keys are skewed.
-
-A dimension side is broadcast only after its row count has been checked
-against ``broadcast_max_rows``.  Larger dimensions are joined with a shuffle;
-before that, the most frequent fact keys are looked up, and keys holding more
-than ``hot_key_rows`` fact rows are joined separately against a broadcast of
-just their dimension rows, so one hot key never lands in a single task.
-Adaptive execution (skew-join splitting) stays enabled as a second guard.
+"""Fact-to-dimension equi-joins whose strategy adaptive execution picks.
+
+The plan states the join only.  At run time Spark broadcasts a side that it has
+measured to be under ``spark.sql.autoBroadcastJoinThreshold`` bytes, and splits the
+partitions of skewed keys otherwise.  The streaming join, for which adaptive
+execution is off, checks sizes and finds hot keys with the helpers below.
 """
 
 from __future__ import annotations
@@ -46,57 +44,25 @@ def hot_keys(fact: DataFrame, key: str, min_rows: int, limit: int = DEFAULT_HOT_
     return [r[key] for r in rows]
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   broadcast_max_rows: int | None = None, hot_key_rows: int | None = None,
-                   strategy: str = "checked") -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on the shared column ``key``.
 
     ``how`` is ``inner`` or ``left``.  NULL keys never match.  A key matching
     k dimension rows yields k output rows, as in SQL.
-
-    ``strategy="checked"`` counts the dimension first (bounded scan) and
-    broadcasts it only under ``broadcast_max_rows`` (default from the session
-    setting ``spark.spendlens.join.broadcastMaxRows``, else 200,000 rows); otherwise hot fact keys
-    are split off as described above.  ``strategy="adaptive"`` is for a
-    dimension side that is itself computed from large data: the plan keeps a
-    shuffle join and adaptive execution measures the materialised side,
-    switching to a broadcast only when it is under the broadcast threshold
-    and splitting skewed partitions otherwise.  Streaming facts skip the
-    hot-key split (it needs a batch action on the facts).
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
-    if strategy == "adaptive":
-        return fact.join(dim, key, how)
-    if broadcast_max_rows is None:
-        broadcast_max_rows = setting(fact, BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS)
-    if hot_key_rows is None:
-        hot_key_rows = setting(fact, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
-    if is_small(dim, broadcast_max_rows):
-        return fact.join(F.broadcast(dim), key, how)
-    if fact.isStreaming:
-        return fact.join(dim, key, how)
-    hot = hot_keys(fact, key, hot_key_rows)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_dim = dim.where(is_hot)
-    if not is_small(hot_dim, broadcast_max_rows):
-        return fact.join(dim, key, how)
-    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim, key, how)
-    return hot_part.unionByName(cold_part)
-
-
-def flag_match(fact: DataFrame, keys: DataFrame, key: str, flag: str,
-               broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    return fact.join(dim, key, how)
+
+
+def flag_match(fact: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``fact[key]`` occurs in ``keys[key]``.
 
     ``keys`` is reduced to distinct values first, so duplicated dimension
     keys do not multiply fact rows.  A NULL key is flagged false.
     """
     present = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    joined = join_dimension(fact, present, key, "left", broadcast_max_rows)
+    joined = join_dimension(fact, present, key, "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

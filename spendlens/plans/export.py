@@ -76,7 +76,7 @@ def kpi_export_local(spark: SparkSession, tables, out_dir: str) -> DataFrame:
             status.append((name, rows, None))
             return True
         except Exception as exc:
-            status.append((name, None, f"{type(exc).__name__}: {exc}"[:2000]))
+            status.append((name, None, f"{type(exc).__name__}: {exc}"))
             return False
 
     monthly_ok = run("monthly_department_spend_local",

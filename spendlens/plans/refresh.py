@@ -25,7 +25,7 @@ from spendlens.sources.paths import is_dir
 STORE_SCHEMA = T.StructType([
     T.StructField("department_name", T.StringType()), T.StructField("total_spend", T.DoubleType()),
     T.StructField("share_pct", T.DoubleType()), T.StructField("month", T.DateType())])
-MARK_SCHEMA = T.StructType([T.StructField("high_water", T.TimestampType())])
+MARK_SCHEMA = T.StructType([T.StructField("high_water", T.LongType())])
 
 
 def _paths(store: str) -> tuple[str, str]:
@@ -33,7 +33,7 @@ def _paths(store: str) -> tuple[str, str]:
 
 
 def read_high_water(spark: SparkSession, store: str):
-    """The stored load high-water mark, or None before the first run."""
+    """The stored load high-water mark in microseconds since 1970 (UTC), or None before the first run."""
     _, mark_path = _paths(store)
     if not is_dir(spark, mark_path):
         return None
@@ -67,14 +67,14 @@ def refresh_monthly(spark: SparkSession, txns: DataFrame, employees: DataFrame,
     """Apply rows loaded since the stored mark; return the stored table afterwards."""
     table_path, mark_path = _paths(store)
     mark = read_high_water(spark, store)
-    new = txns if mark is None else txns.where(F.col("loaded_at") > F.lit(mark))
-    summary = new.agg(F.max("loaded_at").alias("hw"),
+    new = txns if mark is None else txns.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+    summary = new.agg(F.unix_micros(F.max("loaded_at")).alias("hw"),
                       F.collect_set(month_start("txn_date")).alias("months"),
                       F.max(F.col("txn_date").isNull().cast("int")).alias("null_month")).collect()[0]
     if summary["hw"] is None:
         return stored_table(spark, store)
     months = list(summary["months"]) + ([None] if summary["null_month"] == 1 else [])
-    loaded = txns.where(F.col("loaded_at") <= F.lit(summary["hw"])).where(_in_months(months))
+    loaded = txns.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(summary["hw"]))).where(_in_months(months))
     recomputed = kpis.monthly_department_spend(loaded, employees, departments)
     (recomputed.select("department_name", "total_spend", "share_pct", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

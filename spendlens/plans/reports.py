@@ -47,13 +47,27 @@ def monthly_spend_pivot(panel: DataFrame, names: list[str] | None = None) -> Dat
 
     ``names`` are the pivot columns; by default the distinct department
     names of the panel.  Passing them (for example from the dimensions, a
-    dimension-sized list) saves a pass over the data.
+    dimension-sized list) saves a pass over the data.  Names compare exactly;
+    of names that differ only in case, the later ones in sort order get a
+    number, as in ``sales (2)``, because column names ignore case.
     """
     if names is None:
         names = [r[0] for r in panel.select("department_name").distinct().collect()]
     names = sorted(n for n in set(names) if n is not None)
-    wide = panel.groupBy("month").pivot("department_name", names).agg(F.sum("total"))
-    return wide.select("month", *[to_double(F.col(f"`{n}`")).alias(n) for n in names])
+    labels, taken = [], {"month"}
+    for name in names:
+        label, n = name, 1
+        while label.lower() in taken:
+            n += 1
+            label = f"{name} ({n})"
+        taken.add(label.lower())
+        labels.append(label)
+    sums = [F.sum(F.when(F.col("department_name") == name, F.col("total"))).alias(f"total_{i}")
+            for i, name in enumerate(names)]
+    if not sums:
+        return panel.select("month").distinct()
+    wide = panel.groupBy("month").agg(*sums)
+    return wide.select("month", *[to_double(f"total_{i}") for i in range(len(names))]).toDF("month", *labels)
 
 
 def panel_extent(panel: DataFrame) -> DataFrame:

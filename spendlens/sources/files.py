@@ -79,11 +79,13 @@ def read_delimited(spark: SparkSession, path: str, columns: dict[str, T.DataType
 
     Fields are read as text, selected by the names in ``columns`` whatever
     their order in the file, and converted with ``try_cast`` so a bad value
-    becomes NULL instead of failing the job.
+    becomes NULL instead of failing the job.  Files read together need the
+    same header; one with another column order fails the read.
     """
     try:
         raw = (spark.read.option("header", "true").option("sep", sep).option("encoding", "UTF-8")
-               .option("quote", '"').option("escape", '"').option("multiLine", "true").csv(path))
+               .option("quote", '"').option("escape", '"').option("multiLine", "true")
+               .option("enforceSchema", "false").csv(path))
     except AnalysisException as exc:
         raise FileNotFoundError(f"input not found: {path}") from exc
     header = {c.lstrip("\ufeff").strip(): c for c in raw.columns}

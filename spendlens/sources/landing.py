@@ -35,9 +35,9 @@ from spendlens.operators.joins import join_dimension
 FIELDS = ["txn_id", "employee_id", "benefit_id", "txn_date", "amount"]
 BOM = "\ufeff"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-AMOUNT_PATTERN = r"^-?[0-9]{1,16}(\.[0-9]{1,2})?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+AMOUNT_PATTERN = r"^-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
 ACCEPTED_COLUMNS = ["line_id", "file_name", "received_at", "txn_id", "employee_id", "benefit_id",
                     "txn_date", "amount"]
@@ -92,15 +92,11 @@ def classify_lines(landing: DataFrame) -> DataFrame:
     """
     headers = file_headers(landing)
     lines = landing.where(F.col("line_no") > 1)
-    cores = landing.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        # Parsing is CPU-bound; spread a scan that arrived in fewer splits than there are cores.
-        lines = lines.repartition(cores)
     data = lines.select(
         "line_id", "file_name", "received_at", "line_no", "line",
         clean_text(F.col("line"), F.lit(False)).alias("_text"))
     data = data.withColumn("blank", F.trim("_text") == "").withColumn("_f", split_fields(F.col("_text")))
-    joined = join_dimension(data, headers, "file_name", "left", strategy="adaptive")
+    joined = join_dimension(data, headers, "file_name", "left")
 
     def field(name: str) -> Column:
         return F.try_element_at(F.col("_f"), F.col(f"pos_{name}"))

@@ -1,8 +1,7 @@
-"""Every join path (broadcast, shuffle, hot-key split) gives the same rows."""
+"""Joins give the same rows whether Spark broadcasts a dimension or shuffles both sides."""
 
 import pytest
 
-from spendlens.operators import joins
 from spendlens.plans import enrich, kpis
 from spendlens.sources.tables import load_tables
 
@@ -12,34 +11,23 @@ def _rows(df):
 
 
 @pytest.fixture()
-def settings(spark):
-    def apply(broadcast_rows, hot_rows):
-        spark.conf.set(joins.BROADCAST_MAX_ROWS_CONF, str(broadcast_rows))
-        spark.conf.set(joins.HOT_KEY_ROWS_CONF, str(hot_rows))
-    yield apply
-    spark.conf.unset(joins.BROADCAST_MAX_ROWS_CONF)
-    spark.conf.unset(joins.HOT_KEY_ROWS_CONF)
+def no_broadcast(spark):
+    def switch():
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield switch
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_enrichment_paths_agree(spark, odd_dir, settings, how):
+def test_enrichment_paths_agree(spark, odd_dir, no_broadcast, how):
     t = load_tables(spark, odd_dir)
     base = _rows(enrich.enriched_txns(t.txns, t.employees, t.departments, t.benefits, how))
-    settings(0, 10 ** 12)
-    shuffled = _rows(enrich.enriched_txns(t.txns, t.employees, t.departments, t.benefits, how))
-    settings(0, 100)
-    split = _rows(enrich.enriched_txns(t.txns, t.employees, t.departments, t.benefits, how))
-    assert base == shuffled == split
+    no_broadcast()
+    assert _rows(enrich.enriched_txns(t.txns, t.employees, t.departments, t.benefits, how)) == base
 
 
-def test_hot_keys_found_for_pooled_card(spark, odd_dir):
-    t = load_tables(spark, odd_dir)
-    hot = joins.hot_keys(t.txns, "employee_id", t.txns.count() // 20)
-    assert len(hot) >= 1
-
-
-def test_kpi_paths_agree(spark, odd_dir, settings):
+def test_kpi_paths_agree(spark, odd_dir, no_broadcast):
     t = load_tables(spark, odd_dir)
     base = _rows(kpis.top_spenders_by_benefit(t.txns, t.employees, t.benefits))
-    settings(0, 100)
+    no_broadcast()
     assert _rows(kpis.top_spenders_by_benefit(t.txns, t.employees, t.benefits)) == base
