@@ -76,9 +76,10 @@ def size_bands(similarity: Similarity, largest: int) -> tuple[np.ndarray, np.nda
     for low, high, after in zip(starts, starts[1:], starts[2:]):
         both = high - 1 + min((high - 1) * under // over, after - 1)
         differ = (under - over) * both // (under + over)
-        for spare in range(differ + 1):
+        # As many empty segments as leave few sets with more, in standard deviations of their number.
+        for deviations, spare in ((d, n) for d in (5, 4, 3, 2) for n in range(differ + 1)):
             mean = (differ + 1 + spare) * exp(-low / (differ + 1 + spare))
-            if not differ or spare >= mean + 2 * sqrt(mean):
+            if not differ or spare >= mean + deviations * sqrt(mean):
                 segments.append(differ + 1 + spare)
                 break
         else:
