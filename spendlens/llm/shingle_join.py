@@ -5,7 +5,7 @@ threshold.  Three steps find every link's component without comparing all pairs:
 
 1. Segments.  Hash ranges cut every set into more segments than two linked sets can
    differ in, so linked sets share a segment that is equal in both.  Documents with
-   an equal segment become candidates of one group.
+   an equal segment become candidates of one group, for each range of sizes apart.
 2. Signature trees.  Within a group, the nodes of a tree hold the OR of their sets'
    bitmaps and their range of sizes.  A dual traversal drops pairs of nodes whose
    largest possible overlap is too small, or which are already connected, and
@@ -34,6 +34,8 @@ from spendlens.llm.text_arrays import U64, Texts, distinct_per_document, map_tex
 # Most shingles in one tree, beyond which a group is spread over several.
 TREE_SHINGLES = 1_500_000
 FANOUT = 8
+# More than there are size bands; a document in a band is the candidate number key * BANDS + band.
+BANDS = 256
 # Shingles of the documents that are read together when sets are gathered for the trees.
 BLOCK_SHINGLES = 2_500_000
 
@@ -88,16 +90,17 @@ def size_bands(similarity: Similarity, largest: int) -> tuple[np.ndarray, np.nda
     return np.array(starts), np.array(segments), np.array(empty)
 
 
-def segment_keys(sets: np.ndarray, offsets: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which linked sets share one at least, and the document of each key."""
+def segment_keys(sets: np.ndarray, offsets: np.ndarray,
+                 similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of which linked sets share one at least, and the document and size band of each key."""
     sizes = np.diff(offsets)
     if not len(sets):
-        return np.empty(0, U64), np.empty(0, np.int64)
+        return np.empty(0, U64), np.empty(0, np.int64), np.empty(0, np.int64)
     starts, segments, spare = size_bands(similarity, 1 << int(sizes.max()).bit_length())
     doc = np.repeat(np.arange(len(sizes)), sizes)
     own = np.searchsorted(starts, sizes, side="right") - 1
     scrambled = mix(sets)
-    keys, docs = [], []
+    keys, docs, bands = [], [], []
     for band in (own, own - 1):
         used = (band >= 0) & (sizes > 0)
         at = np.maximum(band, 0)
@@ -111,6 +114,7 @@ def segment_keys(sets: np.ndarray, offsets: np.ndarray, similarity: Similarity)
             place = mix(at[of[first]].astype(U64) * U64(1 << 32) + segment[first])
             keys.append(mix(np.add.reduceat(scrambled[here], first) ^ place))
             docs.append(of[first])
+            bands.append(at[of[first]])
         # Two sets with more empty segments than allowed for may share only those; their lowest hashes then meet.
         scattered = used & (segments[at] - np.bincount(of[first], minlength=len(sizes)) > spare[at])
         scattered |= used & (segments[at] == 0)
@@ -118,7 +122,8 @@ def segment_keys(sets: np.ndarray, offsets: np.ndarray, similarity: Similarity)
         few = np.flatnonzero(scattered[doc] & (np.arange(len(sets)) < (offsets[:-1] + lowest)[doc]))
         keys.append(mix(sets[few] ^ mix(at[doc[few]].astype(U64))))
         docs.append(doc[few])
-    return np.concatenate(keys), np.concatenate(docs)
+        bands.append(at[doc[few]])
+    return np.concatenate(keys), np.concatenate(docs), np.concatenate(bands)
 
 
 def _keys_of_batches(similarity: Similarity):
@@ -126,15 +131,15 @@ def _keys_of_batches(similarity: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch, "text"):
-                keys, docs = segment_keys(*shingle_sets(texts, similarity.words), similarity)
-                ids = rows.column(0).to_numpy()
+                keys, docs, bands = segment_keys(*shingle_sets(texts, similarity.words), similarity)
+                nodes = rows.column(0).to_numpy()[docs] * BANDS + bands
                 unique, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-                low = docs[first][inverse]
-                again = low != docs
-                pairs = np.unique(np.stack([docs[again], low[again]]), axis=1)
+                low = nodes[first][inverse]
+                again = low != nodes
+                pairs = np.unique(np.stack([nodes[again], low[again]]), axis=1)
                 key = np.concatenate([unique, mix(pairs[0].astype(U64))]).view(np.int64)
-                doc = np.concatenate([ids[docs[first]], ids[pairs[0]]])
-                link = pa.array(np.concatenate([np.zeros(len(unique), np.int64), ids[pairs[1]]]), pa.int64(),
+                doc = np.concatenate([nodes[first], pairs[0]])
+                link = pa.array(np.concatenate([np.zeros(len(unique), np.int64), pairs[1]]), pa.int64(),
                                 mask=np.arange(len(key)) < len(unique))
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc), link], ["key", "doc", "link"])
     return run
@@ -281,11 +286,13 @@ def _all_links(docs: DataFrame, sizes: DataFrame, candidates: DataFrame, similar
     """Links that connect what is connected, from groups of candidates (node, component)."""
     shingles = sizes.select(F.sum("n_shingles").alias("n")).first().n or 0
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // BLOCK_SHINGLES + 1)
-    members = candidates.join(sizes, candidates["node"] == sizes["doc"]).select("node", "component", "n_shingles")
+    candidates = candidates.withColumn("member", F.shiftright("node", 8))
+    members = candidates.join(sizes, candidates["member"] == sizes["doc"]).select(
+        F.col("member").alias("node"), "component", (F.col("node") == F.col("component")).alias("is_first"), "n_shingles")
     weight = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TREE_SHINGLES).alias("trees"))
     members = stored(members.join(weight, "component"), "members")
     place = F.pmod(F.xxhash64("node"), "trees")
-    spread = F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))
+    spread = F.when(F.col("is_first"), F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))
     first = members.select("node", F.col("node").alias("group"), "component",
                            F.explode(F.coalesce(spread, F.array(place))).alias("part"))
     links = stored(_verified(docs, first.select("node", F.xxhash64("component", "part").alias("tree"), "group"),
@@ -319,7 +326,7 @@ def similar_documents(df: DataFrame, similarity: Similarity = Similarity(), key:
 
     Returns a row per input row with the key, ``n_shingles`` (the size of its
     set) and ``component_id`` (the smallest key reachable by links, its own
-    included).  The key is a long.  A text without words, or null, has an empty
+    included).  The key is a long below 2**55.  A text without words, or null, has an empty
     set and links with nothing; fewer words than a shingle form one shingle;
     rows that repeat a key count as one document; rows without a key link with
     nothing and have no component.
