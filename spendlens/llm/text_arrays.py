@@ -158,8 +158,9 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[n
 def distinct_per_document(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each document's values sorted without repeats, and the new offsets."""
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    order = np.lexsort((values, doc))
-    values = values[order]
+    values = values.copy()
+    for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        values[low:high].sort()
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (doc[1:] != doc[:-1])
     return values[new], np.concatenate([[0], np.cumsum(np.bincount(doc[new], minlength=len(offsets) - 1))]).astype(np.int64)
