@@ -156,53 +156,70 @@ class SignatureTree:
             at = mix(values) % U64(width)
             np.bitwise_or.at(row, (at >> U64(6)).astype(np.int64), U64(1) << (at & U64(63)))
         collisions = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-        self.levels = [(bits, sizes, sizes, collisions)]
-        while len(self.levels[-1][0]) > 1:
+        # Bitmaps lie in columns: overlaps with many nodes then add up row by row.
+        self.levels = [(np.ascontiguousarray(bits.T), sizes, sizes, collisions)]
+        while len(self.levels[-1][1]) > 1:
             bits, low, high, collisions = self.levels[-1]
-            at = np.arange(0, len(bits), FANOUT)
-            self.levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at),
+            at = np.arange(0, len(low), FANOUT)
+            self.levels.append((np.bitwise_or.reduceat(bits, at, axis=1), np.minimum.reduceat(low, at),
                                 np.maximum.reduceat(high, at), np.maximum.reduceat(collisions, at)))
 
     def may_link(self, level: int, x: int, others: np.ndarray, similarity: Similarity) -> np.ndarray:
         """Those of the other nodes whose sets could overlap enough with a set under node x."""
         bits, low, high, collisions = self.levels[level]
-        most = np.bitwise_count(bits[x] & bits[others]).sum(axis=1, dtype=np.int64)
+        most = np.bitwise_count(bits[:, others] & bits[:, x, None]).sum(axis=0, dtype=np.int64)
         most += np.minimum(collisions[x], collisions[others])
         most = np.minimum(most, np.minimum(high[x], high[others]))
         return others[similarity.reached(most, low[x] + low[others])]
 
 
+class SharedShingles:
+    """Counts the shingles that one set shares with many others."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+        values, self.numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(values), bool)
+
+    def count(self, x: int, others: np.ndarray) -> np.ndarray:
+        own = self.numbers[self.offsets[x]:self.offsets[x + 1]]
+        sizes = self.offsets[others + 1] - self.offsets[others]
+        starts = np.cumsum(sizes) - sizes
+        self.marked[own] = True
+        shared = self.marked[self.numbers[np.arange(sizes.sum()) + np.repeat(self.offsets[others] - starts, sizes)]]
+        self.marked[own] = False
+        return np.add.reduceat(shared, starts, dtype=np.int64)
+
+
 def tree_links(sets: list[np.ndarray], group: np.ndarray, similarity: Similarity) -> list[tuple[int, int]]:
     """Links that connect all sets that are connected by links; ``group`` tells which already are."""
-    tree, group, found = SignatureTree(sets), group.copy(), []
-
-    def connected(level: int, x: int, y: int) -> bool:
-        size = FANOUT ** level
-        a, b = group[x * size:(x + 1) * size], group[y * size:(y + 1) * size]
-        return bool((a == a[0]).all() and (b == a[0]).all())
-
-    def visit(level: int, x: int, y: int) -> None:
-        if connected(level, x, y):
-            return
-        if level == 0:
-            common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-            if similarity.reached(common, len(sets[x]) + len(sets[y])):
+    if len(sets) < 2:
+        return []
+    tree, shared, group, found = SignatureTree(sets), SharedShingles(sets), group.copy(), []
+    sizes = np.diff(shared.offsets)
+
+    def compare(x: int, others: np.ndarray) -> None:
+        common = shared.count(x, others)
+        for y in others[similarity.reached(common, sizes[x] + sizes[others])].tolist():
+            if group[x] != group[y]:
                 found.append((x, y))
                 group[group == group[y]] = group[x]
-            return
-        below = len(tree.levels[level - 1][0])
-        left = range(x * FANOUT, min((x + 1) * FANOUT, below))
-        right = np.arange(y * FANOUT, min((y + 1) * FANOUT, below))
-        if x == y and level > 1:
-            for i in left:
-                visit(level - 1, i, i)
-        for i in left:
-            for j in tree.may_link(level - 1, i, right[right > i] if x == y else right, similarity).tolist():
-                visit(level - 1, i, j)
-
-    top = len(tree.levels) - 1
-    if top:
-        visit(top, 0, 0)
+
+    def visit(level: int, x: int, others: np.ndarray) -> None:
+        """Pair what lies under node x with what lies under the others, none of which comes before x."""
+        below = len(tree.levels[level - 1][1])
+        others = (others[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+        others = others[others < below]
+        for i in range(x * FANOUT, min((x + 1) * FANOUT, below)):
+            if level > 1:
+                visit(level - 1, i, np.append(i, tree.may_link(level - 1, i, others[others > i], similarity)))
+                continue
+            left = others[(others > i) & (group[others] != group[i])]
+            left = tree.may_link(0, i, left, similarity) if len(left) else left
+            if len(left):
+                compare(i, left)
+
+    visit(len(tree.levels) - 1, 0, np.zeros(1, np.int64))
     return found
 
 
