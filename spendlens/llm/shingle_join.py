@@ -3,16 +3,16 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches the
 threshold.  Three steps find every link's component without comparing all pairs:
 
-1. Segments.  Hash ranges cut every set into more segments than two linked sets can
-   differ in, so linked sets share a segment that is equal in both.  Documents with
-   an equal segment become candidates of one group, for each range of sizes apart.
+1. Segments.  Hash ranges cut every set into so many segments that linked sets share one
+   that is equal in both.  Documents with an equal segment are candidates; a group
+   is one document and all those for which it is the first to share a segment.
 2. Signature trees.  Within a group, the nodes of a tree hold the OR of their sets'
    bitmaps and their range of sizes.  A dual traversal drops pairs of nodes whose
    largest possible overlap is too small, or which are already connected, and
    compares the remaining sets exactly.
-3. Components of the links found.  A large group is spread over several trees that
-   share one document; members that this leaves apart are then compared with the
-   whole group.
+3. Components of the links found.  Every document first meets one group only, which
+   connects most copies; groups with members that are still apart then meet whole.
+   A large group is spread over several trees.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from spendlens.llm.components import connected_components, stored
@@ -34,8 +34,8 @@ from spendlens.llm.text_arrays import U64, Texts, distinct_per_document, map_tex
 # Most shingles in one tree, beyond which a group is spread over several.
 TREE_SHINGLES = 1_500_000
 FANOUT = 8
-# More than there are size bands; a document in a band is the candidate number key * BANDS + band.
-BANDS = 256
+# Equal segments that a pair at the threshold has on average; the chance of none is below exp(-EQUAL_SEGMENTS).
+EQUAL_SEGMENTS = 25
 # Shingles of the documents that are read together when sets are gathered for the trees.
 BLOCK_SHINGLES = 2_500_000
 
@@ -61,6 +61,18 @@ def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_document(shingles, offsets)
 
 
+def _likely_segments(differ: int, common: int) -> int:
+    """The fewest segments of which EQUAL_SEGMENTS hold common hashes and no differing one, on average."""
+    low, high = 1, EQUAL_SEGMENTS + 2 * differ + 1
+    while low < high:
+        n = (low + high) // 2
+        if n * (exp(-differ / n) - exp(-(differ + common) / n)) >= EQUAL_SEGMENTS:
+            high = n
+        else:
+            low = n + 1
+    return low
+
+
 @lru_cache(maxsize=4)
 def size_bands(similarity: Similarity, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each band of set sizes starts, and its segments and allowed empty segments.
@@ -82,17 +94,22 @@ def size_bands(similarity: Similarity, largest: int) -> tuple[np.ndarray, np.nda
         for deviations, spare in ((d, n) for d in (5, 4, 3, 2) for n in range(differ + 1)):
             mean = (differ + 1 + spare) * exp(-low / (differ + 1 + spare))
             if not differ or spare >= mean + deviations * sqrt(mean):
-                segments.append(differ + 1 + spare)
+                count = differ + 1 + spare
                 break
         else:
-            segments.append(0)
+            count = 0
+        # Differences often fall into the same segment, so large sets need fewer segments than differences.
+        likely = _likely_segments(differ, 2 * low * over // (under + over))
+        if likely < count:
+            count = spare = likely
+        segments.append(count)
         empty.append(spare)
     return np.array(starts), np.array(segments), np.array(empty)
 
 
 def segment_keys(sets: np.ndarray, offsets: np.ndarray,
                  similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of which linked sets share one at least, and the document and size band of each key."""
+    """Keys of which linked sets share one at least, each key's document, and whether its set is above the key's band."""
     sizes = np.diff(offsets)
     if not len(sets):
         return np.empty(0, U64), np.empty(0, np.int64), np.empty(0, np.int64)
@@ -100,8 +117,8 @@ def segment_keys(sets: np.ndarray, offsets: np.ndarray,
     doc = np.repeat(np.arange(len(sizes)), sizes)
     own = np.searchsorted(starts, sizes, side="right") - 1
     scrambled = mix(sets)
-    keys, docs, bands = [], [], []
-    for band in (own, own - 1):
+    keys, docs, above = [], [], []
+    for band, is_above in ((own, 0), (own - 1, 1)):
         used = (band >= 0) & (sizes > 0)
         at = np.maximum(band, 0)
         here = (used & (segments[at] > 0))[doc]
@@ -114,7 +131,7 @@ def segment_keys(sets: np.ndarray, offsets: np.ndarray,
             place = mix(at[of[first]].astype(U64) * U64(1 << 32) + segment[first])
             keys.append(mix(np.add.reduceat(scrambled[here], first) ^ place))
             docs.append(of[first])
-            bands.append(at[of[first]])
+            above.append(np.full(len(first), is_above))
         # Two sets with more empty segments than allowed for may share only those; their lowest hashes then meet.
         scattered = used & (segments[at] - np.bincount(of[first], minlength=len(sizes)) > spare[at])
         scattered |= used & (segments[at] == 0)
@@ -122,25 +139,35 @@ def segment_keys(sets: np.ndarray, offsets: np.ndarray,
         few = np.flatnonzero(scattered[doc] & (np.arange(len(sets)) < (offsets[:-1] + lowest)[doc]))
         keys.append(mix(sets[few] ^ mix(at[doc[few]].astype(U64))))
         docs.append(doc[few])
-        bands.append(at[doc[few]])
-    return np.concatenate(keys), np.concatenate(docs), np.concatenate(bands)
+        above.append(np.full(len(few), is_above))
+    return np.concatenate(keys), np.concatenate(docs), np.concatenate(above)
+
+
+def _without_copies(sets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Empty the sets that equal an earlier one; and each document's first equal."""
+    first, low = {}, np.arange(len(offsets) - 1)
+    for i in np.flatnonzero(np.diff(offsets)).tolist():
+        low[i] = first.setdefault(sets[offsets[i]:offsets[i + 1]].tobytes(), i)
+    sizes = np.where(low == np.arange(len(low)), np.diff(offsets), 0)
+    return sets[np.repeat(sizes > 0, np.diff(offsets))], np.concatenate([[0], np.cumsum(sizes)]), low
 
 
 def _keys_of_batches(similarity: Similarity):
-    """Rows (key, doc, link): a segment key of a document, or a link to another document that shares one."""
+    """Rows (key, doc, link): a segment key of a document, or a link to another one with the same set.
+
+    Documents are numbered 2 * doc + 1 where their set is larger than those of the key's band.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch, "text"):
-                keys, docs, bands = segment_keys(*shingle_sets(texts, similarity.words), similarity)
-                nodes = rows.column(0).to_numpy()[docs] * BANDS + bands
-                unique, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-                low = nodes[first][inverse]
-                again = low != nodes
-                pairs = np.unique(np.stack([nodes[again], low[again]]), axis=1)
-                key = np.concatenate([unique, mix(pairs[0].astype(U64))]).view(np.int64)
-                doc = np.concatenate([nodes[first], pairs[0]])
-                link = pa.array(np.concatenate([np.zeros(len(unique), np.int64), pairs[1]]), pa.int64(),
-                                mask=np.arange(len(key)) < len(unique))
+                ids = rows.column(0).to_numpy()
+                sets, offsets, low = _without_copies(*shingle_sets(texts, similarity.words))
+                keys, docs, above = segment_keys(sets, offsets, similarity)
+                copies = np.flatnonzero(ids[low] != ids)
+                key = np.concatenate([keys, mix(ids[copies].astype(U64))]).view(np.int64)
+                doc = np.concatenate([2 * ids[docs] + above, 2 * ids[copies]])
+                link = pa.array(np.concatenate([np.zeros(len(keys), np.int64), 2 * ids[low[copies]]]), pa.int64(),
+                                mask=np.arange(len(key)) < len(keys))
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc), link], ["key", "doc", "link"])
     return run
 
@@ -289,52 +316,62 @@ def _sets_of_members(words: int):
     return run
 
 
-def _verified(docs: DataFrame, members: DataFrame, blocks: int, similarity: Similarity) -> DataFrame:
+def _verified(texts: DataFrame, members: DataFrame, blocks: int, similarity: Similarity) -> DataFrame:
     """Links within each tree; ``members`` has node, tree and group (what is connected already)."""
-    placed = docs.select(F.pmod(F.xxhash64("doc"), F.lit(blocks)).alias("block"), "doc", "text")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
-    rows = pack_rows(placed).groupBy("block").cogroup(members.groupBy("block")).applyInArrow(
+    rows = texts.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(
         _sets_of_members(similarity.words), "tree long, doc long, group long, shingles binary")
     rows = rows.repartition("tree").sortWithinPartitions("tree", "doc")
     return rows.mapInArrow(_links_of_groups(similarity), "a long, b long")
 
 
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
 def _all_links(docs: DataFrame, sizes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect what is connected, from groups of candidates (node, component)."""
+    """Links that connect what is connected, from candidates (node, first) that share a segment."""
     shingles = sizes.select(F.sum("n_shingles").alias("n")).first().n or 0
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // BLOCK_SHINGLES + 1)
-    candidates = candidates.withColumn("member", F.shiftright("node", 8))
-    members = candidates.join(sizes, candidates["member"] == sizes["doc"]).select(
-        F.col("member").alias("node"), "component", (F.col("node") == F.col("component")).alias("is_first"), "n_shingles")
-    weight = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TREE_SHINGLES).alias("trees"))
-    members = stored(members.join(weight, "component"), "members")
+    texts = stored(pack_rows(docs.select(F.pmod(F.xxhash64("doc"), F.lit(blocks)).alias("block"), "doc", "text")), "texts")
+    heads = candidates.select(F.col("first").alias("node"), "first").distinct()
+    members = stored(candidates.union(heads).join(sizes, F.col("node") == F.col("doc")).select(
+        "node", "first", "n_shingles"), "members")
+    trees = F.ceil(F.sum("n_shingles") / TREE_SHINGLES).alias("trees")
     place = F.pmod(F.xxhash64("node"), "trees")
-    spread = F.when(F.col("is_first"), F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))
-    first = members.select("node", F.col("node").alias("group"), "component",
-                           F.explode(F.coalesce(spread, F.array(place))).alias("part"))
-    links = stored(_verified(docs, first.select("node", F.xxhash64("component", "part").alias("tree"), "group"),
-                             blocks, similarity), "links")
-    large = members.where("trees > 1")
-    if large.isEmpty():
-        return links
-    # Members of a large group that are not connected with most of it meet the whole group.
-    classes = connected_components(links)
-    large = large.join(classes.select("node", F.col("component").alias("class")), "node", "left")
-    large = stored(large.withColumn("class", F.coalesce("class", "node")), "large")
-    count = large.groupBy("component", "class").agg(F.count("*").alias("n"))
-    main = count.groupBy("component").agg(F.max_by("class", F.struct("n", "class")).alias("main"))
-    large = large.join(main, "component").withColumn("apart", F.col("class") != F.col("main"))
-    loose = large.where("apart").groupBy("component").agg(
+
+    # Every document meets the smallest one that it shares a segment with, and the others that do.
+    nearest = members.groupBy("node").agg(F.min("first").alias("first"), F.max("n_shingles").alias("n_shingles"))
+    nearest = nearest.where("node <> first")
+    used = nearest.select("first").distinct()
+    nearest = nearest.union(members.where("node = first").join(used, "first", "left_semi").select(nearest.columns))
+    nearest = stored(nearest.join(nearest.groupBy("first").agg(trees), "first"), "nearest")
+    spread = F.explode(F.when(F.col("node") == F.col("first"), _numbers("trees")).otherwise(F.array(place)))
+    links = stored(_verified(texts, nearest.select("node", "first", spread.alias("part")).select(
+        "node", F.xxhash64("first", "part").alias("tree"), F.col("node").alias("group")), blocks, similarity), "links")
+
+    # Groups that have not met whole, and whose members are not all connected, meet now.
+    classes = connected_components(links).select("node", F.col("component").alias("class"))
+    members = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    members = stored(members, "classes")
+    met = nearest.groupBy("first").agg(F.count("*").alias("met"), F.max("trees").alias("parts"))
+    apart = members.groupBy("first").agg(F.count("*").alias("n"), trees, F.min("class").alias("low"),
+                                         F.max("class").alias("high")).where("low <> high")
+    apart = apart.join(met, "first", "left").where("parts IS NULL OR parts > 1 OR met < n").select("first", "trees")
+    members = stored(members.join(apart, "first"), "apart")
+    # Members outside the largest class of a group meet the whole group.
+    count = members.groupBy("first", "class").agg(F.count("*").alias("n"))
+    main = count.groupBy("first").agg(F.max_by("class", F.struct("n", "class")).alias("main"))
+    members = members.join(main, "first").withColumn("loose", F.col("class") != F.col("main"))
+    loose = members.where("loose").groupBy("first").agg(
         F.ceil(F.sum("n_shingles") / TREE_SHINGLES).alias("loose_trees"))
-    large = large.join(loose, "component")
-    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    whole = large.select("node", "component", "class", place.alias("i"), F.explode(every("loose_trees")).alias("j"))
-    loose = large.where("apart").select("node", "component", "class", F.explode(every("trees")).alias("i"),
-                                        F.pmod(F.xxhash64("node"), "loose_trees").alias("j"))
+    members = members.join(loose, "first")
+    whole = members.select("node", "first", "class", place.alias("i"), F.explode(_numbers("loose_trees")).alias("j"))
+    loose = members.where("loose").select("node", "first", "class", F.explode(_numbers("trees")).alias("i"),
+                                          F.pmod(F.xxhash64("node"), "loose_trees").alias("j"))
     second = whole.union(loose).distinct()
-    return links.union(_verified(docs, second.select(
-        "node", F.xxhash64("component", "i", "j").alias("tree"), F.col("class").alias("group")), blocks,
-        similarity))
+    return links.union(_verified(texts, second.select(
+        "node", F.xxhash64("first", "i", "j").alias("tree"), F.col("class").alias("group")), blocks, similarity))
 
 
 def similar_documents(df: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id",
@@ -343,7 +380,7 @@ def similar_documents(df: DataFrame, similarity: Similarity = Similarity(), key:
 
     Returns a row per input row with the key, ``n_shingles`` (the size of its
     set) and ``component_id`` (the smallest key reachable by links, its own
-    included).  The key is a long below 2**55.  A text without words, or null, has an empty
+    included).  The key is a long below 2**62.  A text without words, or null, has an empty
     set and links with nothing; fewer words than a shingle form one shingle;
     rows that repeat a key count as one document; rows without a key link with
     nothing and have no component.
@@ -357,10 +394,11 @@ def similar_documents(df: DataFrame, similarity: Similarity = Similarity(), key:
     sizes = stored(sizes.select("doc", "size.n_shingles"), "sizes")
     docs = docs.where("doc IS NOT NULL")
     keys = docs.mapInArrow(_keys_of_batches(similarity), "key long, doc long, link long")
-    pairs = keys.selectExpr("doc", "coalesce(link, first(doc) OVER (PARTITION BY key ORDER BY doc)) AS link")
-    candidates = connected_components(pairs.where("link IS NOT NULL AND link <> doc"))
+    # A key whose sets are all above its band says nothing new: they share one of their own band too.
+    pairs = keys.selectExpr("doc", "coalesce(link, first(doc) OVER (PARTITION BY key ORDER BY doc & 1, doc)) AS first")
+    candidates = pairs.where("first & 1 = 0").selectExpr("shiftright(doc, 1) AS node", "shiftright(first, 1) AS first")
     links = _all_links(docs, sizes.groupBy("doc").agg(F.max("n_shingles").alias("n_shingles")),
-                       stored(candidates, "candidates"), similarity)
+                       stored(candidates.where("node <> first").distinct(), "candidates"), similarity)
     found = connected_components(links)
     return sizes.join(found, sizes["doc"] == found["node"], "left").select(
         F.col("doc").alias(key), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
