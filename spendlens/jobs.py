@@ -63,6 +63,12 @@ def monthly_moving_average_local(spark: SparkSession, tables_dir: str) -> DataFr
     return kpis.local_moving_average(t.txns, t.employees, t.departments)
 
 
+def department_growth_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a department's moving average rose three months or more in a row."""
+    t = _t(spark, tables_dir)
+    return kpis.department_growth_streaks(t.txns, t.employees, t.departments)
+
+
 def department_moving_average_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly department spend with a moving average over three calendar months (gaps count as zero)."""
     t = _t(spark, tables_dir)

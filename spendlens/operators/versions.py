@@ -31,8 +31,9 @@ def current_versions(txns: DataFrame, key: str = "txn_id", version: str = "loade
     (combined map-side, so a key with very many copies stays cheap).  Rows
     tied on ``version`` are identical, so every column comes from the same
     version.  Variable-width columns (the memo) are taken from the rows
-    where they are present, reduced to one row per (key, version) and joined
-    back on the chosen version.  Column order is kept.
+    where they are present, reduced to their newest row per ``key``, joined
+    back on ``key`` and kept where that row is the chosen version.  Both sides
+    are grouped by the join key, so the log is shuffled once.  Column order is kept.
     """
     others = [f for f in txns.schema.fields if f.name not in (key, version)]
     fixed = [f.name for f in others if _fixed_width(f.dataType)]
@@ -41,9 +42,10 @@ def current_versions(txns: DataFrame, key: str = "txn_id", version: str = "loade
                                    *[F.max_by(c, version).alias(c) for c in fixed])
     if varying:
         present = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in varying])
-        texts = (txns.where(present).groupBy(key, version)
-                 .agg(*[F.max(c).alias(c) for c in varying]))
-        latest = latest.join(texts, [key, version], "left")
+        texts = (txns.where(present).groupBy(key)
+                 .agg(F.max(version).alias("_present"), *[F.max_by(c, version).alias(c) for c in varying]))
+        latest = latest.join(texts, key, "left").withColumns(
+            {c: F.when(F.col("_present") == F.col(version), F.col(c)) for c in varying})
     return latest.select(*txns.columns)
 
 

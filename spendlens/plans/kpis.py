@@ -13,7 +13,7 @@ test suite runs them on DuckDB to cross-check the Spark plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_start
@@ -73,6 +73,25 @@ def department_moving_average(txns: DataFrame, employees: DataFrame, departments
                       to_double("moving_avg_3m").alias("moving_avg_3m"))
 
 
+def department_growth_streaks(txns: DataFrame, employees: DataFrame, departments: DataFrame,
+                              min_rises: int = 3) -> DataFrame:
+    """Runs of at least ``min_rises`` successive rows in which a department's moving average rose.
+
+    Rows follow each other by month whatever the gap; a missing average never rises.
+    Columns: department_name, start_month, end_month, rises, avg_before, avg_end.
+    """
+    in_order = Window.partitionBy("department_name").orderBy("month")
+    rows = department_moving_average(txns, employees, departments).withColumn(
+        "before", F.lag("moving_avg_3m").over(in_order))
+    rows = rows.withColumn("rose", F.coalesce(F.col("moving_avg_3m") > F.col("before"), F.lit(False)))
+    # Rows that rose in succession have the same number of other rows before them.
+    rows = rows.withColumn("streak", F.count_if(~F.col("rose")).over(in_order))
+    streaks = rows.where("rose").groupBy("department_name", "streak").agg(
+        F.min("month").alias("start_month"), F.max("month").alias("end_month"), F.count("*").alias("rises"),
+        F.min_by("before", "month").alias("avg_before"), F.max_by("moving_avg_3m", "month").alias("avg_end"))
+    return streaks.where(F.col("rises") >= min_rises).drop("streak")
+
+
 def monthly_department_spend_current(txns: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
     """The warehouse monthly KPI over the current version of each transaction only."""
     needed = txns.select("txn_id", "loaded_at", "employee_id", "txn_date", "amount")
