@@ -13,19 +13,27 @@ class BoostedTrees:
         self.trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.base = 0.0
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-        mean = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    def fit(self, x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> BoostedTrees:
+        """Learn from rows that each stand for so many equal ones."""
+        mean = np.clip(np.average(y, weights=copies), 1e-3, 1 - 1e-3)
         self.base = float(np.log(mean / (1 - mean)))
-        edges = [np.unique(np.quantile(c, np.linspace(0, 1, self.bins + 1)[1:-1], method="lower")) for c in x.T]
+        edges = [self._edges(c, copies) for c in x.T]
         binned = np.stack([np.searchsorted(e, c, side="left") for e, c in zip(edges, x.T)], axis=1)
         margin = np.full(len(y), self.base)
         for _ in range(self.rounds):
             p = 1 / (1 + np.exp(-margin))
-            tree = self._tree(binned, edges, y - p, p * (1 - p))
+            tree = self._tree(binned, edges, copies * (y - p), copies * p * (1 - p))
             self.trees.append(tree)
             margin += self._values(tree, x)
         return self
 
+    def _edges(self, values: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """Distinct quantiles of a feature, each copy counted."""
+        order = np.argsort(values, kind="stable")
+        ends = np.cumsum(copies[order])
+        at = np.floor(np.linspace(0, 1, self.bins + 1)[1:-1] * (ends[-1] - 1))
+        return np.unique(values[order][np.searchsorted(ends, at, side="right")])
+
     def _tree(self, binned, edges, gradient, hessian) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A full tree as arrays: node i has children 2i + 1 and 2i + 2; an unsplit node sends all left."""
         inner = 2 ** self.depth - 1
