@@ -65,7 +65,7 @@ class Phrases:
 
 
 def trigger_keys(triggers: np.ndarray, buckets: int) -> np.ndarray:
-    """What remains of a trigger's hash when it is sent: its bucket and upper half."""
+    """What remains of a trigger's hash when triggers are counted: its bucket and upper half."""
     return (triggers >> U64(32)) * U64(buckets) + triggers % U64(buckets)
 
 
@@ -135,8 +135,8 @@ def _repeated_triggers(buckets: int):
 def _send_phrases(length: int, buckets: int):
     """Phrases of a block with repeated triggers.
 
-    Rows (key, doc, place, phrase): see ``packed_place``; the phrase leaves out its trigger, which
-    the key stands for.  What a smaller document of the block holds, and documents that copy a
+    Rows (key, doc, place, phrase): see ``packed_place``; the phrase leaves out its trigger, whose
+    whole hash is the key.  What a smaller document of the block holds, and documents that copy a
     smaller one, are settled: these rows have no phrase, and key and place bound the bytes to remove.
     """
     names = ["key", "doc", "place", "phrase"]
@@ -161,7 +161,7 @@ def _send_phrases(length: int, buckets: int):
                 end = start + count + length - 1
                 raw = texts.data.tobytes()
                 around = [raw[a:t] + raw[t + gram:b] for a, t, b in zip(start.tolist(), at.tolist(), end.tolist())]
-                out.append((key[use], ids[doc], start - texts.offsets[doc], count, at - start,
+                out.append((phrases.trigger[use].astype(np.int64), ids[doc], start - texts.offsets[doc], count, at - start,
                             texts.hashes(start, end), np.array([*around, None], object)[:-1]))
         key, doc, at, count, left, content, phrase = (
             np.concatenate([o[i] for o in out]) for i in range(7)) if out else [np.empty(0, np.int64)] * 7
@@ -212,7 +212,7 @@ def _repeated_strings(length: int):
             shift = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             start = texts.offsets[row] + shift
             # A string is its trigger, where this lies in it, and the bytes around.
-            trigger = mix(key[row].astype(U64) * U64(64) + (left[row] - shift).astype(U64))
+            trigger = mix(key[row].astype(U64) ^ mix((left[row] - shift).astype(U64)))
             strings = mix(texts.hashes(start, start + rest) ^ trigger)
             if key[0] != last:
                 seen, seen_doc = seen[:0], seen_doc[:0]
