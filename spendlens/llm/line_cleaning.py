@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from spendlens.llm.text_arrays import SPACE, U64, Texts, map_texts, mix, shingle_hashes, string_array
 
-# Phrases (lower case) that mark a line as boilerplate.
+# Phrases (lower case) that mark a line as boilerplate where it is short or holds little else.
 BOILERPLATE = (
     "all rights reserved", "licensed under", "released under the", "this work is licensed", "terms of service",
     "terms of use", "privacy policy", "cookie policy", "uses cookies", "accept cookies", "enable javascript",
@@ -37,6 +37,8 @@ class LineRules:
     max_symbol_share: float = 1.0
     max_shout_share: float = 0.5
     min_unpunctuated_words: int = 8
+    max_notice_words: int = 20
+    min_boilerplate_share: float = 0.2
     max_lost_percent: int = 50
 
 
@@ -125,8 +127,12 @@ def clean_lines(texts: Texts, rules: LineRules) -> list:
     bad |= _sums(symbol, lines.starts, lines.ends) > rules.max_symbol_share * size
     bad |= _sums(pairs, lines.starts, lines.ends) > rules.max_shout_share * size
     bad |= (line_words >= rules.min_unpunctuated_words) & (_sums(marks, lines.starts, lines.ends) == 0)
-    hits = _found(lowered, [p.encode() for p in BOILERPLATE])
-    bad[np.searchsorted(lines.starts, hits, side="right") - 1] = True
+    phrase_words = np.zeros(len(bad), np.int64)
+    for phrase in BOILERPLATE:
+        hits = _found(lowered, [phrase.encode()])
+        np.add.at(phrase_words, np.searchsorted(lines.starts, hits, side="right") - 1, len(phrase.split()))
+    bad |= (phrase_words > 0) & ((size <= rules.max_notice_words)
+                                 | (phrase_words >= rules.min_boilerplate_share * size))
     bad &= held
 
     chars = _sums(in_word, lines.starts, lines.ends)
