@@ -59,16 +59,26 @@ def line_cleaning_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals by source, language and tokenizer after adding all documents and taking out toxic ones."""
+    """Token totals by source, language and tokenizer after adding all documents and taking out toxic ones.
+
+    Documents first count with their cleaned lines only; those that lost lines are then
+    revised to their whole text.  The revision arrives twice and counts once.
+    """
     store = work_dir(spark, "token-totals")
     documents = table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
-    counts = token_rollup.with_token_counts(documents, tokenizer_file(BYTE_BPE), "byte_bpe_50k")
+    cleaned = line_cleaning.clean_documents(documents).withColumn("cleaned", F.col("cleaning.clean_text"))
+    ranks, version = tokenizer_file(BYTE_BPE), "byte_bpe_50k"
+    counts = token_rollup.with_token_counts(cleaned.drop("cleaning"), ranks, version, "cleaned")
+    counts = token_rollup.with_token_counts(counts.withColumnRenamed("n_tokens", "n_cleaned"), ranks, version)
     counts.write.parquet(f"{store}/counts")
     counts = spark.read.schema(counts.schema).parquet(f"{store}/counts")
     toxic = table(spark, tables_dir, "labels").where("toxic = 1").select("doc_id").distinct()
-    changes = {"documents": token_rollup.inserts(counts),
+    first = counts.withColumn("n_tokens", F.col("n_cleaned"))
+    revised = counts.where("n_tokens <> n_cleaned")
+    changes = {"documents": token_rollup.inserts(first),
+               "whole-texts": token_rollup.revisions(revised.withColumn("n_tokens", F.col("n_cleaned")), revised),
                "toxic": token_rollup.deletes(counts.join(toxic, "doc_id", "left_semi"))}
-    for batch in changes:
+    for batch in [*changes, "whole-texts"]:
         token_rollup.commit(changes[batch], store, batch)
     return token_rollup.totals(spark, store, list(changes))
 
