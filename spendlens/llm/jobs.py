@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spendlens.llm import (chat_examples, language_scoring, line_cleaning, personal_data, repeated_passages,
-                           sentence_pieces, shingle_join, token_rollup, vector_search, window_packing)
+from spendlens.llm import (chat_examples, language_scoring, line_cleaning, minmax_hashing, personal_data, phrase_mining,
+                           repeated_passages, sentence_pieces, shingle_join, token_rollup, vector_search, window_packing)
 from spendlens.session import work_dir
 
 BYTE_BPE, SENTENCE_PIECE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
@@ -117,3 +117,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-likelihood of every document; one in ten, by the checksum of its id, is held out from learning."""
     return language_scoring.score_documents(texts(spark, tables_dir),
                                             F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best-scoring phrases of two to four words in every language."""
+    return phrase_mining.collocations(table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles, and the one kept of each."""
+    return minmax_hashing.near_duplicates(texts(spark, tables_dir), minmax_hashing.Similarity(4, 4, 5))
