@@ -24,12 +24,12 @@ from spendlens.llm.text_arrays import LOWER, U64, Texts, as_texts, mix, text_sli
 
 LONGEST = 4
 # Suffixes that a block holds on average, and that one pair of words may add to it.
-BLOCK_SUFFIXES = 1_500_000
-PAIR_SUFFIXES = 400_000
+BLOCK_SUFFIXES = 700_000
+PAIR_SUFFIXES = 250_000
 # Most frequent words that are sent to all tasks.
 FREQUENT_WORDS = 1 << 18
 # Suffixes that a task gathers before it sends them to their blocks.
-GATHERED_SUFFIXES = 1_500_000
+GATHERED_SUFFIXES = 600_000
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(10, 14)]] = True
@@ -77,22 +77,36 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(spelled, pa.string()), pa.array(n)], ["key", "lang", "word", "n"])
 
 
-def _packed(columns: list[np.ndarray]) -> Iterator[tuple[int, bytes]]:
-    """Suffixes (block, split, words...) counted and compressed by block."""
+def _packed(columns: list[np.ndarray]) -> pa.RecordBatch:
+    """Suffixes (block, split, words...) counted and compressed: a row (block, n, rows) for each block."""
     order = np.lexsort(columns[::-1])
-    columns = [c[order] for c in columns]
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    new = np.zeros(len(order), bool)
+    new[0] = True
+    for i, column in enumerate(columns):
+        columns[i] = column = column[order]
+        new[1:] |= column[1:] != column[:-1]
     at = np.flatnonzero(new)
     block, *values = (c[at] for c in columns)
-    values.append(np.diff(np.append(at, len(order))))
+    values.append(np.diff(np.append(at, len(order))).astype(np.int32))
     bounds = np.append(np.flatnonzero(np.append(True, block[1:] != block[:-1])), len(block))
-    rows = pa.RecordBatch.from_arrays([pa.array(v) for v in values], [str(i) for i in range(len(values))])
-    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        out = pa.BufferOutputStream()
-        with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
-            stream.write_batch(rows.slice(low, high - low))
-        yield int(block[low]), out.getvalue().to_pybytes()
+    rows = [pa.compress(b"".join(v[low:high].tobytes() for v in values), "zstd", asbytes=True)
+            for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    return pa.RecordBatch.from_arrays([pa.array(block[bounds[:-1]]), pa.array(np.diff(bounds)), pa.array(rows, pa.binary())],
+                                      ["block", "n", "rows"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's suffixes: whether each is dealt over several blocks, its words, and how often it occurs."""
+    sizes = table.column("n").to_pylist()
+    split, weight = np.empty(sum(sizes), np.int8), np.empty(sum(sizes), np.int32)
+    words, at = np.empty((LONGEST, sum(sizes)), U64), 0
+    for n, rows in zip(sizes, table.column("rows")):
+        data = pa.decompress(rows.as_buffer(), n * (5 + 8 * LONGEST), "zstd")
+        split[at:at + n] = np.frombuffer(data, np.int8, n)
+        words[:, at:at + n] = np.frombuffer(data, U64, n * LONGEST, n).reshape(LONGEST, n)
+        weight[at:at + n] = np.frombuffer(data, np.int32, n, n * (1 + 8 * LONGEST))
+        at += n
+    return split, words, weight
 
 
 def _suffixes(blocks: int, frequent: np.ndarray, counts: np.ndarray, most: int):
@@ -124,21 +138,16 @@ def _suffixes(blocks: int, frequent: np.ndarray, counts: np.ndarray, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def flush() -> pa.RecordBatch:
-            packed = list(_packed([np.concatenate(c) for c in zip(*held)]))
-            return pa.RecordBatch.from_arrays([pa.array([b for b, _ in packed], pa.int64()),
-                                               pa.array([r for _, r in packed], pa.binary())], ["block", "rows"])
-
         for batch in batches:
             for rows, texts in text_slices(batch, "text"):
                 _, keys, follow = phrase_words(texts, language_keys(rows.column(0)))
                 held.append(parts(keys, follow))
                 size += len(held[-1][0])
                 if size >= GATHERED_SUFFIXES:
-                    yield flush()
+                    yield _packed([np.concatenate(c) for c in zip(*held)])
                     held, size = [], 0
         if size:
-            yield flush()
+            yield _packed([np.concatenate(c) for c in zip(*held)])
     return run
 
 
@@ -183,18 +192,12 @@ def equal_partitions(words: np.ndarray, weight: np.ndarray, pointers: np.ndarray
 def _phrases_of_block(least: int):
     """Rows (words, n): counts of a block's phrases, partial ones where the phrase is dealt over several blocks."""
     def run(table: pa.Table) -> pa.Table:
-        parts = []
-        for rows in table.column("rows"):
-            with pa.ipc.open_stream(rows.as_buffer()) as stream:
-                parts += list(stream)
-        rows = pa.Table.from_batches(parts)
-        split, *words, weight = (rows.column(c).to_numpy() for c in range(LONGEST + 2))
-        words = np.array(words)
+        split, words, weight = _unpacked(table)
         # Suffixes meet by their leading pair, as they did on the way here.
         pair = mix(words[0] * U64(3) ^ words[1])
         pointers = np.argsort(pair)
         new = np.flatnonzero(np.append(True, np.diff(pair[pointers]) > 0))
-        n = np.add.reduceat(weight[pointers], new)
+        n = np.add.reduceat(weight[pointers], new, dtype=np.int64)
         out = []
 
         def add(length: int, at: np.ndarray, n: np.ndarray) -> None:
@@ -234,7 +237,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     order = np.argsort(keys)
     blocks = total // BLOCK_SUFFIXES + 1
     dealt = docs.mapInArrow(_suffixes(blocks, keys[order], frequent["n"].to_numpy(np.int64)[order], most),
-                            "block long, rows binary")
+                            "block long, n long, rows binary")
     found = dealt.groupBy("block").applyInArrow(_phrases_of_block(least), "words array<long>, n long")
     return found.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
