@@ -146,13 +146,6 @@ def _shingles(words: int):
     return compute
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The shingle sets (doc, shingles) of the wanted documents."""
-    texts = docs.join(wanted.select("doc").distinct(), "doc", "left_semi")
-    schema = StructType([StructField("shingles", BinaryType())])
-    return stored(map_texts(texts, lambda: _shingles(words), "sets", schema).select("doc", "sets.shingles"), "sets")
-
-
 def _confirmed(similarity: Similarity):
     """Rows (a, b) of the pairs whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,19 +163,19 @@ def _numbers(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _remaining_parts(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+def _remaining_parts(buckets: DataFrame, sizes: DataFrame, classes: DataFrame) -> DataFrame:
     """Cut buckets that hold several classes into parts in which every two documents of different classes meet.
 
     The largest class of a bucket needs no comparison within itself, so only the
     others are dealt against all.
     """
     members = buckets.join(classes, buckets["doc"] == classes["node"], "left").select(
-        "key", "doc", "n_shingles", F.coalesce("component", "doc").alias("class"))
+        "key", "doc", F.coalesce("component", "doc").alias("class"))
     apart = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    members = stored(members.join(apart.select("key"), "key"), "apart")
+    members = stored(members.join(apart.select("key"), "key").join(sizes, "doc"), "apart")
     parts = F.greatest(F.ceil(F.count("*") / PART_DOCUMENTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES))
-    sizes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("key").agg(F.max_by("class", F.struct("n", "class")).alias("main"))
+    classes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
+    main = classes.groupBy("key").agg(F.max_by("class", F.struct("n", "class")).alias("main"))
     members = members.join(main, "key").withColumn("loose", F.col("class") != F.col("main"))
     members = members.join(members.groupBy("key").agg(parts.alias("parts")), "key").join(
         members.where("loose").groupBy("key").agg(parts.alias("loose_parts")), "key")
@@ -216,26 +209,30 @@ def near_duplicates(df: DataFrame, similarity: Similarity = Similarity(), key: s
     links = stored(owned.where("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct(), "links")
     single = stored(owned.where("doc = first").select("doc", "n_shingles", "bands", "signature").distinct(), "single")
 
-    keys = single.select("doc", "n_shingles", F.explode("bands").alias("key"))
+    keys = single.select("doc", F.explode("bands").alias("key"))
     heads = keys.groupBy("key").agg(F.min("doc").alias("head"), F.max("doc").alias("last")).where("head <> last")
     buckets = stored(keys.join(heads.select("key", "head"), "key"), "buckets")
-    docs = docs.where("doc IS NOT NULL")
 
-    # Every document meets the one that heads most of its buckets.
+    # Every document meets the one that heads most of its buckets; texts move once to become sets.
     shares = buckets.where("doc <> head").groupBy("doc", "head").agg(F.count("*").alias("n"))
     nearest = stored(shares.groupBy("doc").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("head")), "nearest")
-    sets = _full_sets(docs, nearest.select("doc").union(nearest.select("head")), similarity.words)
-    pairs = nearest.join(sets.toDF("doc", "own"), "doc").join(sets.toDF("head", "other"), "head").select(
-        "doc", "head", "own", "other")
+    alone = buckets.select("head").distinct().join(nearest.select("doc"), F.col("head") == F.col("doc"), "left_anti")
+    nearest = nearest.union(alone.select("head", F.lit(None).cast("long")))
+    sets = map_texts(docs.where("doc IS NOT NULL").join(nearest, "doc"), lambda: _shingles(similarity.words), "sets",
+                     StructType([StructField("shingles", BinaryType())]))
+    sets = stored(sets.select("doc", "head", "sets.shingles"), "sets")
+    heads = sets.join(nearest.select("head").distinct(), F.col("doc") == nearest["head"], "left_semi")
+    pairs = sets.join(heads.select(F.col("doc").alias("head"), F.col("shingles").alias("other")), "head").select(
+        "doc", "head", "shingles", "other")
     links = links.union(stored(pairs.mapInArrow(_confirmed(similarity), "a long, b long"), "links"))
 
     # What is still apart in a bucket meets in parts, by signature first and then in full.
-    parts = _remaining_parts(buckets.select("key", "doc", "n_shingles"), connected_components(links))
+    parts = _remaining_parts(buckets, single.select("doc", "n_shingles"), connected_components(links))
     rows = parts.join(single.select("doc", "signature"), "doc").select(
         "part", "doc", "class", "n_shingles", "loose", "signature")
     close = stored(rows.repartition("part").sortWithinPartitions("part").mapInArrow(
         _with_partner(similarity), "part long, doc long, class long"), "close")
-    rows = close.join(_full_sets(docs, close, similarity.words), "doc").select("part", "doc", "class", "shingles")
+    rows = close.join(sets, "doc").select("part", "doc", "class", "shingles")
     more = rows.repartition("part").sortWithinPartitions("part").mapInArrow(_links_of_parts(similarity), "a long, b long")
 
     found = connected_components(links.union(more))
