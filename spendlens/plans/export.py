@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.functions.money import round_money, to_double
@@ -21,6 +23,7 @@ from spendlens.plans import kpis
 from spendlens.plans import panel as P
 from spendlens.session import materialize
 from spendlens.sources.files import read_csv, run_sql_file, write_csv
+from spendlens.sources.tables import load_delimited_tables
 
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("department_name", T.StringType()),
@@ -93,6 +96,38 @@ def kpi_export_local(spark: SparkSession, tables, out_dir: str) -> DataFrame:
     return spark.createDataFrame(status, "kpi string, rows long, error string")
 
 
+MOVING_LOCAL_SCHEMA = T.StructType([*MONTHLY_LOCAL_SCHEMA.fields, T.StructField("moving_avg_3m", T.DoubleType())])
+TOP_LOCAL_SCHEMA = T.StructType([
+    T.StructField("benefit_name", T.StringType()), T.StructField("employee_id", T.LongType()),
+    T.StructField("full_name", T.StringType()), T.StructField("total_spend", T.DoubleType()),
+    T.StructField("pos", T.LongType())])
+LOCAL_KPIS = {"monthly_department_spend_local": MONTHLY_LOCAL_SCHEMA, "monthly_moving_average_local": MOVING_LOCAL_SCHEMA,
+              "top_spenders_by_benefit_local": TOP_LOCAL_SCHEMA}
+STACKED_COLUMNS = {"month": "date", "group_name": "string", "employee_id": "long", "full_name": "string",
+                   "total_spend": "double", "moving_avg_3m": "double", "pos": "long"}
+
+
+def kpi_export_local_from_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Build the three file-job KPIs from raw semicolon text files and return what was written, in one table.
+
+    Writes each KPI and ``status`` (rows written or the error of each KPI) as CSV below
+    ``out_dir``; a KPI that failed, for example because its file is missing, has no rows here.
+    Columns: kpi, month, group_name (department or benefit), employee_id, full_name,
+    total_spend, moving_avg_3m, pos; NULL where a KPI has no such column.
+    """
+    status = kpi_export_local(spark, load_delimited_tables(spark, folder), out_dir)
+    write_csv(status, os.path.join(out_dir, "status"), single_file=True)
+    written = {r["kpi"] for r in status.collect() if r["error"] is None}
+
+    def stacked(kpi: str, schema: T.StructType) -> DataFrame:
+        rows = read_csv(spark, os.path.join(out_dir, kpi), schema) if kpi in written else spark.createDataFrame([], schema)
+        rows = rows.withColumnsRenamed({"department_name": "group_name", "benefit_name": "group_name"})
+        return rows.select(F.lit(kpi).alias("kpi"), *(
+            (F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in STACKED_COLUMNS.items()))
+
+    return reduce(DataFrame.union, (stacked(kpi, schema) for kpi, schema in LOCAL_KPIS.items()))
+
+
 def kpi_csv_roundtrip(spark: SparkSession, tables, out_dir: str) -> DataFrame:
     """Write the warehouse monthly KPI as CSV and read it back with typed columns."""
     path = os.path.join(out_dir, "monthly_department_spend")
@@ -133,3 +168,15 @@ SELECT 'monthly_moving_average_local', count(*), NULL FROM ({kpis.MONTHLY_MOVING
 UNION ALL
 SELECT 'top_spenders_by_benefit_local', count(*), NULL FROM ({kpis.TOP_SPENDERS_BY_BENEFIT_LOCAL_SQL})
 """
+
+KPI_EXPORT_LOCAL_FROM_FILES_SQL = f"""
+SELECT 'monthly_department_spend_local' AS kpi, month, department_name AS group_name, CAST(NULL AS BIGINT) AS employee_id,
+       CAST(NULL AS VARCHAR) AS full_name, total_spend, CAST(NULL AS DOUBLE) AS moving_avg_3m, CAST(NULL AS BIGINT) AS pos
+FROM ({kpis.MONTHLY_DEPARTMENT_SPEND_LOCAL_SQL})
+UNION ALL
+SELECT 'monthly_moving_average_local', month, department_name, NULL, NULL, total_spend, moving_avg_3m, NULL
+FROM ({kpis.MONTHLY_MOVING_AVERAGE_LOCAL_SQL})
+UNION ALL
+SELECT 'top_spenders_by_benefit_local', NULL, benefit_name, employee_id, full_name, total_spend, NULL, pos
+FROM ({kpis.TOP_SPENDERS_BY_BENEFIT_LOCAL_SQL})
+"""

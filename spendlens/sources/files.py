@@ -8,13 +8,18 @@ string.
 
 from __future__ import annotations
 
+import csv
 import os
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.functions.dates import parse_date
+
 # Read-side marker for a quoted empty field, so it stays distinct from an unquoted (NULL) one.
 _EMPTY_MARK = "\u0000empty\u0000"
 
@@ -74,32 +79,68 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How a delimited text file is written: its header line, its line ends, and quoted fields that span lines."""
+
+    header: str
+    line_end: str
+    spans_lines: bool
+
+
+def file_layouts(spark: SparkSession, path: str) -> dict[FileLayout, list[str]]:
+    """The files at ``path`` grouped by layout, found in one pass over their lines.
+
+    An odd number of quotes in a line means that a quoted field goes on in the next.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value",
+        F.monotonically_increasing_id().alias("line"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    files = lines.groupBy("file").agg(F.min_by("value", F.struct("block", "line")).alias("header"),
+                                      F.max(quotes % 2 == 1).alias("spans_lines"))
+    layouts: dict[FileLayout, list[str]] = {}
+    for row in files.orderBy("file").toLocalIterator():
+        header = row["header"].removeprefix("\ufeff")
+        layout = FileLayout(header.removesuffix("\r"), "\r\n" if header.endswith("\r") else "\n", row["spans_lines"])
+        layouts.setdefault(layout, []).append(row["file"])
+    return layouts
+
+
 def read_delimited(spark: SparkSession, path: str, columns: dict[str, T.DataType], sep: str = ";") -> DataFrame:
-    """Read a raw delimited file by header *name* and type its columns.
+    """Read raw delimited text files by header *name* and type their columns.
 
-    Fields are read as text, selected by the names in ``columns`` whatever
-    their order in the file, and converted with ``try_cast`` so a bad value
-    becomes NULL instead of failing the job.  Files read together need the
-    same header; one with another column order fails the read.
+    ``path`` is a file or a folder of files.  Each file's own header decides where
+    its columns are; files of one layout are read together, and only those with
+    quoted line breaks are read whole, the others in splits.  An empty field is NULL,
+    other text is kept exactly, and a value that is not of its column's type (a date
+    that does not exist) becomes NULL instead of failing the job.
     """
     try:
-        raw = (spark.read.option("header", "true").option("sep", sep).option("encoding", "UTF-8")
-               .option("quote", '"').option("escape", '"').option("multiLine", "true")
-               .option("enforceSchema", "false").csv(path))
+        layouts = file_layouts(spark, path)
     except AnalysisException as exc:
         raise FileNotFoundError(f"input not found: {path}") from exc
-    header = {c.lstrip("\ufeff").strip(): c for c in raw.columns}
-    missing = [c for c in columns if c not in header]
-    if missing:
-        raise ValueError(f"{path}: header lacks columns {missing}")
+    if not layouts:
+        raise FileNotFoundError(f"no file with a header at {path}")
 
     def typed(name: str, dtype: T.DataType):
-        text = F.regexp_replace(F.col(f"`{header[name]}`"), r"\r\z", "")
         if isinstance(dtype, T.StringType):
-            return text.alias(name)
-        return F.trim(text).try_cast(dtype).alias(name)
-
-    return raw.select(*[typed(c, t) for c, t in columns.items()])
+            return F.col(name)
+        text = F.trim(name)
+        return (parse_date(text) if isinstance(dtype, T.DateType) else text.try_cast(dtype)).alias(name)
+
+    tables = []
+    for layout, files in layouts.items():
+        names = [n.strip() for n in next(csv.reader([layout.header], delimiter=sep))]
+        missing = [c for c in columns if names.count(c) != 1]
+        if missing:
+            raise ValueError(f"{files[0]}: the header does not name these columns once: {missing}")
+        fields = T.StructType([T.StructField(n if n in columns else f"_other_{i}", T.StringType()) for i, n in enumerate(names)])
+        raw = spark.read.schema(fields).option("header", "true").option("sep", sep).option("encoding", "UTF-8").option(
+            "escape", '"').option("lineSep", layout.line_end).option("multiLine", layout.spans_lines).option(
+            "maxCharsPerColumn", "-1").csv(files)
+        tables.append(raw.select(*[typed(c, t) for c, t in columns.items()]))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def run_sql_file(spark: SparkSession, path: str, **params) -> DataFrame:

@@ -12,6 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spendlens.session import work_dir
+from spendlens.sources.files import read_delimited
+
 TXNS = "benefit_txns"
 EMPLOYEES = "employees"
 DEPARTMENTS = "departments"
@@ -139,11 +142,10 @@ class CatalogTables(SpendTables):
 
 
 class DelimitedTables(SpendTables):
-    """The input tables as raw delimited text files ``<folder>/<name>.csv`` with a header.
+    """The input tables as raw delimited text: ``<folder>/<name>.csv``, each a file or a folder of files.
 
-    Columns are picked by header name (the file's column order does not
-    matter) and typed with ``try_cast``: a value that does not parse, such
-    as a bad date, becomes NULL.
+    Columns are picked by the names in each file's header.  The text of a table is
+    parsed once: its typed rows are kept as Parquet in the shared folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sep: str = ";"):
@@ -152,10 +154,10 @@ class DelimitedTables(SpendTables):
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            from spendlens.sources.files import read_delimited
             columns = {f.name: f.dataType for f in SCHEMAS[name].fields}
-            self._cache[name] = read_delimited(self._spark, os.path.join(self.folder, f"{name}.csv"), columns,
-                                               self.sep)
+            typed = work_dir(self._spark, f"typed-{name}")
+            read_delimited(self._spark, os.path.join(self.folder, f"{name}.csv"), columns, self.sep).write.parquet(typed)
+            self._cache[name] = self._spark.read.schema(SCHEMAS[name]).parquet(typed)
         return self._cache[name]
 
 
