@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import quality, versions
-from spendlens.plans import enrich, export, features, forecast, ingest, kpis, refresh, reports
+from spendlens.plans import (daily, enrich, export, features, forecast, ingest, kpis, reconciliation, refresh, reports,
+                             upcoming, usage)
 from spendlens.session import materialize, work_dir
 from spendlens.sources.tables import LANDING, TXNS, load_tables, table_path
 from spendlens.streaming import landing as stream_landing
@@ -356,6 +357,38 @@ def multi_step_baseline_forecast(spark: SparkSession, tables_dir: str) -> DataFr
     return forecast.multi_step_baseline_forecast(_panel(spark, tables_dir))
 
 
+def upcoming_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast for the month after the last observed one, with models trained on every labelled row."""
+    return upcoming.upcoming_month_forecast(spark, _panel(spark, tables_dir), work_dir(spark, "upcoming"))
+
+
+# --- Use of benefits and reconciliation -------------------------------------------------
+
+def outlier_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose all-time spend on a benefit lies far above what is usual for it."""
+    t = _t(spark, tables_dir)
+    return usage.outlier_spenders(t.txns, t.employees, t.benefits)
+
+
+def benefit_use_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of staff using each benefit and their spend, per department and job title."""
+    t = _t(spark, tables_dir)
+    return usage.benefit_use_by_role(t.txns, t.employees, t.departments, t.benefits)
+
+
+def spend_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the joins drop or multiply between stored spend and the department KPI, per month."""
+    t = _t(spark, tables_dir)
+    return reconciliation.spend_reconciliation(t.txns, t.employees, t.departments)
+
+
+def daily_spend_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge inbound files into the transactions and publish the renewed KPIs together."""
+    t = _t(spark, tables_dir)
+    return daily.daily_spend_refresh(spark, t.txns, t.landing, t.employees, t.departments, t.benefits,
+                                     work_dir(spark, "daily"))
+
+
 # --- Exports and SQL files ------------------------------------------------------------
 
 def kpi_export_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

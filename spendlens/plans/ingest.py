@@ -44,11 +44,12 @@ def merge_candidates(base: DataFrame, accepted: DataFrame) -> DataFrame:
     """Stack stored rows and accepted inbound rows as upsert candidates.
 
     ``base`` is either the raw transaction table (with ``loaded_at``) or a
-    previously merged table (with ``updated_at`` and ``source``).
+    previously merged table (with ``updated_at``, ``source`` and perhaps ``line_id``).
     """
     if "updated_at" in base.columns:
+        line = F.col("line_id") if "line_id" in base.columns else F.lit(None).cast("long")
         stored = base.select("txn_id", "employee_id", "benefit_id", "txn_date", "amount", "updated_at", "source",
-                             F.lit(None).cast("long").alias("line_id"))
+                             line.alias("line_id"))
     else:
         stored = base.select("txn_id", "employee_id", "benefit_id", "txn_date", "amount",
                              F.col("loaded_at").alias("updated_at"), F.lit("fact").alias("source"),
@@ -60,23 +61,31 @@ def merge_candidates(base: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def upsert(base: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Merge accepted inbound rows into the stored ones; see :func:`newest`.
+
+    Merging the same inbound rows into the result again changes nothing.
+    """
+    return newest(merge_candidates(base, accepted)).select(*MERGED_COLUMNS)
+
+
+def newest(candidates: DataFrame) -> DataFrame:
     """Keep, per txn_id, the newest candidate: latest updated_at, then an inbound row, then the
-    larger line id.  Merging the same inbound rows into the result again changes nothing.
+    larger line id.  Columns: those of the merged table and ``line_id``.
 
     Two hash aggregations with 64-bit ordering keys: first the largest line id
     within each (txn_id, updated_at, source), then the latest (updated_at,
     source) per txn_id.  Both combine map-side, so a txn_id with very many
     candidates is never gathered in one task.
     """
-    cands = merge_candidates(base, accepted).withColumns({
+    cands = candidates.withColumns({
         "_landing": (F.col("source") == "landing").cast("long"),
         "_line": F.coalesce("line_id", F.lit(-1).cast("long"))})
     cands = cands.withColumn("_when", F.unix_micros("updated_at") * 2 + F.col("_landing"))
-    values = ["employee_id", "benefit_id", "txn_date", "amount", "updated_at", "_landing"]
+    values = ["employee_id", "benefit_id", "txn_date", "amount", "updated_at", "_landing", "line_id"]
     per_version = cands.groupBy("txn_id", "_when").agg(*[F.max_by(c, "_line").alias(c) for c in values])
     best = per_version.groupBy("txn_id").agg(*[F.max_by(c, "_when").alias(c) for c in values])
     return best.withColumn("source", F.when(F.col("_landing") == 1, "landing").otherwise("fact")).select(
-        *MERGED_COLUMNS)
+        *MERGED_COLUMNS, "line_id")
 
 
 def upsert_landing_into_txns(spark: SparkSession, txns: DataFrame, landing: DataFrame, out_dir: str) -> DataFrame:

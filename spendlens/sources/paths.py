@@ -25,3 +25,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _status(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``."""
+    fs, hpath = _status(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    fs, hpath = _status(spark, path)
+    fs.create(hpath, False).close()
