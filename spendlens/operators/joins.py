@@ -2,8 +2,7 @@
 
 The plan states the join only.  At run time Spark broadcasts a side that it has
 measured to be under ``spark.sql.autoBroadcastJoinThreshold`` bytes, and splits the
-partitions of skewed keys otherwise.  The streaming join, for which adaptive
-execution is off, checks sizes and finds hot keys with the helpers below.
+partitions of skewed keys otherwise.
 """
 
 from __future__ import annotations
@@ -13,36 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_MAX_ROWS = 200_000
-DEFAULT_HOT_KEY_ROWS = 2_000_000
-DEFAULT_HOT_KEY_LIMIT = 32
-
-# Session settings that override the defaults, e.g. per cluster size.
-BROADCAST_MAX_ROWS_CONF = "spark.spendlens.join.broadcastMaxRows"
-HOT_KEY_ROWS_CONF = "spark.spendlens.join.hotKeyRows"
-
-
-def setting(df: DataFrame, key: str, default: int) -> int:
-    value = df.sparkSession.conf.get(key, None)
-    return int(value) if value not in (None, "") else default
-
-
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (checked with a bounded scan)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def hot_keys(fact: DataFrame, key: str, min_rows: int, limit: int = DEFAULT_HOT_KEY_LIMIT) -> list:
-    """Up to ``limit`` non-NULL key values holding more than ``min_rows`` fact rows.
-
-    The per-key counts are combined map-side before the shuffle, so this is
-    cheap even when one key holds a large share of all rows.
-    """
-    rows = (fact.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") > min_rows)
-            .orderBy(F.desc("count")).limit(limit).collect())
-    return [r[key] for r in rows]
-
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on the shared column ``key``.

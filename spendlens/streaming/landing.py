@@ -1,11 +1,12 @@
 """Continuous ingest of inbound file lines.
 
-Each micro-batch stores the header lines it brings (one small row per file),
-then classifies its data lines against every header seen so far, with the
-same rules as the batch parser.  A file's header must arrive in the same
-batch as its data lines or earlier.  Accepted rows, rejected lines and
-headers are written to ``batch_id=<n>`` folders; a batch that is replayed
-after a failure overwrites its own folders, so every line lands exactly once.
+Each micro-batch stores the header lines it brings in a folder for each file,
+then classifies its data lines with the same rules as the batch parser, reading
+only the headers of its own files: what a batch costs does not grow with the files
+seen before.  A file's header must arrive in the same batch as its data lines or
+earlier.  Accepted rows and rejected lines are written to ``batch_id=<n>`` folders;
+a batch that is replayed after a failure overwrites them, so every line lands
+exactly once, and a header stored twice counts once.
 """
 
 from __future__ import annotations
@@ -33,6 +34,19 @@ def _stored(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(root).drop("batch_id")
 
 
+def _store_headers(batch: DataFrame, root: str) -> None:
+    headers = batch.where(F.col("line_no") == 1).withColumn("file", F.sha2("file_name", 256))
+    headers.write.mode("append").partitionBy("file").parquet(root)
+
+
+def _own_headers(batch: DataFrame, root: str) -> DataFrame:
+    """The stored header lines of the batch's files."""
+    spark = batch.sparkSession
+    files = batch.select(F.sha2("file_name", 256)).distinct().toLocalIterator()
+    folders = [path for path in (f"{root}/file={row[0]}" for row in files) if is_dir(spark, path)]
+    return spark.read.schema(LANDING_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], LANDING_SCHEMA)
+
+
 def run_landing_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Process every line available at ``source`` now, then stop (call again to resume).
@@ -44,17 +58,12 @@ def run_landing_ingest(spark: SparkSession, source: str, out_dir: str, checkpoin
     quarantine_root = os.path.join(out_dir, "quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         batch = batch.select(*LANDING_SCHEMA.fieldNames())
-        batch.where(F.col("line_no") == 1).write.mode("overwrite").parquet(_batch_dir(headers_root, batch_id))
-        earlier = _stored(session, headers_root, LANDING_SCHEMA)
-        lines = batch.where(F.col("line_no") > 1).unionByName(earlier)
-        classified = L.classify_lines(lines).persist()
-        try:
-            L.accepted_rows(classified).write.mode("overwrite").parquet(_batch_dir(accepted_root, batch_id))
-            L.rejected_lines(classified).write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
-        finally:
-            classified.unpersist()
+        _store_headers(batch, headers_root)
+        lines = batch.where(F.col("line_no") > 1)
+        classified = L.classify_lines(lines.unionByName(_own_headers(lines, headers_root)))
+        L.accepted_rows(classified).write.mode("overwrite").parquet(_batch_dir(accepted_root, batch_id))
+        L.rejected_lines(classified).write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
 
     query = (stream_table(spark, source, LANDING_SCHEMA, max_files_per_trigger)
              .writeStream.foreachBatch(process)

@@ -5,92 +5,54 @@ dimensions and aggregated by (month, department_name) with no watermark:
 a row loaded long after its date still updates the month it belongs to.
 The aggregate state is bounded by months x departments and lives in the
 checkpoint, so a restart neither loses nor double counts rows.  Each
-micro-batch rewrites the output table with the complete current result,
-which makes a replayed batch harmless.
+micro-batch publishes the complete current result as a run of its own, so
+readers always find a whole table and a replayed batch is harmless.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_start
 from spendlens.functions.money import round_money, to_double
-from spendlens.operators.joins import (
-    BROADCAST_MAX_ROWS_CONF,
-    DEFAULT_BROADCAST_MAX_ROWS,
-    DEFAULT_HOT_KEY_ROWS,
-    HOT_KEY_ROWS_CONF,
-    hot_keys,
-    is_small,
-    setting,
-)
 from spendlens.plans import panel as P
+from spendlens.sources.published import Publication, published_table
 from spendlens.sources.tables import TXN_SCHEMA
 from spendlens.streaming.sources import stream_table
 
+# Parts into which every employee's transactions are dealt before the join.
+SALTS = 16
+
 
-def live_monthly_totals(stream: DataFrame, employees: DataFrame, departments: DataFrame,
-                        broadcast_max_rows: int | None = None, hot_employee_ids: list | None = None) -> DataFrame:
+def live_monthly_totals(stream: DataFrame, employees: DataFrame, departments: DataFrame, salts: int = SALTS) -> DataFrame:
     """Streaming aggregate (month, department_name, total) with inner-join semantics.
 
-    The employee-department table is broadcast when a bounded count shows it
-    is small.  Otherwise the stream is joined by shuffle, except for
-    ``hot_employee_ids`` (for example a pooled card found in the stored
-    table), whose rows are joined against a broadcast of just their
-    dimension rows so that no micro-batch task receives a hot key whole.
+    Adaptive execution, which splits skewed partitions, is off in streams.  So every employee's
+    rows are dealt over ``salts`` parts by transaction id, and the dimension holds a copy for each
+    part: whoever has many transactions, now or later, spreads over as many tasks.
     """
-    if broadcast_max_rows is None:
-        value = employees.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-        broadcast_max_rows = int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
-    ed = P.employee_departments(employees, departments).select("employee_id", "department_name")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    ed = P.employee_departments(employees, departments).select("employee_id", "department_name", parts.alias("part"))
     rows = stream.where(F.col("employee_id").isNotNull()).select(
-        "employee_id", month_start("txn_date").alias("month"), "amount")
-    if is_small(ed, broadcast_max_rows):
-        joined = rows.join(F.broadcast(ed), "employee_id")
-    elif hot_employee_ids:
-        is_hot = F.col("employee_id").isin(list(hot_employee_ids))
-        hot_ed = ed.where(is_hot)
-        if is_small(hot_ed, broadcast_max_rows):
-            joined = (rows.where(is_hot).join(F.broadcast(hot_ed), "employee_id")
-                      .unionByName(rows.where(~is_hot).join(ed, "employee_id")))
-        else:
-            joined = rows.join(ed, "employee_id")
-    else:
-        joined = rows.join(ed, "employee_id")
-    return joined.groupBy("month", "department_name").agg(F.sum("amount").alias("total"))
-
-
-def hot_employees(stored_txns: DataFrame, employees: DataFrame, departments: DataFrame) -> list:
-    """Hot employee ids worth splitting off in the stream join, from the stored transactions.
-
-    Empty when the employee-department table will be broadcast anyway.
-    """
-    conf = stored_txns.sparkSession.conf
-    limit = int(conf.get(BROADCAST_MAX_ROWS_CONF, None) or DEFAULT_BROADCAST_MAX_ROWS)
-    ed = P.employee_departments(employees, departments)
-    if is_small(ed, limit):
-        return []
-    return hot_keys(stored_txns, "employee_id", setting(stored_txns, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS))
+        "employee_id", F.pmod(F.xxhash64("txn_id"), F.lit(salts)).cast("int").alias("part"),
+        month_start("txn_date").alias("month"), "amount")
+    return rows.join(ed, ["employee_id", "part"]).groupBy("month", "department_name").agg(F.sum("amount").alias("total"))
 
 
 def run_monthly_spend(spark: SparkSession, source: str, employees: DataFrame, departments: DataFrame,
-                      out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                      hot_employee_ids: list | None = None) -> None:
+                      out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Consume every transaction file available at ``source`` now, then stop (call again to resume).
 
-    The current table is written to ``monthly/`` below ``out_dir``.
+    The current table is published as ``monthly`` in the store ``out_dir``.
     """
-    target = os.path.join(out_dir, "monthly")
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("month", "department_name", to_double(round_money("total")).alias("total_spend"))
-        out.write.mode("overwrite").parquet(target)
+        run = Publication(batch.sparkSession, out_dir)
+        run.write("monthly", batch.select("month", "department_name", to_double(round_money("total")).alias("total_spend")))
+        run.publish()
 
     stream = stream_table(spark, source, TXN_SCHEMA, max_files_per_trigger)
-    query = (live_monthly_totals(stream, employees, departments, hot_employee_ids=hot_employee_ids)
+    query = (live_monthly_totals(stream, employees, departments)
              .writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -99,5 +61,8 @@ def run_monthly_spend(spark: SparkSession, source: str, employees: DataFrame, de
 
 
 def monthly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The published monthly table (month, department_name, total_spend)."""
-    return spark.read.parquet(os.path.join(out_dir, "monthly"))
+    """The newest published table (month, department_name, total_spend)."""
+    table = published_table(spark, out_dir, "monthly")
+    if table is None:
+        raise FileNotFoundError(f"no monthly table has been published in {out_dir}")
+    return table

@@ -154,21 +154,42 @@ def test_landing_stream_replays_a_failed_batch_once(spark, small_dir, monkeypatc
     assert _rows(stream_landing.quarantine_table(spark, out)) == _rows(ingest.landing_quarantine(landing))
 
 
-def test_monthly_stream_with_hot_key_split(spark, small_dir):
-    from spendlens.operators import joins
+def test_monthly_stream_spreads_every_employee(spark, small_dir):
+    """Without broadcast joins, the rows of the busiest employee reach several tasks and all count once."""
     t = load_tables(spark, small_dir)
-    hot = joins.hot_keys(t.txns, "employee_id", t.txns.count() // 20)
-    assert hot
-    run = _scratch("monthly-hot")
+    busiest = t.txns.where("employee_id IS NOT NULL").groupBy("employee_id").count().orderBy(F.desc("count")).first()[0]
+    salted = t.txns.where(F.col("employee_id") == busiest).select(
+        F.pmod(F.xxhash64("txn_id"), F.lit(stream_monthly.SALTS)).alias("part")).groupBy("part").count().collect()
+    assert len(salted) == stream_monthly.SALTS
+    run = _scratch("monthly-salted")
     source, out, ckpt = (os.path.join(run, p) for p in ("source", "out", "checkpoint"))
     os.makedirs(source)
-    spark.conf.set(joins.BROADCAST_MAX_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for i, part in enumerate(_txn_stages(small_dir, 2)):
             pq.write_table(part, os.path.join(source, f"txns{i:03d}.parquet"))
-            stream_monthly.run_monthly_spend(spark, source, t.employees, t.departments, out, ckpt,
-                                             hot_employee_ids=hot)
+            stream_monthly.run_monthly_spend(spark, source, t.employees, t.departments, out, ckpt)
     finally:
-        spark.conf.unset(joins.BROADCAST_MAX_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     want = kpis.monthly_department_spend(t.txns, t.employees, t.departments).drop("share_pct")
     assert _rows(stream_monthly.monthly_table(spark, out).select(*want.columns)) == _rows(want)
+
+
+def test_landing_stream_reads_only_its_own_headers(spark, small_dir, monkeypatch):
+    table = pq.read_table(os.path.join(small_dir, "txn_landing.parquet"))
+    files = sorted(set(table.column("file_name").to_pylist()))[:4]
+    run = _scratch("landing-headers")
+    source, out, ckpt = (os.path.join(run, p) for p in ("source", "out", "checkpoint"))
+    os.makedirs(source)
+    own, seen = stream_landing._own_headers, []
+
+    def counted(batch, root):
+        headers = own(batch, root)
+        seen.append(headers.select("file_name").distinct().count())
+        return headers
+
+    monkeypatch.setattr(stream_landing, "_own_headers", counted)
+    for i, name in enumerate(files):
+        pq.write_table(pc.filter(table, pc.equal(table["file_name"], name)), os.path.join(source, f"{i}.parquet"))
+        stream_landing.run_landing_ingest(spark, source, out, ckpt)
+    assert seen == [1] * len(files)
