@@ -277,7 +277,7 @@ def _data(spark: SparkSession, tables_dir: str) -> features.ForecastData:
 
 def month_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly panel rows with one 0/1 column per observed month number except the smallest."""
-    return features.month_flags(_panel(spark, tables_dir))
+    return features.month_flags(materialize(_panel(spark, tables_dir)))
 
 
 def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from spendlens.functions.money import mean_of_present
 from spendlens.operators.joins import union_all
 from spendlens.plans import features as FE
 from spendlens.plans import models as M
+from spendlens.plans.reports import latest_rows
 from spendlens.sources.files import write_csv
 
 Z_95 = 1.96
@@ -167,9 +168,7 @@ def next_month_baseline_last_observed(panel: DataFrame, first_month: str = FE.DE
     Columns: department_name, base_month, total_spend, lag_1, lag_2, lag_3, pred_baseline.
     """
     rows = FE.with_series_features(FE.windowed_panel(panel, first_month, before))
-    latest = rows.agg(F.max("month").alias("month"))
-    at = rows.join(F.broadcast(latest), "month", "left_semi")
-    return at.select("department_name", F.col("month").alias("base_month"), "total_spend", "lag_1", "lag_2",
+    return latest_rows(rows).select("department_name", F.col("month").alias("base_month"), "total_spend", "lag_1", "lag_2",
                      "lag_3", mean_of_present("lag_1", "lag_2", "lag_3").alias("pred_baseline"))
 
 

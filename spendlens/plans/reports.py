@@ -26,14 +26,18 @@ def department_monthly_slice(panel: DataFrame, department_name: str = DEFAULT_DE
         "month", to_double("total").alias("total_spend"))
 
 
+def latest_rows(panel: DataFrame) -> DataFrame:
+    """The panel's rows at its greatest month, found in one pass: a month holds a row per department."""
+    months = panel.groupBy("month").agg(F.collect_list(F.struct(*panel.columns)).alias("rows"))
+    return months.orderBy(F.desc("month")).limit(1).select(F.inline("rows"))
+
+
 def latest_month_spend(panel: DataFrame) -> DataFrame:
     """Rows at the greatest month of the whole panel (not per department).
 
     Columns: month, department_name, total_spend.
     """
-    latest = panel.agg(F.max("month").alias("month"))
-    return (panel.join(F.broadcast(latest), "month", "left_semi")
-            .select("month", "department_name", to_double("total").alias("total_spend")))
+    return latest_rows(panel).select("month", "department_name", to_double("total").alias("total_spend"))
 
 
 def department_totals(panel: DataFrame) -> DataFrame:
@@ -120,16 +124,15 @@ def department_monthly_spend_filled(panel: DataFrame) -> DataFrame:
     spend for months without a row (``observed`` false).  Columns: month,
     department_name, total_spend, observed.
 
-    The month grid is generated per department from its own range, so its
-    size is departments x months, never fact-sized.
+    Each row is followed by the months up to the department's next row, so the panel is read once.
     """
-    ranges = panel.groupBy("department_name").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
-    grid = ranges.select("department_name", F.explode(
-        F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    joined = grid.join(panel, ["department_name", "month"], "left")
-    return joined.select("month", "department_name",
-                         F.coalesce(to_double("total"), F.lit(0.0)).alias("total_spend"),
-                         F.col("total").isNotNull().alias("observed"))
+    following = F.lead("month").over(Window.partitionBy("department_name").orderBy("month"))
+    last = F.coalesce(F.add_months(following, -1), F.col("month"))
+    rows = panel.withColumn("_months", F.sequence("month", last, F.expr("INTERVAL 1 MONTH"))).select(
+        "department_name", F.posexplode("_months").alias("_gap", "month"), "total")
+    observed = F.col("_gap") == 0
+    return rows.select("month", "department_name",
+                       F.when(observed, to_double("total")).otherwise(0.0).alias("total_spend"), observed.alias("observed"))
 
 
 def department_names(tables) -> list[str]:

@@ -1,14 +1,18 @@
 """Forecast jobs: SQL cross-checks, least squares against NumPy, forest laws."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spendlens import jobs
 from spendlens.plans import export, features, forecast, models, reports
+from spendlens.plans import panel as P
 from spendlens.sources.tables import load_tables
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
+from tests.fixtures import series_tables
 
 CASES = [
     ("forecast_features", features.FORECAST_FEATURES_SQL),
@@ -107,3 +111,43 @@ def test_backtest_last_origin_reproduces_comparison(odd_data):
     for model in (models.BASELINE, models.LINEAR, models.FOREST):
         assert last[model]["test_rows"] == cmp[model]["test_rows"]
         assert last[model]["mse"] == pytest.approx(cmp[model]["mse"], rel=1e-6)
+
+
+@pytest.fixture(scope="module")
+def series(spark):
+    """Departments A and B, January to July 2024: A spends 10, 20, ..., 70 and B twice that."""
+    return P.local_panel(*series_tables(spark))
+
+
+def test_month_flags_by_hand(series):
+    rows = features.month_flags(series)
+    assert rows.columns == ["department_name", "month", "month_num", *(f"m_{n}" for n in range(2, 8))]
+    assert sorted(tuple(r)[0:1] + tuple(r)[2:] for r in rows.collect()) == [
+        (d, m, *(int(m == n) for n in range(2, 8))) for d in "AB" for m in range(1, 8)]
+
+
+def test_predictions_by_hand(series):
+    fitted = forecast.fit_models(features.prepare(series))
+    june, labels = dt.date(2024, 6, 1), {"A": 70.0, "B": 140.0}
+    # The training rows are April and May; June's flag is 0 there and has no weight.
+    x = np.array([[s * (m - 1), s * (m - 2), s * (m - 3), s * (m - 1), m == 4, m == 5] for s in (10, 20) for m in (4, 5)], float)
+    y = np.array([s * (m + 1.0) for s in (10, 20) for m in (4, 5)])
+    weights = np.linalg.pinv(x - x.mean(axis=0)) @ (y - y.mean())
+    forest = {}
+    for r in forecast.next_month_predictions(fitted).collect():
+        s = 10 if r.department_name == "A" else 20
+        assert tuple(r)[:8] == (r.department_name, june, 6.0 * s, 5.0 * s, 5.0 * s, 4.0 * s, 3.0 * s, 4.0 * s)
+        want = y.mean() + (np.array([5 * s, 4 * s, 3 * s, 5 * s, 0, 0]) - x.mean(axis=0)) @ weights
+        assert r.pred_linear == pytest.approx(want, rel=1e-6) and y.min() <= r.pred_rf <= y.max()
+        forest[r.department_name] = r.pred_rf
+    low, high = min([*forest.values(), 70.0]), max([*forest.values(), 140.0])
+    got = sorted(map(tuple, forecast.test_month_actual_vs_predicted(fitted).collect()))
+    assert got == [(d, labels[d], forest[d], labels[d] - forest[d], low, high) for d in "AB"]
+
+
+def test_latest_month_by_hand(series):
+    assert sorted(tuple(r)[1:] for r in reports.latest_month_spend(series).collect()) == [("A", 70.0), ("B", 140.0)]
+    gaps = reports.department_monthly_spend_filled(series.where("month(month) IN (1, 4) OR department_name = 'B' AND month(month) = 2"))
+    assert sorted((r.department_name, r.month.month, r.total_spend, r.observed) for r in gaps.collect()) == [
+        ("A", 1, 10.0, True), ("A", 2, 0.0, False), ("A", 3, 0.0, False), ("A", 4, 40.0, True),
+        ("B", 1, 20.0, True), ("B", 2, 40.0, True), ("B", 3, 0.0, False), ("B", 4, 80.0, True)]
