@@ -8,6 +8,7 @@ and a document's ids are its chunks' ids in order.
 from __future__ import annotations
 
 import base64
+import re
 import string
 from collections.abc import Callable
 from functools import lru_cache
@@ -19,6 +20,8 @@ from spendlens.llm.text_arrays import U64, Texts
 
 # How byte-level BPE splits a text before merging bytes.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as that pattern knows it, in runs that its regular expression engine cannot take whole.
+_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 # First bytes of the UTF-8 characters among which all wide white space and word markers lie.
 _WIDE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _LETTER, _PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
@@ -140,7 +143,19 @@ def byte_bpe_chunks(ranks_file: str) -> DistinctChunks:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("corpus", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return DistinctChunks(lambda words: flattened([encoding.encode_ordinary(w) for w in words]), byte_bpe=True)
+
+    def encode(word: str) -> list[int]:
+        if len(word) < 20_000:
+            return encoding.encode_ordinary(word)
+        ids, at = [], 0
+        for run in _LONG_BLANKS.finditer(word):
+            # The pattern leaves the last blank to what follows and merges the others as one piece.
+            end = run.end() - (run.end() < len(word))
+            ids += encoding.encode_ordinary(word[at:run.start()]) + encoding._encode_single_piece(word[run.start():end])
+            at = end
+        return ids + encoding.encode_ordinary(word[at:])
+
+    return DistinctChunks(lambda words: flattened([encode(w) for w in words]), byte_bpe=True)
 
 
 def local_file(path: str) -> str:

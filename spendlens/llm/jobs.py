@@ -66,10 +66,7 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = work_dir(spark, "token-totals")
     documents = table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
-    cleaned = line_cleaning.clean_documents(documents).withColumn("cleaned", F.col("cleaning.clean_text"))
-    ranks, version = tokenizer_file(BYTE_BPE), "byte_bpe_50k"
-    counts = token_rollup.with_token_counts(cleaned.drop("cleaning"), ranks, version, "cleaned")
-    counts = token_rollup.with_token_counts(counts.withColumnRenamed("n_tokens", "n_cleaned"), ranks, version)
+    counts = token_rollup.with_cleaned_counts(documents, tokenizer_file(BYTE_BPE), "byte_bpe_50k")
     counts.write.parquet(f"{store}/counts")
     counts = spark.read.schema(counts.schema).parquet(f"{store}/counts")
     toxic = table(spark, tables_dir, "labels").where("toxic = 1").select("doc_id").distinct()

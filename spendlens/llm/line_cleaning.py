@@ -21,6 +21,12 @@ BOILERPLATE = (
     "all rights reserved", "licensed under", "released under the", "this work is licensed", "terms of service",
     "terms of use", "privacy policy", "cookie policy", "uses cookies", "accept cookies", "enable javascript",
     "javascript is disabled", "subscribe to our newsletter", "lorem ipsum",
+    "alle rechte vorbehalten", "lizenziert unter", "nutzungsbedingungen", "datenschutzerklärung", "verwendet cookies",
+    "cookies akzeptieren", "javascript aktivieren", "newsletter abonnieren",
+    "tous droits réservés", "sous licence", "conditions d'utilisation", "politique de confidentialité", "utilise des cookies",
+    "accepter les cookies", "activer javascript", "abonnez-vous à notre newsletter",
+    "todos los derechos reservados", "bajo licencia", "términos de uso", "política de privacidad", "utiliza cookies",
+    "aceptar cookies", "activar javascript", "suscríbete a nuestro boletín",
 )
 SENTENCE_MARKS = ".!?:;,\"'()…。！？：；，、।؟۔»”’"
 SYMBOLS = "#*$%&|<>"
@@ -123,6 +129,7 @@ def clean_lines(texts: Texts, rules: LineRules) -> list:
         marks[_found(data, _WIDE_MARKS)] = True
     pairs = np.zeros(len(data), bool)
     pairs[1:] = (data[1:] == 33) & (data[:-1] == 33)
+    pairs[texts.offsets[:-1][texts.offsets[:-1] < len(data)]] = False
     bad = _sums(_SEPARATOR[data], lines.starts, lines.ends) > rules.max_separator_share * size
     bad |= _sums(symbol, lines.starts, lines.ends) > rules.max_symbol_share * size
     bad |= _sums(pairs, lines.starts, lines.ends) > rules.max_shout_share * size
@@ -130,7 +137,9 @@ def clean_lines(texts: Texts, rules: LineRules) -> list:
     phrase_words = np.zeros(len(bad), np.int64)
     for phrase in BOILERPLATE:
         hits = _found(lowered, [phrase.encode()])
-        np.add.at(phrase_words, np.searchsorted(lines.starts, hits, side="right") - 1, len(phrase.split()))
+        line = np.searchsorted(lines.starts, hits, side="right") - 1
+        # The end of one document and the beginning of the next say nothing together.
+        np.add.at(phrase_words, line[hits + len(phrase.encode()) <= lines.ends[line]], len(phrase.split()))
     bad |= (phrase_words > 0) & ((size <= rules.max_notice_words)
                                  | (phrase_words >= rules.min_boilerplate_share * size))
     bad &= held

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from spendlens.llm.components import stored
-from spendlens.llm.text_arrays import LOWER, U64, Texts, as_texts, mix, text_slices
+from spendlens.llm.text_arrays import LOWER, U64, Texts, as_texts, mix, returning_memory, text_slices
 
 LONGEST = 4
 # Suffixes that a block holds on average, and that one pair of words may add to it.
@@ -236,8 +236,8 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     keys = frequent["key"].to_numpy(np.int64).view(U64)
     order = np.argsort(keys)
     blocks = total // BLOCK_SUFFIXES + 1
-    dealt = docs.mapInArrow(_suffixes(blocks, keys[order], frequent["n"].to_numpy(np.int64)[order], most),
-                            "block long, n long, rows binary")
+    deal = _suffixes(blocks, keys[order], frequent["n"].to_numpy(np.int64)[order], most)
+    dealt = docs.mapInArrow(returning_memory(deal), "block long, n long, rows binary")
     found = dealt.groupBy("block").applyInArrow(_phrases_of_block(least), "words array<long>, n long")
     return found.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -261,7 +261,7 @@ def collocations(df: DataFrame, rules: Collocations = Collocations(), lang: str
     rows count again, and an empty table gives no rows.
     """
     docs = df.select(F.coalesce(df[lang], F.lit("und")).alias("lang"), df[text].alias("text"))
-    words = docs.mapInArrow(_word_counts, "key long, lang string, word string, n long")
+    words = docs.mapInArrow(returning_memory(_word_counts), "key long, lang string, word string, n long")
     words = stored(words.groupBy("key", "lang", "word").agg(F.sum("n").alias("n")), "words")
     phrases = stored(phrase_counts(docs, words, rules.min_count), "phrases")
 

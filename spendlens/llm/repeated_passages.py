@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from spendlens.llm.row_blocks import pack_rows, unpack_rows
-from spendlens.llm.text_arrays import U64, Texts, as_texts, mix, text_slices
+from spendlens.llm.text_arrays import U64, Texts, as_texts, mix, returning_memory, text_slices
 
 LENGTH = 50
 # Bytes of text in one block, and triggers that a task gathers before it sends them.
@@ -296,10 +296,10 @@ def remove_repeated_passages(df: DataFrame, length: int = LENGTH, key: str = "do
     block = F.pmod(F.xxhash64(doc), F.lit(buckets)).alias("block")
     docs = df.select(block, doc.alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL")
 
-    triggers = docs.select("block", "text").mapInArrow(_send_triggers(length, buckets),
+    triggers = docs.select("block", "text").mapInArrow(returning_memory(_send_triggers(length, buckets)),
                                                        "bucket long, hashes binary, blocks binary")
     wanted = triggers.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        _repeated_triggers(buckets), "block long, key long")
+        returning_memory(_repeated_triggers(buckets)), "block long, key long")
     digests = docs.select("block", "doc", F.md5("text").alias("digest"))
     held = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(held, "digest").where("doc > first").select("block", F.col("doc").alias("key"),
@@ -309,7 +309,7 @@ def remove_repeated_passages(df: DataFrame, length: int = LENGTH, key: str = "do
         _send_phrases(length, buckets), "key long, doc long, place long, phrase binary")
     ranges = phrases.repartition(F.when(F.col("phrase").isNull(), F.col("doc")).otherwise(F.col("key")))
     ranges = ranges.sortWithinPartitions("key", "doc").mapInArrow(
-        _repeated_strings(length), "doc long, start long, end long")
+        returning_memory(_repeated_strings(length)), "doc long, start long, end long")
     ranges = ranges.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(buckets)))
 
     added = {text, *(f.name for f in RESULT)}

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from spendlens.llm.text_arrays import returning_memory
+
 # Rows that a task gathers before it packs them by block.
 GATHERED_BYTES = 24_000_000
 
@@ -40,7 +42,7 @@ def pack_rows(df: DataFrame) -> DataFrame:
         if held:
             yield from packed(held)
 
-    return df.mapInArrow(run, "block long, rows binary")
+    return df.mapInArrow(returning_memory(run), "block long, rows binary")
 
 
 def unpack_rows(blocks: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from spendlens.llm.components import connected_components, stored
 from spendlens.llm.row_blocks import pack_rows, unpack_rows
-from spendlens.llm.text_arrays import U64, Texts, distinct_per_document, map_texts, mix, shingle_hashes, text_slices
+from spendlens.llm.text_arrays import U64, Texts, distinct_per_document, map_texts, mix, returning_memory, shingle_hashes, text_slices
 
 # Most shingles in one tree, beyond which a group is spread over several.
 TREE_SHINGLES = 1_500_000
@@ -322,7 +322,7 @@ def _verified(texts: DataFrame, members: DataFrame, blocks: int, similarity: Sim
     rows = texts.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(
         _sets_of_members(similarity.words), "tree long, doc long, group long, shingles binary")
     rows = rows.repartition("tree").sortWithinPartitions("tree", "doc")
-    return rows.mapInArrow(_links_of_groups(similarity), "a long, b long")
+    return rows.mapInArrow(returning_memory(_links_of_groups(similarity)), "a long, b long")
 
 
 def _numbers(count: str) -> Column:
@@ -393,7 +393,7 @@ def similar_documents(df: DataFrame, similarity: Similarity = Similarity(), key:
     sizes = map_texts(docs, lambda: size, "size", StructType([StructField("n_shingles", LongType())]))
     sizes = stored(sizes.select("doc", "size.n_shingles"), "sizes")
     docs = docs.where("doc IS NOT NULL")
-    keys = docs.mapInArrow(_keys_of_batches(similarity), "key long, doc long, link long")
+    keys = docs.mapInArrow(returning_memory(_keys_of_batches(similarity)), "key long, doc long, link long")
     # A key whose sets are all above its band says nothing new: they share one of their own band too.
     pairs = keys.selectExpr("doc", "coalesce(link, first(doc) OVER (PARTITION BY key ORDER BY doc & 1, doc)) AS first")
     candidates = pairs.where("first & 1 = 0").selectExpr("shiftright(doc, 1) AS node", "shiftright(first, 1) AS first")

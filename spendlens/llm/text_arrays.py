@@ -7,9 +7,10 @@ only a single longer text makes a larger slice.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,22 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def returning_memory(run: Callable) -> Callable:
+    """Let a task's function give the memory that it freed back to the system when it ends.
+
+    Python workers outlive their tasks, and what they hold on to is missing elsewhere on the executor.
+    """
+    @wraps(run)
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return wrapped
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit integers (the splitmix64 finaliser)."""
     x = x ^ (x >> U64(30))
@@ -226,4 +243,4 @@ def map_texts(df: DataFrame, compute: Callable[[], Callable[[Texts], list]], res
                 yield pa.RecordBatch.from_arrays([*columns, pa.StructArray.from_arrays(arrays, names)],
                                                  [*(f.name for f in kept), result])
 
-    return df.mapInArrow(run, StructType([*kept, StructField(result, schema)]))
+    return df.mapInArrow(returning_memory(run), StructType([*kept, StructField(result, schema)]))

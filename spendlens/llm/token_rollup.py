@@ -3,7 +3,7 @@
 Totals are additive: an insert adds a document's tokens, a delete subtracts them
 and a revised count is a delete of the old and an insert of the new one.  A batch
 of changes is summed and written under its own name, so a repeated commit of the
-same batch changes nothing.
+same batch changes nothing.  Repeated rows of documents count again.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from spendlens.llm.chunk_table import byte_bpe_chunks, local_file
-from spendlens.llm.text_arrays import map_texts
+from spendlens.llm.line_cleaning import LineRules, clean_lines
+from spendlens.llm.text_arrays import as_texts, map_texts
 from spendlens.sources.paths import exists
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -30,6 +31,18 @@ def with_token_counts(df: DataFrame, ranks_file: str, version: str, text: str =
     return counted.select(*kept, "count.n_tokens", F.lit(version).alias("tokenizer"))
 
 
+def with_cleaned_counts(df: DataFrame, ranks_file: str, version: str, text: str = "text") -> DataFrame:
+    """Like ``with_token_counts``, and ``n_cleaned``: the tokens left once failed lines are removed."""
+    def counter():
+        chunks = byte_bpe_chunks(local_file(ranks_file))
+        return lambda texts: [chunks.counts(texts), chunks.counts(as_texts(clean_lines(texts, LineRules())[-1]))]
+
+    schema = StructType([StructField("n_tokens", LongType()), StructField("n_cleaned", LongType())])
+    counted = map_texts(df, counter, "count", schema, text)
+    kept = [c for c in df.columns if c not in (text, "count", "n_tokens", "n_cleaned", "tokenizer")]
+    return counted.select(*kept, "count.*", F.lit(version).alias("tokenizer"))
+
+
 def inserts(counts: DataFrame) -> DataFrame:
     return counts.select(*GROUP, F.lit(1).alias("sign"), "n_tokens")
 

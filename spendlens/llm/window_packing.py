@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from spendlens.llm.chunk_table import byte_bpe_chunks, local_file
-from spendlens.llm.text_arrays import text_slices
+from spendlens.llm.text_arrays import returning_memory, text_slices
 
 WINDOW_TOKENS = 2048
 # Tokens whose remainders are packed together; bounds a task's memory.
@@ -142,4 +142,4 @@ def pack_documents(df: DataFrame, ranks_file: str, end_id: int, capacity: int =
                     yield from batches_of(pool.pack(last=False))
         yield from batches_of(pool.pack(last=True))
 
-    return df.select(df[key], df[text].alias("text")).mapInArrow(run, schema)
+    return df.select(df[key], df[text].alias("text")).mapInArrow(returning_memory(run), schema)
