@@ -2,11 +2,11 @@
 
 Vectors become integers and their dimensions are split into lists of partial scores.
 
-1. Every block of candidates gives the best entries of each list, with their whole
+1. Every block of candidates gives its best entries in one of the lists, with their whole
    scores; the k-th best of all is a cutoff that the final k-th score cannot miss.
-2. The cutoff returns to the blocks.  A vector that reaches it must hold the m-th
-   part of it in one of the m lists, which selects sufficient entries.
-3. The whole scores of these entries are computed and the best k are kept.
+2. The cutoff returns to the blocks.  List after list, an entry's partial scores so far and
+   the norms of what is left bound its score; entries that cannot reach the cutoff drop out.
+3. The remaining scores of the sufficient entries are computed and the best k are kept.
 
 Queries meet candidates in blocks of fixed size, so neither side is collected.
 """
@@ -56,8 +56,30 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.nonzero(better | tied)[1].reshape(len(scores), k)
 
 
+def sufficient_entries(left: np.ndarray, right: np.ndarray, cutoff: np.ndarray, cuts: list[np.ndarray],
+                       skip: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of both sides whose inner product may reach the left row's cutoff, and those products.
+
+    ``cuts`` are the lists of dimensions; pairs marked in ``skip`` take no part.
+    """
+    score, alive, done = np.zeros((len(left), len(right))), ~skip, 0
+    for done, cut in enumerate(cuts, 1):
+        score += left[:, cut] @ right[:, cut].T
+        rest = np.concatenate([*cuts[done:], cut[:0]])
+        norms = [np.sqrt((side[:, rest] ** 2).sum(axis=1)) * (1 + 1e-9) for side in (left, right)]
+        alive &= score + norms[0][:, None] * norms[1] >= cutoff[:, None]
+        # Few entries left: their remaining scores are computed one by one.
+        if alive.mean() < 0.05:
+            break
+    rows, columns = np.nonzero(alive)
+    found = score[rows, columns]
+    for cut in cuts[done:]:
+        found += np.einsum("ij,ij->i", left[:, cut][rows], right[:, cut][columns])
+    return rows, columns, found
+
+
 def _entries(k: int, lists: int, with_cutoff: bool):
-    """Rows (query, vec, score) of pairs of blocks: the lists' best entries, or all that reach the cutoff."""
+    """Rows (query, vec, score) of pairs of blocks: the best entries of a list, or the best that reach the cutoff."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -69,19 +91,20 @@ def _entries(k: int, lists: int, with_cutoff: bool):
                 known = dict(row.get("cutoffs") or [])
                 cuts = np.array_split(np.arange(left.shape[1]), min(lists, left.shape[1]))
                 for at in range(0, len(queries), 256):
-                    q = queries[at:at + 256]
-                    partial = np.stack([left[at:at + 256][:, c] @ right[:, c].T for c in cuts])
-                    whole = partial.sum(axis=0)
+                    q, asked = queries[at:at + 256], left[at:at + 256]
                     own = q[:, None] == ids[None, :]
-                    whole[own] = partial[:, own] = -np.inf
                     if with_cutoff:
-                        cutoff = np.array([known.get(i, -np.inf) for i in q.tolist()], np.float64)[:, None]
-                        enough = (partial >= cutoff / len(cuts)).any(axis=0) & (whole >= cutoff)
-                        whole = np.where(enough, whole, -np.inf)
-                        chosen = _best(whole, ids, k)
+                        cutoff = np.array([known.get(i, -np.inf) for i in q.tolist()], np.float64)
+                        r, c, found = sufficient_entries(asked, right, cutoff, cuts, own)
+                        score = np.full(own.shape, -np.inf)
+                        score[r, c] = found
+                        chosen = _best(score, ids, k)
+                        score = np.take_along_axis(score, chosen, axis=1)
                     else:
-                        chosen = np.concatenate([_best(p, ids, k) for p in partial], axis=1)
-                    score = np.take_along_axis(whole, chosen, axis=1)
+                        cut = cuts[int(ids[0]) % len(cuts)]
+                        chosen = _best(np.where(own, -np.inf, asked[:, cut] @ right[:, cut].T), ids, k)
+                        score = np.einsum("id,ijd->ij", asked, right[chosen])
+                        score[np.take_along_axis(own, chosen, axis=1)] = -np.inf
                     r, c = np.nonzero(np.isfinite(score))
                     yield pa.RecordBatch.from_arrays([
                         pa.array(np.full(len(r), row["q_size"])), pa.array(np.full(len(r), row["q_first"])),
