@@ -7,9 +7,9 @@ equal strings lie in phrases with an equal trigger.  Three steps follow:
 1. Parse.  Only the triggers' hashes are exchanged; those seen in one document only
    cannot belong to a repeated string and drop out.
 2. Dictionary.  The remaining phrases, equal ones of a block of documents once, go
-   to the task of their trigger.  There the phrases' suffixes are ordered by their
-   first ``length`` bytes (by hash, as only equality matters) and by document,
-   which shows for every string the first document that holds it.
+   to the task of their trigger.  There the distinct phrases form a dictionary whose
+   suffix array brings equal strings together; the parse, which lists each phrase's
+   documents in order, shows the first document that holds them.
 3. Corpus.  The repeated strings' byte ranges return to their documents and are cut.
 """
 
@@ -187,53 +187,91 @@ def packed_place(at: np.ndarray, count: np.ndarray, left: np.ndarray) -> np.ndar
     return at << 16 | count << 8 | left
 
 
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the suffixes with at least ``length`` bytes by as many first bytes, found by doubling prefixes."""
+    rank, width, bits = data.astype(U64), 1, 8
+    while width < length:
+        step = min(width, length - width)
+        rank = rank[:-step] << U64(bits) | rank[step:]
+        width, bits = width + step, 2 * bits
+        if bits == 64:
+            order, first = suffix_array(rank)
+            rank[order] = np.repeat(np.arange(len(first), dtype=U64), np.diff(np.append(first, len(order))))
+            bits = 32
+    return rank
+
+
+def suffix_array(rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the order of their ranks, and where each run of equal ones begins."""
+    order = np.argsort(rank)
+    ranked = rank[order]
+    return order, np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(order)])
+
+
 def _repeated_strings(length: int):
     """Rows (doc, start, end): byte ranges of strings that a smaller document holds.
 
-    Rows come sorted by key and document, so only the strings of the key at hand are kept in mind.
+    Rows come sorted by key and document.  Only phrases of the key at hand that add strings are
+    carried from one batch to the next.
     """
     rest = length - (length // 2 - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, seen, seen_doc = None, np.empty(0, U64), np.empty(0, np.int64)
+        carried = None
         for batch in batches:
             known = batch.filter(batch.column(3).is_null())
             yield pa.RecordBatch.from_arrays([known.column(i) for i in (1, 0, 2)], ["doc", "start", "end"])
             batch = batch.filter(batch.column(3).is_valid())
             if not batch.num_rows:
                 continue
+            before = 0
+            if carried is not None and carried.column(0)[0] == batch.column(0)[0]:
+                before = carried.num_rows
+                batch = pa.Table.from_batches([carried, batch]).combine_chunks().to_batches()[0]
             key, doc, place = (batch.column(i).to_numpy() for i in range(3))
             at, count, left = place >> 16, place >> 8 & 255, place & 255
-            column = batch.column(3)
-            offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-            offsets = offsets.astype(np.int64)
-            texts = Texts(np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0])
-            row = np.repeat(np.arange(len(count)), count)
-            shift = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            start = texts.offsets[row] + shift
-            # A string is its trigger, where this lies in it, and the bytes around.
-            trigger = mix(key[row].astype(U64) ^ mix((left[row] - shift).astype(U64)))
-            strings = mix(texts.hashes(start, start + rest) ^ trigger)
-            if key[0] != last:
-                seen, seen_doc = seen[:0], seen_doc[:0]
-            values, docs = np.concatenate([seen, strings]), np.concatenate([seen_doc, doc[row]])
-            order = np.lexsort((docs, values))
-            new = np.append(True, values[order][1:] != values[order][:-1])
-            first = np.empty(len(order), np.int64)
-            first[order] = docs[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
-            again = np.flatnonzero((docs > first)[len(seen):])
-            last = key[-1]
-            here = np.append(np.full(len(seen), key[0] == last), key[row] == last)
-            keep = order[new & here[order]]
-            seen, seen_doc = values[keep], docs[keep]
-            if len(again):
-                run_starts = np.append(True, (row[again][1:] != row[again][:-1]) | (np.diff(again) != 1))
-                begin = np.flatnonzero(run_starts)
-                end = np.append(begin[1:], len(again)) - 1
-                r = row[again[begin]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(doc[r]), pa.array(at[r] + shift[again[begin]]),
-                    pa.array(at[r] + shift[again[end]] + length)], ["doc", "start", "end"])
+            trigger = np.cumsum(np.append(False, key[1:] != key[:-1]))
+
+            # The parse names phrases in the order of their first documents.
+            content = batch.column(3).dictionary_encode().indices.to_numpy().astype(np.int64)
+            _, first, phrase = np.unique(content << 32 | trigger << 8 | left, return_index=True, return_inverse=True)
+            order = np.argsort(first)
+            first, phrase = first[order], np.argsort(order)[phrase]
+
+            # The dictionary's suffix array brings equal strings together: these agree in their trigger, in
+            # where it lies and in the bytes around.
+            column = batch.column(3).take(pa.array(first))
+            offsets = np.frombuffer(column.buffers()[1], np.int32)[:len(column) + 1].astype(np.int64)
+            ranks = suffix_ranks(np.frombuffer(column.buffers()[2], np.uint8)[:offsets[-1]], rest)
+            n = count[first]
+            owner = np.repeat(np.arange(len(n)), n)
+            shift = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+            named = (trigger[first] << 8 | left[first])[owner] - shift
+            order, begin = suffix_array(ranks[offsets[owner] + shift] << U64(32) | named.astype(U64))
+            leader = np.minimum.reduceat(order, begin)
+            source = np.empty(len(order), np.int64)
+            source[order] = np.repeat(owner[leader], np.diff(np.append(begin, len(order))))
+
+            # In a phrase's first document go strings that phrases of smaller documents hold, in later ones all.
+            again = np.flatnonzero(doc[first][source] < doc[first][owner])
+            cut = np.append(True, (owner[again][1:] != owner[again][:-1]) | (np.diff(again) != 1))[:len(again)]
+            begin = np.flatnonzero(cut)
+            end = np.append(begin[1:], len(again))[:len(begin)] - 1
+            runs, low, high = owner[again[begin]], shift[again[begin]], shift[again[end]] + length
+            rows = np.arange(before, len(doc))
+            later = doc[rows] > doc[first][phrase[rows]]
+            whole, rows = rows[later], rows[~later]
+            lowest = np.searchsorted(runs, phrase[rows])
+            held = np.searchsorted(runs, phrase[rows], side="right") - lowest
+            use = np.repeat(lowest - np.cumsum(held) + held, held) + np.arange(held.sum())
+            rows = np.repeat(rows, held)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([doc[whole], doc[rows]])),
+                pa.array(np.concatenate([at[whole], at[rows] + low[use]])),
+                pa.array(np.concatenate([at[whole] + count[whole] + length - 1, at[rows] + high[use]]))],
+                ["doc", "start", "end"])
+            adding = first[np.unique(owner[leader])]
+            carried = batch.take(pa.array(adding[key[adding] == key[-1]]))
     return run
 
 
