@@ -12,6 +12,8 @@ import numpy as np
 
 HIDDEN = 16
 WINDOW = 24
+# Steps that a short stream gets, before it is cut into more lanes.
+STEPS = 64
 
 
 def target_logs(scores: np.ndarray, target: np.ndarray, with_errors: bool) -> tuple[np.ndarray, np.ndarray | None]:
@@ -98,18 +100,21 @@ class GatedModel:
         return result if gradients is None else (result, back)
 
     def train(self, stream: np.ndarray, end: int, lanes: int = 256, rate: float = 0.01) -> None:
-        """One pass over a stream of documents, each closed by ``end``, cut into parallel lanes."""
-        lanes = max(1, min(lanes, len(stream) // (2 * WINDOW)))
-        length = len(stream) // lanes
-        lane = stream[:lanes * length].reshape(lanes, length).T
+        """One pass over a stream of documents, each closed by ``end``, cut into parallel lanes.
+
+        The stream goes on with its beginning until the last lane is full, so every word is learnt from.
+        """
+        lanes = max(1, min(lanes, len(stream) // (STEPS * WINDOW)))
+        length = -(-len(stream) // lanes)
+        stream = np.resize(stream, lanes * length)
+        lane, following = stream.reshape(lanes, length).T, np.roll(stream, -1).reshape(lanes, length).T
         hidden = self.parameters[1].shape[0]
         state = np.zeros((lanes, hidden), np.float32)
         mean = [np.zeros_like(p) for p in self.parameters]
         square = [np.zeros_like(p) for p in self.parameters]
-        steps = max((length - 1) // WINDOW, 1)
-        for n, low in enumerate(range(0, length - 1, WINDOW), 1):
-            source, target = lane[low:low + WINDOW], lane[low + 1:low + WINDOW + 1]
-            source = source[:len(target)]
+        steps = -(-length // WINDOW)
+        for n, low in enumerate(range(0, length, WINDOW), 1):
+            source, target = lane[low:low + WINDOW], following[low:low + WINDOW]
             before, gates, proposals, after = [], [], [], []
             for word in source:
                 state = state * (word != end)[:, None]

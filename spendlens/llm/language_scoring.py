@@ -1,18 +1,21 @@
 """Log-likelihood of every document under models learnt from the corpus.
 
 Two models score each document: smoothed word frequencies over all learning
-documents, and a gated recurrent model.  The recurrent model knows the most frequent
-words; any other word counts as one unknown word times its smoothed share among
-these, so its probabilities still add up to one.
+documents, and a gated recurrent model.  The recurrent model knows the words that
+occur at least ``least_count`` times, and so more words the larger the corpus is; any
+other word counts as one unknown word times its smoothed share among these, so its
+probabilities still add up to one.
 
 Documents form blocks of bounded size.  A block's distinct words are counted once
 and sent to the task of their hash, which returns the corpus counts of words that
 other blocks hold, too.  The recurrent model is trained on all learning
-documents, in parallel parts whose parameters are averaged after each of three rounds.
+documents, in parallel parts whose parameters are averaged after each round; every
+round reads three times as much as the one before, and larger corpora have more rounds.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +28,27 @@ from spendlens.llm.row_blocks import pack_rows, unpack_rows
 from spendlens.llm.text_arrays import U64, Texts, text_slices
 
 BLOCK_BYTES = 16_000_000
-KNOWN_WORDS = 1022
-# Share of the learning documents in each round of training (all are used), and text in one part of it.
-TRAINING_SHARES = (0.1, 0.3, 0.6)
+# Least text in one part of a round of training, and text for each byte of the model that a part returns.
 PART_BYTES = 3_000_000
+BYTES_PER_MODEL_BYTE = 8
 END = np.array([0x5851F42D4C957F2D], U64)
 SMOOTHING = 0.1
 
 
+def least_count(n_bytes: int) -> int:
+    """How often a word must occur in a corpus of this size for the recurrent model to know it.
+
+    At most ``200 * n_bytes ** (1 / 3)`` words can: some 3,500 do in half a gigabyte of text.
+    """
+    return max(2, round(n_bytes ** (2 / 3) / 400))
+
+
+def round_shares(n_parts: float) -> list[float]:
+    """Shares of the learning documents in each round of training; together these are all."""
+    rounds = max(3, math.ceil(math.log(max(n_parts, 1), 3)))
+    return [3 ** i * 2 / (3 ** rounds - 1) for i in range(rounds)]
+
+
 def words_with_end(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's lower-cased words and a closing end word, and the texts' offsets."""
     lowered = texts.lowered()
@@ -77,11 +93,11 @@ def _send_counts(buckets: int):
     return run
 
 
-def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _corpus_counts(least: int):
     """Add up a bucket's counts; rows come sorted by bucket.
 
     Gives each block the totals of its words that other blocks hold, too, and one row without a
-    block with the most frequent words, the number of distinct words and of all tokens.
+    block with the words that occur ``least`` times and the end, the number of distinct words and of all tokens.
     """
     def answer(held: list) -> pa.RecordBatch:
         words = [np.frombuffer(w, U64) for _, w, _ in held]
@@ -94,22 +110,24 @@ def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             at += len(own)
             use = shared[mine]
             rows.append((block, own[use].tobytes(), total[mine[use]].tobytes(), 0, 0))
-        top = np.lexsort((distinct, -total))[:KNOWN_WORDS + 1]
+        top = np.flatnonzero((total >= least) | (distinct == END[0]) & (total > 0))
         rows.append((None, distinct[top].tobytes(), total[top].tobytes(), int((total > 0).sum()), int(total.sum())))
         kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                           ["block", "words", "totals", "n_distinct", "n_tokens"])
 
-    current, held = None, []
-    for batch in batches:
-        for bucket, *row in zip(*(c.to_pylist() for c in batch.columns)):
-            if bucket != current and held:
-                yield answer(held)
-                held = []
-            current = bucket
-            held.append(row)
-    if held:
-        yield answer(held)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+        for batch in batches:
+            for bucket, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != current and held:
+                    yield answer(held)
+                    held = []
+                current = bucket
+                held.append(row)
+        if held:
+            yield answer(held)
+    return run
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +143,7 @@ class Vocabulary:
     def __init__(self, words: np.ndarray, totals: np.ndarray, n_tokens: int, n_distinct: int):
         is_end = words == END[0]
         n_ends = int(totals[is_end].sum())
-        words, totals = words[~is_end][:KNOWN_WORDS], totals[~is_end][:KNOWN_WORDS]
+        words, totals = words[~is_end], totals[~is_end]
         order = np.argsort(words)
         self.words, self.number = words[order], order
         self.unknown, self.end = len(words), len(words) + 1
@@ -169,11 +187,13 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_model(docs: DataFrame, vocabulary: Vocabulary, n_bytes: int) -> GatedModel:
     """Train on the learning documents, each round on others and from the average of the last one's parts."""
     model = GatedModel.initial(vocabulary.frequency)
-    place = F.pmod(F.xxhash64("doc", F.lit("training")), F.lit(1000))
-    low = 0
-    for share in TRAINING_SHARES:
-        high = low + round(1000 * share)
-        parts = max(1, round(share * n_bytes / PART_BYTES))
+    place = F.pmod(F.xxhash64("doc", F.lit("training")), F.lit(1 << 40)) / (1 << 40)
+    n_parts = n_bytes / max(PART_BYTES, BYTES_PER_MODEL_BYTE * len(model.to_bytes()))
+    low = 0.0
+    shares = round_shares(n_parts)
+    for i, share in enumerate(shares):
+        high = low + share if i < len(shares) - 1 else 1.0
+        parts = max(1, round(share * n_parts))
         chosen = docs.where(F.col("learn") & (place >= low) & (place < high)).select("text")
         trained = chosen.repartition(parts).mapInArrow(_train_part(vocabulary, model), "model binary, n long")
         lanes = max(1, round(parts ** 0.5))
@@ -221,10 +241,10 @@ def score_documents(df: DataFrame, learn: Column, key: str = "doc_id", text: str
     sent = placed.groupBy("block").applyInArrow(_send_counts(blocks),
                                                 "bucket long, block long, words binary, counts binary")
     counts = stored(sent.repartition(blocks, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        _corpus_counts, "block long, words binary, totals binary, n_distinct long, n_tokens long"), "counts")
+        _corpus_counts(least_count(size)), "block long, words binary, totals binary, n_distinct long, n_tokens long"), "counts")
     sums = counts.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_distinct"), F.lit(0))).first()
     top = counts.where("block IS NULL").select("words", "totals").mapInArrow(_frequent, "word long, total long")
-    top = top.where("total > 0").orderBy(F.desc("total"), "word").limit(KNOWN_WORDS + 1).toPandas()
+    top = top.orderBy(F.desc("total"), "word").toPandas()
     vocabulary = Vocabulary(top["word"].to_numpy(np.int64).view(U64), top["total"].to_numpy(np.int64), *sums)
     model = train_model(docs, vocabulary, size)
     scored = placed.groupBy("block").cogroup(counts.where("block IS NOT NULL").groupBy("block")).applyInArrow(
