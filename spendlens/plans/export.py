@@ -140,12 +140,16 @@ def sql_file_monthly_spend(spark: SparkSession, tables, from_date: dt.date = dt.
     """Run the monthly KPI from its SQL file, table names and date range bound as parameters."""
     suffix = uuid.uuid4().hex[:8]
     names = {}
-    for param, df in (("txns_table", tables.txns), ("employees_table", tables.employees),
-                      ("departments_table", tables.departments)):
-        view = f"{param}_{suffix}"
-        df.createOrReplaceTempView(view)
-        names[param] = view
-    return run_sql_file(spark, sql_file, from_date=from_date, to_date=to_date, **names)
+    try:
+        for param, df in (("txns_table", tables.txns), ("employees_table", tables.employees),
+                          ("departments_table", tables.departments)):
+            view = f"{param}_{suffix}"
+            df.createOrReplaceTempView(view)
+            names[param] = view
+        return run_sql_file(spark, sql_file, from_date=from_date, to_date=to_date, **names)
+    finally:
+        for view in names.values():
+            spark.catalog.dropTempView(view)
 
 
 SQL_FILE_MONTHLY_SPEND_SQL = kpis.MONTHLY_DEPARTMENT_SPEND_SQL.replace(

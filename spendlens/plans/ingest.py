@@ -72,18 +72,18 @@ def newest(candidates: DataFrame) -> DataFrame:
     """Keep, per txn_id, the newest candidate: latest updated_at, then an inbound row, then the
     larger line id.  Columns: those of the merged table and ``line_id``.
 
-    Two hash aggregations with 64-bit ordering keys: first the largest line id
-    within each (txn_id, updated_at, source), then the latest (updated_at,
-    source) per txn_id.  Both combine map-side, so a txn_id with very many
-    candidates is never gathered in one task.
+    One hash aggregation, ordered by a single decimal of time, source and line id, shuffles the
+    candidates once.  It combines map-side, so a txn_id with very many candidates is never
+    gathered in one task.
     """
-    cands = candidates.withColumns({
-        "_landing": (F.col("source") == "landing").cast("long"),
-        "_line": F.coalesce("line_id", F.lit(-1).cast("long"))})
-    cands = cands.withColumn("_when", F.unix_micros("updated_at") * 2 + F.col("_landing"))
+    landing = (F.col("source") == "landing").cast("long")
+    when = (F.unix_micros("updated_at") * 2 + landing).cast("decimal(19,0)")
+    line = F.coalesce("line_id", F.lit(-1)).cast("decimal(19,0)")
+    # Times the power of ten above every 64-bit line id.
+    newer = (when * F.lit(str(10 ** 19)).cast("decimal(20,0)") + line).cast("decimal(38,0)")
     values = ["employee_id", "benefit_id", "txn_date", "amount", "updated_at", "_landing", "line_id"]
-    per_version = cands.groupBy("txn_id", "_when").agg(*[F.max_by(c, "_line").alias(c) for c in values])
-    best = per_version.groupBy("txn_id").agg(*[F.max_by(c, "_when").alias(c) for c in values])
+    best = candidates.withColumns({"_landing": landing, "_newer": newer}).groupBy("txn_id").agg(
+        *[F.max_by(c, "_newer").alias(c) for c in values])
     return best.withColumn("source", F.when(F.col("_landing") == 1, "landing").otherwise("fact")).select(
         *MERGED_COLUMNS, "line_id")
 
