@@ -16,15 +16,23 @@ WINDOW = 24
 STEPS = 64
 
 
+def with_bias(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Weights with the bias as a last column, lowered so that no score of a state exceeds zero.
+
+    States lie within -1 and 1, so a row's score is at most its bias plus its absolute weights.
+    """
+    most = (bias + np.abs(weights).sum(axis=-1)).max(axis=-1, keepdims=True)
+    return np.concatenate([weights, (bias - most)[..., None]], axis=-1)
+
+
 def target_logs(scores: np.ndarray, target: np.ndarray, with_errors: bool) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each row's target under a softmax, and the scores' errors if asked for."""
     rows = np.arange(len(scores))
     chosen = scores[rows, target]
-    scores -= scores.max()
-    low = chosen - scores[rows, target]
     np.exp(np.maximum(scores, -80, out=scores), out=scores)
-    total = scores.sum(axis=1)
-    result = chosen - low - np.log(total)
+    # A product sums short rows several times faster than a reduction.
+    total = scores @ np.ones(scores.shape[1], scores.dtype)
+    result = chosen - np.log(total)
     if not with_errors:
         return result, None
     scores /= total[:, None]
@@ -81,23 +89,34 @@ class GatedModel:
         """Natural log-probabilities of the targets; with ``gradients``, adds to these and returns the states' too."""
         _, _, classes, class_bias, words, word_bias = self.parameters
         group, inner = np.divmod(target, self.class_size)
-        result, error = target_logs(states @ classes + class_bias, group, gradients is not None)
+        hidden = states.shape[1]
+        states = np.concatenate([states, np.ones((len(states), 1), states.dtype)], axis=1)
+        result, error = target_logs(states @ with_bias(classes.T, class_bias).T, group, gradients is not None)
         if gradients is not None:
-            gradients[2] += states.T @ error
-            gradients[3] += error.sum(axis=0)
+            change = states.T @ error
+            gradients[2] += change[:hidden]
+            gradients[3] += change[hidden]
             back = error @ classes.T
+        # Rows of one class stand together, so that each class works on slices.
         order = np.argsort(group, kind="stable")
         bounds = np.searchsorted(group[order], np.arange(len(words) + 1))
-        for c in np.flatnonzero(np.diff(bounds)):
-            members = order[bounds[c]:bounds[c + 1]]
-            seen = states[members]
-            logs, error = target_logs(seen @ words[c].T + word_bias[c], inner[members], gradients is not None)
-            result[members] += logs
-            if gradients is not None:
-                gradients[4][c] += error.T @ seen
-                gradients[5][c] += error.sum(axis=0)
-                back[members] += error @ words[c]
-        return result if gradients is None else (result, back)
+        classes_used = [(c, slice(bounds[c], bounds[c + 1])) for c in np.flatnonzero(np.diff(bounds))]
+        states, within = states[order], with_bias(words, word_bias)
+        scores = np.empty((len(states), self.class_size), states.dtype)
+        for c, own in classes_used:
+            np.matmul(states[own], within[c].T, out=scores[own])
+        logs, error = target_logs(scores, inner[order], gradients is not None)
+        result[order] += logs
+        if gradients is None:
+            return result
+        through, change = np.empty((len(states), hidden), states.dtype), np.zeros_like(within)
+        for c, own in classes_used:
+            np.matmul(error[own], words[c], out=through[own])
+            np.matmul(error[own].T, states[own], out=change[c])
+        back[order] += through
+        gradients[4] += change[..., :hidden]
+        gradients[5] += change[..., hidden]
+        return result, back
 
     def train(self, stream: np.ndarray, end: int, lanes: int = 256, rate: float = 0.01) -> None:
         """One pass over a stream of documents, each closed by ``end``, cut into parallel lanes.
@@ -126,20 +145,23 @@ class GatedModel:
             gradients = [np.zeros_like(p) for p in self.parameters]
             _, back = self.outputs(np.concatenate(after), target.ravel(), gradients)
             back = back.reshape(len(source), lanes, hidden)
-            carried, errors = np.zeros_like(state), []
+            before, gate, proposal = np.stack(before), np.stack(gates), np.stack(proposals)
+            # How the gates' and the proposals' inputs move the next state, for the whole window at once.
+            slopes = np.stack([2 * (proposal - before) * gate * (1 - gate), gate * (1 - proposal ** 2)], axis=2)
+            kept, goes_on = 1 - gate, (source != end)[:, :, None]
+            carried, errors = np.zeros_like(state), np.empty((len(source), lanes, 2 * hidden), np.float32)
             for t in range(len(source) - 1, -1, -1):
                 total = back[t] + carried
-                gate, proposal = gates[t], proposals[t]
-                error = np.concatenate([2 * total * (proposal - before[t]) * gate * (1 - gate),
-                                        total * gate * (1 - proposal ** 2)], axis=1)
-                gradients[1] += before[t].T @ error
-                carried = (total * (1 - gate) + error @ self.parameters[1].T) * (source[t] != end)[:, None]
-                errors.append(error)
-            used = source[::-1].ravel()
+                np.multiply(slopes[t], total[:, None], out=errors[t].reshape(lanes, 2, hidden))
+                carried = (total * kept[t] + errors[t] @ self.parameters[1].T) * goes_on[t]
+            errors = errors.reshape(-1, 2 * hidden)
+            gradients[1] += before.reshape(-1, hidden).T @ errors
+            used = source.ravel()
             order = np.argsort(used, kind="stable")
             first = np.flatnonzero(np.append(True, np.diff(used[order]) != 0))
-            gradients[0][used[order[first]]] = np.add.reduceat(np.concatenate(errors)[order], first)
-            speed = rate * (1 - 0.9 * (n - 1) / steps) * np.sqrt(1 - 0.99 ** n) / (1 - 0.9 ** n)
+            gradients[0][used[order[first]]] = np.add.reduceat(errors[order], first)
+            # A plain float keeps the parameters' single precision.
+            speed = float(rate * (1 - 0.9 * (n - 1) / steps) * np.sqrt(1 - 0.99 ** n) / (1 - 0.9 ** n))
             for p, g, m, s in zip(self.parameters, gradients, mean, square):
                 g /= target.size
                 m += 0.1 * (g - m)
