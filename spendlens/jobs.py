@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import quality, versions
-from spendlens.plans import (daily, enrich, export, features, forecast, ingest, kpis, reconciliation, refresh, reports,
-                             upcoming, usage)
+from spendlens.plans import (changes, daily, enrich, export, features, forecast, ingest, kpis, planning, reconciliation,
+                             refresh, reports, upcoming, usage)
 from spendlens.session import materialize, work_dir
 from spendlens.sources.tables import LANDING, TXNS, load_tables, table_path
 from spendlens.streaming import landing as stream_landing
@@ -434,3 +434,35 @@ def incremental_monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFra
     """Refresh a new KPI store from the transaction table; return the stored table."""
     t = _t(spark, tables_dir)
     return refresh.refresh_monthly(spark, t.txns, t.employees, t.departments, work_dir(spark, "refresh"))
+
+
+# --- Planning and changes ----------------------------------------------------------------
+
+def annual_budget_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each department's planned spend for the next twelve months, from last year's course and its growth."""
+    t = _t(spark, tables_dir)
+    return planning.annual_budget_plan(t.txns, t.employees, t.departments)
+
+
+def benefit_limit_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom monthly limits per employee would affect on each benefit, and the spend they would cut."""
+    t = _t(spark, tables_dir)
+    return planning.benefit_limit_simulation(t.txns, t.benefits)
+
+
+def spend_growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly change of each department's spend, split into users, purchases per user and price."""
+    t = _t(spark, tables_dir)
+    return changes.spend_growth_drivers(t.txns, t.employees, t.departments)
+
+
+def published_spend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department figures that changed between two reports, by new and by corrected transactions."""
+    t = _t(spark, tables_dir)
+    return changes.published_spend_changes(t.txns, t.employees, t.departments)
+
+
+def spend_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a department's spend moved to a lastingly higher or lower level."""
+    t = _t(spark, tables_dir)
+    return changes.spend_level_shifts(t.txns, t.employees, t.departments)
