@@ -48,8 +48,9 @@ class Collocations:
 
 
 def language_keys(langs: pa.Array) -> np.ndarray:
+    """Keys of languages, scrambled once more than words, so that the word "es" in "en" is not "en" in "es"."""
     names = as_texts(langs)
-    return names.hashes(names.offsets[:-1], names.offsets[1:])
+    return mix(names.hashes(names.offsets[:-1], names.offsets[1:]) + U64(1))
 
 
 def phrase_words(texts: Texts, langs: np.ndarray) -> tuple[Texts, np.ndarray, np.ndarray]:

@@ -60,6 +60,13 @@ def test_matches_counting_every_phrase(spark, monkeypatch, rows, suffixes):
         assert sorted(map(tuple, phrase_mining.collocations(df, rules).collect())) == plain(rows, rules)
 
 
+def test_words_that_name_languages(spark):
+    rows = [("en", "es de en es "), ("es", "en es de en "), ("de", "de en de es ")] * 12
+    df = spark.createDataFrame(rows, "lang string, text string")
+    rules = Collocations(min_count=5)
+    assert sorted(map(tuple, phrase_mining.collocations(df, rules).collect())) == plain(rows, rules)
+
+
 def test_equal_partitions_are_counts():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 5, (4, 3000)).astype(np.uint64)
