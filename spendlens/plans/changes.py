@@ -122,8 +122,9 @@ def _shifts(series: pd.DataFrame) -> pd.DataFrame:
     cuts = best_cuts(values)
     edges = [0, *cuts, len(values)]
     means = [float(sum(values[a:b]) / (b - a)) for a, b in zip(edges, edges[1:])]
+    # Without cuts the columns are empty, and only objects then pass for dates.
     return pd.DataFrame({"department_name": series["department_name"].iloc[0],
-                         "shift_month": [series["month"].iloc[c] for c in cuts],
+                         "shift_month": pd.Series([series["month"].iloc[c] for c in cuts], dtype=object),
                          "level_before": means[:-1], "level_after": means[1:]})
 
 

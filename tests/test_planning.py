@@ -102,3 +102,9 @@ def test_shifts_by_hand(spark):
     log_ = txns(spark, *((m, 2, f"2024-{m:02}-05", "10" if m < 5 else "50", 1) for m in range(1, 11)))
     rows = changes.spend_level_shifts(log_, *people(spark)).collect()
     assert [tuple(r) for r in rows] == [("Sales", dt.date(2024, 5, 1), 10.0, 50.0)]
+
+
+@pytest.mark.parametrize("months", [10, 4])
+def test_steady_or_short_series_have_no_shift(spark, months):
+    log_ = txns(spark, *((m, 2, f"2024-{m:02}-05", "10", 1) for m in range(1, months + 1)))
+    assert changes.spend_level_shifts(log_, *people(spark)).collect() == []
