@@ -17,8 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from spendlens.llm.block_pairs import Grid
 from spendlens.llm.components import stored
 
 BLOCK_VECTORS = 4096
@@ -113,15 +114,11 @@ def _entries(k: int, lists: int, with_cutoff: bool):
     return run
 
 
-def _count_up(n: int) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
-
-
 def _spread(df: DataFrame, key: str, vector: str) -> tuple[DataFrame, int]:
-    """A table's vectors in full blocks, and about how many these are."""
+    """A table's vectors in full blocks, and how many vectors there are."""
     df = df.select(df[key].cast("long").alias("id"), vector).where("id IS NOT NULL")
-    n = df.count() // BLOCK_VECTORS + 1
-    return df.repartition(n), n
+    n = df.count()
+    return df.repartition(n // BLOCK_VECTORS + 1), n
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, scale: int = 256, lists: int = LISTS,
@@ -137,18 +134,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, scale: int = 25
     block = "size long, first long, ids binary, vectors binary"
     asked, n_asked = _spread(queries, key, vector)
     given, n_given = _spread(candidates, key, vector)
-    # A pair of blocks meets at the query block's place and one of several lanes of candidate blocks.
-    lanes = min(n_given, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    place = F.pmod(F.xxhash64("q_size", "q_first"), F.lit(n_asked)).alias("place")
-    asked = stored(asked.mapInArrow(_blocks(scale), block).toDF("q_size", "q_first", "q_ids", "q_vectors")
-                   .select("*", place), "queries")
-    given = stored(given.mapInArrow(_blocks(scale), block), "candidates")
-    given = given.select("*", F.pmod(F.xxhash64("first"), F.lit(lanes)).alias("lane"),
-                         F.explode(_count_up(n_asked)).alias("place"))
+    grid = Grid.of(queries.sparkSession, n_asked // BLOCK_VECTORS + 1, n_given // BLOCK_VECTORS + 1, n_asked / max(n_given, 1))
+    asked = stored(grid.asked(asked.mapInArrow(_blocks(scale), block).toDF("q_size", "q_first", "q_ids", "q_vectors")), "queries")
+    given = stored(grid.given(given.mapInArrow(_blocks(scale), block)), "candidates")
 
     def entries(asked: DataFrame, with_cutoff: bool) -> DataFrame:
-        asked = asked.withColumn("lane", F.explode(_count_up(lanes)))
-        pairs = given.join(asked, ["place", "lane"]).where("size = q_size").drop("place", "lane", "size", "first")
+        pairs = grid.pairs(asked, given).where("size = q_size").drop("size", "first")
         return pairs.mapInArrow(_entries(k, lists, with_cutoff),
                                 "q_size long, q_first long, query long, vec long, score long")
 
