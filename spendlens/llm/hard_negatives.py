@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from spendlens.llm.block_pairs import Grid
 from spendlens.llm.components import stored
 
 ANCHORS, CANDIDATES = 1024, 4096
@@ -149,10 +150,6 @@ def _pairs_of_blocks(k: int, percent: int, negatives: bool):
     return run
 
 
-def _numbers(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-
-
 def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int = 5, percent: int = 80,
                    scale: int = 256, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """For each anchor and each of its best positives, the best negatives that score nearly as high.
@@ -175,21 +172,17 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
     size = usable.agg(F.count("*").alias("n"), F.count_if("is_anchor").alias("anchors")).first()
     given_blocks, anchor_blocks = size.n // CANDIDATES + 1, size.anchors // ANCHORS + 1
 
-    def packed(rows: DataFrame, blocks: int, most: int, name: str) -> DataFrame:
-        return stored(rows.select("id", "group", "vector").repartition(blocks).mapInArrow(_blocks(scale, most), _BLOCK), name)
+    grid = Grid.of(vectors.sparkSession, anchor_blocks, given_blocks, size.anchors / max(size.n, 1))
+
+    def packed(rows: DataFrame, blocks: int, most: int) -> DataFrame:
+        return rows.select("id", "group", "vector").repartition(blocks).mapInArrow(_blocks(scale, most), _BLOCK)
 
-    asked = packed(usable.where("is_anchor"), anchor_blocks, ANCHORS, "anchors").toDF(
-        "a_size", "a_first", "a_ids", "a_labels", "a_vectors")
-    given = packed(usable, given_blocks, CANDIDATES, "candidates")
-    # A pair of blocks meets at the anchor block's place and one of several lanes of candidate blocks.
-    lanes = min(given_blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    given = given.select("*", F.pmod(F.xxhash64("first"), F.lit(lanes)).alias("lane"),
-                         _numbers(anchor_blocks).alias("place"))
+    asked = stored(grid.asked(packed(usable.where("is_anchor"), anchor_blocks, ANCHORS).toDF(
+        "a_size", "a_first", "a_ids", "a_labels", "a_vectors")), "anchors")
+    given = stored(grid.given(packed(usable, given_blocks, CANDIDATES)), "candidates")
 
     def found(asked: DataFrame, k: int, with_windows: bool) -> DataFrame:
-        asked = asked.select("*", F.pmod(F.xxhash64("a_size", "a_first"), F.lit(anchor_blocks)).alias("place"),
-                             _numbers(lanes).alias("lane"))
-        pairs = given.join(asked, ["place", "lane"]).where("size = a_size").drop("place", "lane", "size", "first")
+        pairs = grid.pairs(asked, given).where("size = a_size").drop("size", "first")
         rows = pairs.mapInArrow(_pairs_of_blocks(k, percent, with_windows),
                                 "a_size long, a_first long, anchor long, top long, vec long, score long")
         best = Window.partitionBy("anchor", "top").orderBy(F.desc("score"), "vec")

@@ -10,8 +10,9 @@ import re
 import numpy as np
 import pytest
 
-from spendlens.llm import (chat_examples, jobs, language_scoring, line_cleaning, personal_data, repeated_passages,
-                           sentence_pieces, shingle_join, token_rollup, vector_search, window_packing)
+from spendlens.llm import (chat_examples, components, hard_negatives, jobs, language_scoring, line_cleaning, personal_data,
+                           repeated_passages, sentence_pieces, shingle_join, token_rollup, vector_search, window_packing)
+from spendlens.llm.block_pairs import Grid
 from spendlens.llm.text_arrays import Texts
 from pyspark.sql import functions as F
 
@@ -271,6 +272,21 @@ def test_vector_search(spark):
     assert sorted(map(tuple, vector_search.top_k(df.where("vec_id % 10 = 0"), df).collect())) == expected
 
 
+def test_blocks_of_vectors_are_not_broadcast(spark, capsys):
+    df = spark.range(300).selectExpr("id AS vec_id", "array(rand(1), rand(2)) AS embedding", "id % 3 AS label")
+    for found in (vector_search.top_k(df.where("vec_id % 50 = 0"), df), hard_negatives.hard_negatives(df, df.vec_id % 50 == 0)):
+        found.explain()
+        assert "BroadcastHashJoin [place" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("asked, given, share", [(1, 1, 1.0), (7, 40, 0.1), (5, 3, 2.0)])
+def test_every_pair_of_blocks_meets_once(spark, asked, given, share):
+    grid = Grid.of(spark, asked, given, share)
+    sides = [components.stored(deal(spark.range(n).repartition(n).toDF(name)), name)
+             for deal, n, name in ((grid.asked, asked, "a"), (grid.given, given, "b"))]
+    assert sorted(map(tuple, grid.pairs(*sides).collect())) == [(a, b) for a in range(asked) for b in range(given)]
+
+
 def test_cutoff_spares_scores():
     rng = np.random.default_rng(6)
     left, right = (np.floor(256 * rng.normal(0, 1, (n, 64))) for n in (40, 2000))
