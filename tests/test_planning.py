@@ -108,3 +108,14 @@ def test_shifts_by_hand(spark):
 def test_steady_or_short_series_have_no_shift(spark, months):
     log_ = txns(spark, *((m, 2, f"2024-{m:02}-05", "10", 1) for m in range(1, months + 1)))
     assert changes.spend_level_shifts(log_, *people(spark)).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_shifts_of_every_department(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    series = {}
+    for r in sorted(jobs.monthly_department_spend_local(spark, path).collect(), key=lambda r: r.month):
+        if dt.date(2000, 1, 1) <= r.month < dt.date(2025, 9, 1):
+            series.setdefault(r.department_name, []).append((r.month, Fraction(str(r.total_spend))))
+    want = {(name, rows[c][0]) for name, rows in series.items() for c in changes.best_cuts([v for _, v in rows])}
+    assert {(r.department_name, r.shift_month) for r in jobs.spend_level_shifts(spark, path).collect()} == want
