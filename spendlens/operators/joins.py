@@ -24,6 +24,24 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     return fact.join(dim, key, how)
 
 
+def join_rows(rows: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`join_dimension` for stored rows and a dimension that grows with them.
+
+    Each task holds its part of the dimension and streams the rows past it, so that they are never sorted.
+    """
+    return join_dimension(rows, dim.hint("shuffle_hash"), key, how)
+
+
+def near_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows by a key over all shuffle partitions, before they are grouped by it.
+
+    Grouping a stored log as it lies holds nearly every row of a file split in one task, and adaptive
+    execution merges small partitions until their groups take much memory; a given number of
+    partitions stays.  Rows of one key meet in one task, which holds a single group for them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def flag_match(fact: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``fact[key]`` occurs in ``keys[key]``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_start
-from spendlens.operators.joins import join_dimension
+from spendlens.operators.joins import join_dimension, join_rows
 
 ENRICHED_COLUMNS = ["txn_id", "loaded_at", "employee_id", "full_name", "department_id", "department_name",
                     "benefit_id", "benefit_name", "txn_date", "month", "amount"]
@@ -28,7 +28,7 @@ def enriched_txns(txns: DataFrame, employees: DataFrame, departments: DataFrame,
         emp = emp.where(F.col("department_id").isNotNull())
     emp_dept = join_dimension(emp, dept, "department_id", how)
     rows = txns.select("txn_id", "loaded_at", "employee_id", "benefit_id", "txn_date", "amount")
-    with_emp = join_dimension(rows, emp_dept, "employee_id", how)
+    with_emp = join_rows(rows, emp_dept, "employee_id", how)
     with_ben = join_dimension(with_emp, benefits.select("benefit_id", "benefit_name"), "benefit_id", how)
     return with_ben.withColumn("month", month_start("txn_date")).select(*ENRICHED_COLUMNS)
 
