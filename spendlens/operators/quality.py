@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import month_start, next_month_start, utc_date, utc_midnight
 from spendlens.functions.money import round_money, to_double
 from spendlens.functions.text import normalize_name
-from spendlens.operators.joins import flag_match, join_dimension, union_all
+from spendlens.operators.joins import flag_match, join_dimension, join_rows, near_by_key, union_all
 
 EARLIEST_VALID_DATE = "2000-01-01"
 LATE_AFTER_DAYS = 31
@@ -58,7 +58,8 @@ def txn_quality_summary(txns: DataFrame, employees: DataFrame, benefits: DataFra
         .alias("unknown_benefit_id"),
         *[F.sum(name).alias(name) for name in row_checks])
     # Rows equal in (txn_id, loaded_at) are copies, so distinct rows are distinct pairs.
-    pairs = txns.groupBy("txn_id", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    pairs = near_by_key(txns.select("txn_id", "loaded_at"), "txn_id").groupBy("txn_id", "loaded_at").agg(
+        F.count(F.lit(1)).alias("n"))
     versions = pairs.groupBy("txn_id").agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("n"))
     repeats = versions.agg(F.sum(F.col("n") - F.col("versions")).alias("repeated_rows"),
                            F.sum(F.when(F.col("versions") > 1, 1).otherwise(0)).alias("restated_txn_ids"))
@@ -92,7 +93,7 @@ def orphan_transactions(txns: DataFrame, employees: DataFrame, departments: Data
                   .groupBy("employee_id")
                   .agg(F.max(F.coalesce(F.col("_dept_ok"), F.lit(False))).alias("_dept_ok")))
     rows = txns.select("txn_id", "loaded_at", "employee_id", "benefit_id")
-    with_emp = join_dimension(rows, emp_status, "employee_id", "left")
+    with_emp = join_rows(rows, emp_status, "employee_id", "left")
     flagged = flag_match(with_emp, benefits, "benefit_id", "_ben_ok")
     missing_emp = F.col("_dept_ok").isNull()
     out = flagged.select(

@@ -2,6 +2,7 @@
 
 import pytest
 
+from spendlens.operators import quality
 from spendlens.plans import enrich, kpis
 from spendlens.sources.tables import load_tables
 
@@ -31,3 +32,19 @@ def test_kpi_paths_agree(spark, odd_dir, no_broadcast):
     base = _rows(kpis.top_spenders_by_benefit(t.txns, t.employees, t.benefits))
     no_broadcast()
     assert _rows(kpis.top_spenders_by_benefit(t.txns, t.employees, t.benefits)) == base
+
+
+@pytest.mark.parametrize("how", ["inner"])
+def test_rows_stream_past_employees(spark, small_dir, no_broadcast, capsys, how):
+    t = load_tables(spark, small_dir)
+    no_broadcast()
+    enrich.enriched_txns(t.txns, t.employees, t.departments, t.benefits, how).explain()
+    assert "ShuffledHashJoin [employee_id" in capsys.readouterr().out
+
+
+def test_versions_are_counted_where_their_id_lies(spark, small_dir, capsys):
+    t = load_tables(spark, small_dir)
+    quality.txn_quality_summary(t.txns, t.employees, t.benefits).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(txn_id" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(txn_id" in line and "ENSURE_REQUIREMENTS" in line]
