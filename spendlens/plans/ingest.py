@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.operators.joins import near_by_key
 from spendlens.sources import landing as L
 
 MERGED_COLUMNS = ["txn_id", "employee_id", "benefit_id", "txn_date", "amount", "updated_at", "source"]
@@ -72,9 +73,9 @@ def newest(candidates: DataFrame) -> DataFrame:
     """Keep, per txn_id, the newest candidate: latest updated_at, then an inbound row, then the
     larger line id.  Columns: those of the merged table and ``line_id``.
 
-    One hash aggregation, ordered by a single decimal of time, source and line id, shuffles the
-    candidates once.  It combines map-side, so a txn_id with very many candidates is never
-    gathered in one task.
+    One hash aggregation, ordered by a single decimal of time, source and line id, over candidates
+    dealt by txn_id: they are shuffled once, and a txn_id with very many candidates takes no more
+    memory than others.
     """
     landing = (F.col("source") == "landing").cast("long")
     when = (F.unix_micros("updated_at") * 2 + landing).cast("decimal(19,0)")
@@ -82,7 +83,7 @@ def newest(candidates: DataFrame) -> DataFrame:
     # Times the power of ten above every 64-bit line id.
     newer = (when * F.lit(str(10 ** 19)).cast("decimal(20,0)") + line).cast("decimal(38,0)")
     values = ["employee_id", "benefit_id", "txn_date", "amount", "updated_at", "_landing", "line_id"]
-    best = candidates.withColumns({"_landing": landing, "_newer": newer}).groupBy("txn_id").agg(
+    best = near_by_key(candidates, "txn_id").withColumns({"_landing": landing, "_newer": newer}).groupBy("txn_id").agg(
         *[F.max_by(c, "_newer").alias(c) for c in values])
     return best.withColumn("source", F.when(F.col("_landing") == 1, "landing").otherwise("fact")).select(
         *MERGED_COLUMNS, "line_id")

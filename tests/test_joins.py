@@ -3,7 +3,7 @@
 import pytest
 
 from spendlens.operators import quality
-from spendlens.plans import enrich, kpis
+from spendlens.plans import enrich, ingest, kpis
 from spendlens.sources.tables import load_tables
 
 
@@ -48,3 +48,12 @@ def test_versions_are_counted_where_their_id_lies(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(txn_id" in plan
     assert not [line for line in plan.splitlines() if "hashpartitioning(txn_id" in line and "ENSURE_REQUIREMENTS" in line]
+
+
+def test_upsert_shuffles_candidates_once(spark, small_dir, capsys):
+    rows = load_tables(spark, small_dir).txns.selectExpr(
+        "txn_id", "employee_id", "benefit_id", "txn_date", "amount", "loaded_at AS updated_at", "'fact' AS source",
+        "CAST(NULL AS BIGINT) AS line_id")
+    ingest.newest(rows).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "REPARTITION_BY_NUM" in exchanges[0]
