@@ -28,7 +28,9 @@ from spendlens.llm.text_arrays import U64, Texts, as_texts, mix, returning_memor
 LENGTH = 50
 # Bytes of text in one block, and triggers that a task gathers before it sends them.
 BLOCK_BYTES = 16_000_000
-TASK_TRIGGERS = 3_000_000
+TASK_TRIGGERS = 1_000_000
+# Bytes of text that are parsed at once; parsing takes about 70 times as much memory.
+PARSED_BYTES = 512 * 1024
 
 
 class Phrases:
@@ -86,7 +88,7 @@ def _send_triggers(length: int, buckets: int):
                     pa.array([blocks[low:high].tobytes()])], ["bucket", "hashes", "blocks"])
 
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", PARSED_BYTES):
                 phrases = Phrases(texts, length)
                 block = rows.column(0).to_numpy().astype(np.uint16 if buckets < 65536 else np.uint32)
                 once = np.unique(phrases.trigger ^ mix(phrases.doc.astype(U64)), return_index=True)[1]
@@ -147,7 +149,7 @@ def _send_phrases(length: int, buckets: int):
         keys, copies = (np.sort(wanted.column("key").to_numpy()[m]) for m in (~is_copy, is_copy))
         out, settled = [], [np.empty((3, 0), np.int64)]
         for batch in unpack_rows(docs):
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", PARSED_BYTES):
                 ids = rows.column(rows.schema.get_field_index("doc")).to_numpy()
                 copy = np.isin(ids, copies)
                 size = np.diff(texts.offsets)

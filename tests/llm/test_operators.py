@@ -6,8 +6,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendlens.llm import (chat_examples, components, hard_negatives, jobs, language_scoring, line_cleaning, personal_data,
@@ -126,6 +128,18 @@ def test_passages_with_similar_triggers_stay(spark):
     assert sorted(map(tuple, got)) == [(0, 0), (1, 0), (2, 50)]
 
 
+def test_parsing_takes_little_memory():
+    rng = np.random.default_rng(5)
+    texts = ["".join(map(chr, rng.integers(97, 123, 2000))) for _ in range(4000)]
+    batch = pa.record_batch([pa.array(np.arange(4000) % 51), pa.array(texts)], ["block", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in repeated_passages._send_triggers(50, 51)(iter([batch]))) == 51
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_packing_and_pieces(table, documents):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
