@@ -1,79 +1,82 @@
-"""Small gradient-boosted decision trees for a bounded sample of feature rows."""
+"""Small gradient-boosted decision trees that learn from sums over rows, wherever these lie."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
+# Gradients are whole multiples of this, so their sums are exact in whatever order rows are added.
+UNIT = 2.0 ** -20
+
 
 class BoostedTrees:
-    """Binary classifier: logistic loss, depth-limited trees, splits at feature quantiles."""
+    """Binary classifier: logistic loss, depth-limited trees, splits at given edges of each feature."""
 
-    def __init__(self, rounds: int = 40, depth: int = 3, rate: float = 0.3, bins: int = 32, weight: float = 1.0):
-        self.rounds, self.depth, self.rate, self.bins, self.weight = rounds, depth, rate, bins, weight
-        self.trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    def __init__(self, edges: list[np.ndarray], rounds: int = 40, depth: int = 3, rate: float = 0.3, weight: float = 1.0):
+        self.edges, self.rounds, self.depth, self.rate, self.weight = edges, rounds, depth, rate, weight
         self.base = 0.0
+        # A tree is full: node i has children 2i + 1 and 2i + 2, and sends bins above its split right.
+        self.feature = self.split = np.zeros((0, 2 ** depth - 1), np.int64)
+        self.value = np.zeros((0, 2 ** depth))
+
+    def binned(self, x: np.ndarray) -> np.ndarray:
+        """Each value's bin: how many of its feature's edges are below it."""
+        return np.stack([np.searchsorted(e, c, side="left") for e, c in zip(self.edges, x.T)], axis=1).astype(np.uint8)
 
-    def fit(self, x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> BoostedTrees:
-        """Learn from rows that each stand for so many equal ones."""
-        mean = np.clip(np.average(y, weights=copies), 1e-3, 1 - 1e-3)
+    def fit(self, mean: float, total: Callable[[Callable], np.ndarray]) -> BoostedTrees:
+        """Learn from rows with this mean label; ``total(f)`` adds up f(bins, labels, copies) over all parts of them."""
+        mean = min(max(mean, 1e-3), 1 - 1e-3)
         self.base = float(np.log(mean / (1 - mean)))
-        edges = [self._edges(c, copies) for c in x.T]
-        binned = np.stack([np.searchsorted(e, c, side="left") for e, c in zip(edges, x.T)], axis=1)
-        margin = np.full(len(y), self.base)
         for _ in range(self.rounds):
-            p = 1 / (1 + np.exp(-margin))
-            tree = self._tree(binned, edges, copies * (y - p), copies * p * (1 - p))
-            self.trees.append(tree)
-            margin += self._values(tree, x)
+            feature, split = np.zeros(2 ** self.depth - 1, np.int64), np.full(2 ** self.depth - 1, 255)
+            for level in range(self.depth):
+                sums = total(lambda *rows: self._histogram(feature, split, level, *rows))
+                value = self._grow(feature, split, level, sums.reshape(2, 2 ** level, len(self.edges), -1) * UNIT)
+            self.feature, self.split, self.value = (
+                np.vstack(pair) for pair in ((self.feature, feature), (self.split, split), (self.value, value)))
         return self
 
-    def _edges(self, values: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        """Distinct quantiles of a feature, each copy counted."""
-        order = np.argsort(values, kind="stable")
-        ends = np.cumsum(copies[order])
-        at = np.floor(np.linspace(0, 1, self.bins + 1)[1:-1] * (ends[-1] - 1))
-        return np.unique(values[order][np.searchsorted(ends, at, side="right")])
+    def _histogram(self, feature, split, level: int, bins, labels, copies) -> np.ndarray:
+        """First and second derivatives of the loss by node of a level, feature and bin."""
+        p = self.probability(bins)
+        node = self._nodes(bins, feature[None], split[None], level)[:, 0] - (2 ** level - 1)
+        width = max(map(len, self.edges)) + 1
+        cell = ((node[:, None] * len(self.edges) + np.arange(len(self.edges))) * width + bins).ravel()
+        return np.concatenate([
+            np.bincount(cell, np.repeat(copies * np.rint(d / UNIT), len(self.edges)), 2 ** level * len(self.edges) * width)
+            for d in (labels - p, p * (1 - p))])
+
+    def _grow(self, feature, split, level: int, sums: np.ndarray) -> np.ndarray:
+        """Split a level's nodes where that gains most; returns the values of the nodes below."""
+        def score(part: np.ndarray) -> np.ndarray:
+            return part[0] ** 2 / (part[1] + self.weight)
+
+        below = np.cumsum(sums, axis=3)
+        whole = below[:, :, :1, -1:]
+        gain = (score(below) + score(whole - below) - score(whole)).reshape(2 ** level, -1)
+        best = gain.argmax(axis=1)
+        left = below.reshape(2, 2 ** level, -1)[:, np.arange(2 ** level), best]
+        whole = whole[:, :, 0, 0]
+        splits = gain.max(axis=1) > 1e-6
+        left = np.where(splits, left, whole)
+        node = np.flatnonzero(splits)
+        feature[2 ** level - 1 + node], split[2 ** level - 1 + node] = np.divmod(best[node], sums.shape[3])
+        gradient, curvature = np.stack([left, whole - left], axis=2).reshape(2, -1)
+        return self.rate * gradient / (curvature + self.weight)
 
-    def _tree(self, binned, edges, gradient, hessian) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A full tree as arrays: node i has children 2i + 1 and 2i + 2; an unsplit node sends all left."""
-        inner = 2 ** self.depth - 1
-        feature, threshold = np.zeros(inner, np.int64), np.full(inner, np.inf)
-        node = np.zeros(len(binned), np.int64)
-        for i in range(inner):
-            rows = np.flatnonzero(node == i)
-            best = 1e-6
-            if len(rows) > 1:
-                g, h = gradient[rows], hessian[rows]
-                whole = g.sum() ** 2 / (h.sum() + self.weight)
-                for f, edge in enumerate(edges):
-                    if not len(edge):
-                        continue
-                    left_g = np.cumsum(np.bincount(binned[rows, f], g, len(edge) + 1))[:-1]
-                    left_h = np.cumsum(np.bincount(binned[rows, f], h, len(edge) + 1))[:-1]
-                    gain = (left_g ** 2 / (left_h + self.weight)
-                            + (g.sum() - left_g) ** 2 / (h.sum() - left_h + self.weight) - whole)
-                    if gain.max() > best:
-                        best, feature[i], threshold[i] = gain.max(), f, edge[gain.argmax()]
-                        right = binned[rows, f] > gain.argmax()
-                if best > 1e-6:
-                    node[rows] = 2 * i + 1 + right
-                    continue
-            node[rows] = 2 * i + 1
-        leaf = node - inner
-        n = 2 ** self.depth
-        value = self.rate * np.bincount(leaf, gradient, n) / (np.bincount(leaf, hessian, n) + self.weight)
-        return feature, threshold, value
+    def _nodes(self, bins: np.ndarray, feature: np.ndarray, split: np.ndarray, depth: int) -> np.ndarray:
+        """The node of each tree that a row reaches at a depth."""
+        node, rows, trees = np.zeros((len(bins), len(feature)), np.int64), np.arange(len(bins))[:, None], np.arange(len(feature))
+        for _ in range(depth):
+            node = 2 * node + 1 + (bins[rows, feature[trees, node]] > split[trees, node])
+        return node
 
-    def _values(self, tree, x: np.ndarray) -> np.ndarray:
-        feature, threshold, value = tree
-        node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
-        for _ in range(self.depth):
-            node = 2 * node + 1 + (x[rows, feature[node]] > threshold[node])
-        return value[node - len(feature)]
+    def probability(self, bins: np.ndarray) -> np.ndarray:
+        """Of the positive class, for binned rows."""
+        leaf = self._nodes(bins, self.feature, self.split, self.depth) - (2 ** self.depth - 1)
+        return 1 / (1 + np.exp(-self.base - self.value[np.arange(len(self.value)), leaf].sum(axis=1)))
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability of the positive class."""
-        margin = np.full(len(x), self.base)
-        for tree in self.trees:
-            margin += self._values(tree, x)
-        return 1 / (1 + np.exp(-margin))
+        return self.probability(self.binned(x))

@@ -4,7 +4,7 @@ Exact rules find e-mail addresses, IPv4 addresses, payment cards and phone numbe
 High-recall generators propose further, overlapping spans: digit groups, mixed
 letters and digits, and names with an at sign.  Boosted trees judge a candidate by
 its format and context, and thresholds calibrated on held-out rows select those to
-redact.  The trees learn from candidates of the corpus itself: spans that the exact
+redact.  The trees learn from all candidates of the corpus itself: spans that the exact
 rules or a credential's label confirm, against candidates that nothing confirms
 and that no rule comes close to.  Ordinary numbers, such as dates, decimals and book
 numbers, are among the latter, and stay unless a credential's label precedes them.
@@ -14,21 +14,23 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from spendlens.llm.boosted_trees import BoostedTrees
+from spendlens.llm.components import stored
 from spendlens.llm.text_arrays import Texts, map_texts, text_slices
 
 KINDS = ["email", "ip", "card", "phone"]
-# Most distinct labelled candidates that the trees learn from; each counts with all its copies.
-TRAINING_CANDIDATES = 20_000
+# Most distinct candidates that the driver adds up itself while the trees learn.
+DRIVER_CANDIDATES = 20_000
+# Parts into which quantiles divide a feature's values.
+BINS = 32
 PRECISION = 0.98
 
 _AT_NAME = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -172,39 +174,84 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["x", "y"])
 
 
-def _training_rows(candidates: DataFrame, most: int) -> pd.DataFrame:
-    """At most ``most`` distinct candidates with the number of ``copies`` that each stands for.
+def _training_rows(candidates: DataFrame) -> DataFrame:
+    """Distinct candidates with the number of ``copies`` that each stands for."""
+    return candidates.groupBy("x", "y").agg(F.count("*").alias("copies"))
 
-    Where there are more, a candidate's chance to be drawn grows with its copies, and
-    those drawn also stand for the others (priority sampling), so sums stay unbiased.
+
+def _quantiles(rows: DataFrame, copies: int) -> list[np.ndarray]:
+    """Distinct quantiles of each feature, every copy counted."""
+    at = F.array(*(F.lit(i * (copies - 1) // BINS) for i in range(1, BINS)))
+    values = rows.select("copies", F.posexplode("x").alias("feature", "value")).groupBy("feature", "value").agg(
+        F.sum("copies").alias("n"))
+    values = values.withColumn("end", F.sum("n").over(Window.partitionBy("feature").orderBy("value")))
+    edges = values.where(F.exists(at, lambda i: (i >= F.col("end") - F.col("n")) & (i < F.col("end"))))
+    edges = edges.select("feature", "value").toPandas().sort_values("value").groupby("feature")["value"]
+    return [values.to_numpy() for _, values in edges]
+
+
+def _binned(trees: BoostedTrees):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                bins = trees.binned(batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1))
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in bins]), *batch.columns[1:]],
+                                                 ["bins", "y", "copies"])
+    return run
+
+
+def _totals(rows: DataFrame, most: int) -> Callable[[Callable], np.ndarray]:
+    """A function that adds up f(bins, labels, copies, held) over all rows: in tasks, or here if there are few."""
+    def part(f: Callable, columns: list) -> np.ndarray:
+        bins, *numbers = columns
+        return f(np.frombuffer(b"".join(bins.to_pylist()), np.uint8).reshape(len(bins), -1), *(c.to_numpy() for c in numbers))
+
+    if rows.count() <= most:
+        here = rows.toArrow().columns
+        return lambda f: part(f, here)
+
+    def total(f: Callable) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = [part(f, batch.columns) for batch in batches if batch.num_rows]
+            if sums:
+                yield pa.RecordBatch.from_arrays([pa.array([sum(sums).tobytes()])], ["sums"])
+        return sum(np.frombuffer(r.sums) for r in rows.mapInArrow(run, "sums binary").collect())
+    return total
+
+
+def fit_span_model(df: DataFrame, text: str = "text", most: int = DRIVER_CANDIDATES) -> SpanModel:
+    """Learn from all labelled candidates; without both labels, only exact rules remain.
+
+    Up to ``most`` distinct ones are added up on the driver, more of them in tasks, with equal results.
     """
-    order = F.xxhash64("x", "y")
-    chance = (order.bitwiseAND(2**52 - 1) + 1) / F.lit(2.0**52)
-    rows = candidates.groupBy("x", "y").agg(F.count("*").alias("copies"))
-    rows = rows.select("x", "y", "copies", order.alias("order"), (F.col("copies") / chance).alias("priority"))
-    rows = rows.orderBy(F.desc("priority"), "x", "y").limit(most + 1).toPandas()
-    least = rows["priority"].iloc[most] if len(rows) > most else 0
-    rows = rows.head(most)
-    return rows.assign(copies=np.maximum(rows["copies"], least)).sort_values("order")
-
-
-def fit_span_model(df: DataFrame, text: str = "text", most: int = TRAINING_CANDIDATES) -> SpanModel:
-    """Learn from at most ``most`` distinct labelled candidates; without both labels, only exact rules remain."""
-    rows = _training_rows(df.select(F.col(text).alias("text")).mapInArrow(_labelled, "x array<double>, y long"), most)
-    copies = rows["copies"].to_numpy(float)
-    if rows["y"].nunique() < 2 or copies.sum() < 50:
+    rows = _training_rows(df.select(F.col(text).alias("text")).mapInArrow(_labelled, "x array<double>, y long"))
+    rows = stored(rows, "candidates")
+    copies, positive = rows.agg(F.sum("copies"), F.sum(F.col("copies") * F.col("y"))).first()
+    if not copies or copies < 50 or positive in (0, copies):
         return SpanModel(None)
-    x, y = np.array(rows["x"].tolist(), float), rows["y"].to_numpy()
-    # Every fifth copy is held out.
-    held = np.diff(np.ceil(np.append(0, np.cumsum(copies)) / 5))
-    learnt = copies > held
-    trees = BoostedTrees().fit(x[learnt], y[learnt], (copies - held)[learnt])
-    x, y, held = x[held > 0], y[held > 0], held[held > 0]
-    scores = trees.score(x)
-    for threshold in np.unique(np.append(np.round(scores, 3), 0.5)):
-        chosen = scores >= threshold
-        if threshold >= 0.5 and (not chosen.any() or np.average(y[chosen], weights=held[chosen]) >= PRECISION):
-            return SpanModel(trees, float(threshold))
+    trees = BoostedTrees(_quantiles(rows, copies))
+    rows = rows.mapInArrow(_binned(trees), "bins binary, y long, copies long").groupBy("bins", "y").agg(
+        F.sum("copies").alias("copies"))
+    # Every fifth copy is held out; a hash tells whether one of the last few is.
+    last = F.pmod(F.xxhash64("bins", "y"), F.lit(5)) < F.col("copies") % 5
+    total = _totals(stored(rows.withColumn("held", F.floor(F.col("copies") / 5) + last.cast("long")), "binned"), most)
+    learnt, positive = total(lambda bins, y, copies, held: np.array([(copies - held).sum(), ((copies - held) * y).sum()], float))
+    trees.fit(positive / learnt, lambda f: total(lambda bins, y, copies, held: f(bins, y, copies - held)))
+
+    # Held-out copies by the last of these thresholds that they reach, and the thresholds next to their scores.
+    steps = np.arange(1001) / 1000
+
+    def reached(bins: np.ndarray, y: np.ndarray, copies: np.ndarray, held: np.ndarray) -> np.ndarray:
+        scores = trees.probability(bins)
+        at = np.searchsorted(steps, scores, side="right") - 1
+        return np.concatenate([np.bincount(at, held, 1001), np.bincount(at, held * y, 1001),
+                               np.bincount(np.rint(scores * 1000).astype(np.int64), held, 1001)])
+
+    chosen, right, near = total(reached).reshape(3, -1)
+    chosen, right = (np.cumsum(n[::-1])[::-1] for n in (chosen, right))
+    for i in range(500, 1001):
+        if (near[i] or i == 500) and right[i] >= PRECISION * chosen[i]:
+            return SpanModel(trees, float(steps[i]))
     return SpanModel(None)
 
 
